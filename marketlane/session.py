@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Spark contexts whose checkpoint folder has been pointed at the shared folder.
+_checkpoint_set: dict[int, str] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -26,13 +28,18 @@ def shared_dir(spark: SparkSession) -> str:
     """
     value = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
     if value:
-        return value.rstrip("/")
+        value = value.rstrip("/")
+        if _checkpoint_set.get(id(spark.sparkContext)) != value:
+            spark.sparkContext.setCheckpointDir(f"{value}/rdd")
+            _checkpoint_set[id(spark.sparkContext)] = value
+        return value
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder shared by all executors")
     value = tempfile.mkdtemp(prefix="marketlane-")
     spark.conf.set(_CHECKPOINT_KEY, value)
-    spark.sparkContext.setCheckpointDir(value)
+    spark.sparkContext.setCheckpointDir(f"{value}/rdd")
+    _checkpoint_set[id(spark.sparkContext)] = value
     return value
 
 
