@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlane.functions.columns import lenient_double, lenient_int
+from marketlane.session import checkpoint
 
 # Raw catalog column -> clean column name.
 CLEAN_NAMES = {"index": "product_id", "product": "product_title", "type": "product_type"}
@@ -140,8 +141,8 @@ def with_position(df: DataFrame, key: str, pos_col: str = "pos", partitions: int
         .sortWithinPartitions(key, "_tie")
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
-        .checkpoint()
     )
+    ranged = checkpoint(ranged)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     rows = sorted(counts.collect())
     base, starts = 0, []

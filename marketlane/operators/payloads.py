@@ -30,6 +30,7 @@ from marketlane.functions.avro_binary import (
     encode_records,
     resolve_columns,
 )
+from marketlane.session import ship_package
 from marketlane.functions.avro_schema import (
     RecordSchema,
     check_resolvable,
@@ -85,6 +86,7 @@ def _encode(df: DataFrame, schema: RecordSchema, value_col: str, keep: list[str]
         F.col(n).cast(f.spark_field().dataType).alias(t) for n, f, t in zip(names, schema.fields, tmp)
     ]
     staged = df.select(*inputs)
+    ship_package(df.sparkSession)
     out_schema = T.StructType([df.schema[k] for k in keep] + [T.StructField(value_col, T.BinaryType(), False)])
     schema_json = schema.to_json()
     encoded = staged.mapInArrow(_encode_kernel(tmp, list(keep), schema_json, value_col, prefix), out_schema)
@@ -223,7 +225,9 @@ def _decode(df, value_col, keep, writers, reader: RecordSchema, framed, on_error
     ]
     if extras:
         fields += [T.StructField("schema_id", T.LongType()), T.StructField("reject_reason", T.StringType())]
-    staged = df.select(*[F.col(c) for c in dict.fromkeys(keep + [value_col])])
+    context = [c for c in ("topic", "partition", "offset") if c in df.columns and on_error == "fail"]
+    staged = df.select(*[F.col(c) for c in dict.fromkeys(keep + context + [value_col])])
+    ship_package(df.sparkSession)
     kernel = _decode_kernel(value_col, keep, writers, reader.to_json(), framed, on_error, extras)
     return staged.mapInArrow(kernel, T.StructType(fields))
 

@@ -14,7 +14,7 @@ from marketlane.plans.common import (
     registry,
     table,
 )
-from marketlane.session import run_dir
+from marketlane.session import checkpoint, run_dir
 from marketlane.sources import avro_files, text_files
 from marketlane.sources.registry import subject_for
 
@@ -107,7 +107,7 @@ def profit_to_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     reg = registry(spark, tables_dir)
     schema = reg.latest(PROFIT_SUBJECT).schema_json
-    profit = conform(rv.profit_by_marketplace(_reviews(spark, tables_dir)), schema).checkpoint()
+    profit = checkpoint(conform(rv.profit_by_marketplace(_reviews(spark, tables_dir)), schema))
     folder = run_dir(spark, "profit_avro")
     profit.coalesce(1).write.format(avro_files.AVRO_FORMAT).option("avroSchema", schema).mode("overwrite").save(folder)
     reg.register(PROFIT_SUBJECT, schema)

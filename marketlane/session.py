@@ -58,3 +58,48 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def checkpoint(df):
+    """Materialise a DataFrame in the shared checkpoint folder and cut its lineage.
+
+    Later stages read the saved partitions instead of recomputing them, so a
+    lost executor costs at most a re-read, and the rows stay fixed between
+    the actions that use them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+_shipped: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Operators that run Python on executors (``mapInArrow``) call this once
+    per Spark context: the package is zipped on the driver and handed to
+    ``SparkContext.addPyFile``, which distributes it like ``--py-files``.
+    Nothing happens when executors can already import it from an installed copy.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _shipped:
+        return
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    base = shared_dir(spark)
+    folder = base[len("file:"):] if base.startswith("file:") else base
+    if "://" in folder:
+        folder = tempfile.mkdtemp(prefix="marketlane-pkg-")
+    target = os.path.join(folder, "marketlane", f"package-{uuid.uuid4().hex[:12]}.zip")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, dirnames, filenames in os.walk(root):
+            dirnames[:] = [d for d in dirnames if d != "__pycache__"]
+            for name in filenames:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.join("marketlane", os.path.relpath(full, root)))
+    sc.addPyFile(target)
+    _shipped.add(id(sc))
