@@ -120,15 +120,18 @@ def stamp_invoice(headers: DataFrame) -> DataFrame:
     )
 
 
-def assemble_invoices(headers: DataFrame, values: DataFrame, addresses: DataFrame) -> DataFrame:
+def assemble_invoices(
+    headers: DataFrame, values: DataFrame | None, addresses: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
     """Nested, taxed invoices: one per distinct header ``invoice_key``.
 
-    ``values`` are line values (see :func:`line_values`); lines without a
-    header drop out here.  An invoice without lines has no items, a total of
-    0.0 and an empty line list.
+    ``values`` are line values (see :func:`line_values`), or ``totals`` the
+    already nested lines (see :func:`invoice_totals`); lines without a header
+    drop out here.  An invoice without lines has no items, a total of 0.0 and
+    an empty line list.
     """
     heads = headers.dropDuplicates(["invoice_key"])
-    totals = invoice_totals(values)
+    totals = totals if totals is not None else invoice_totals(values)
     joined = heads.join(totals, "invoice_key", "left").withColumns(
         {
             "NumberOfItems": F.coalesce("NumberOfItems", F.lit(0)),

@@ -335,3 +335,25 @@ def schema_compatibility_check(spark: SparkSession, tables_dir: str) -> DataFram
         for subject in reg.subjects():
             reg.register(subject, reg.latest(subject).schema_json)
     return result
+
+
+def build_reviews_framed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Random reviews from the product feed published as framed messages (declared schema).
+
+    As many reviews as the review table holds are built; the declared schema
+    is looked up (registered) under its subject, the messages are appended
+    to a topic, read back and decoded with that schema.
+    """
+    from marketlane.plans.review_jobs import build_review_rows
+    from marketlane.plans.common import DEFAULT_SEED
+
+    reg = registry(spark, tables_dir)
+    declared = declared_review_schema(reg)
+    schema_id = reg.register(REVIEW_SUBJECT, declared)
+    n = _reviews(spark, tables_dir).count()
+    rows = build_review_rows(spark, table(spark, tables_dir, "product_feed"), declared, n, DEFAULT_SEED)
+    folder = run_dir(spark, "built_review_topic")
+    topics.topic_sink(pl.framed_encode(rows, declared, schema_id).select("value"), FRAMED_REVIEW_TOPIC, folder)
+    published = topics.read_topic(spark, FRAMED_REVIEW_TOPIC, folder)
+    decoded = pl.framed_decode(published, {schema_id: declared}, declared, keep=["value"])
+    return decoded
