@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 # Largest dimension (rows) that is ever broadcast; beyond it joins shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, int]:
@@ -20,11 +20,18 @@ def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple
     return (F.broadcast(dim) if n <= max_rows else dim), n
 
 
-def dense_index(dim: DataFrame, order_by: list[str], name: str = "_idx") -> DataFrame:
+def dense_index(dim: DataFrame, order_by: list[str], name: str = "_idx", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Number a dimension's rows ``0..n-1`` in a fixed order.
 
-    Used for fixed-size dimension tables only (a product list, an address
-    book): the numbering runs in a single ordered task.
+    A dimension of at most ``max_rows`` rows (a product list, an address
+    book) is numbered in one ordered window; a larger one is numbered with
+    range partitions and per-partition counts, so no task holds all rows.
     """
-    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-    return dim.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
+    if dim.count() <= max_rows:
+        w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+        return dim.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
+    from marketlane.operators.catalog import with_position
+
+    keyed = dim.withColumn("_order", F.struct(*[F.col(c) for c in order_by]))
+    numbered = with_position(keyed, "_order", pos_col=name)
+    return numbered.withColumn(name, F.col(name) - 1).drop("_order")
