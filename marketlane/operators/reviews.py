@@ -37,6 +37,14 @@ def profit_by_marketplace(df: DataFrame, key: str = "marketplace") -> DataFrame:
     return df.groupBy(key).agg(F.sum(margin()).alias("profit"))
 
 
+def profit_by_marketplace_month(df: DataFrame) -> DataFrame:
+    """Reviews and profit per marketplace and review month (``yyyy-MM``), real dates only."""
+    valid = df.where(is_calendar_date("review_date"))
+    return valid.groupBy("marketplace", F.substring("review_date", 1, 7).alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum(margin()).alias("profit")
+    )
+
+
 def with_discount_pct(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = keep if keep is not None else ["product_id", "sale_price", "market_price"]
     return df.select(*keep, discount_pct().alias("discount_pct"))

@@ -126,35 +126,42 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw catalog rows that have a description (empty text is kept)."""
     return cat.filter_not_null(_raw_catalog(spark, tables_dir))
 
 
 def filter_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw catalog rows whose leniently parsed id lies in 10000..20042, with that id as product_id."""
     raw = _raw_catalog(spark, tables_dir)
     with_id = raw.select(cat.lenient_int_column("index").alias("product_id"), *raw.columns)
     return cat.filter_range(with_id, *cat.DEFAULT_BOUNDS).drop("index")
 
 
 def filter_any_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean catalog rows with a null title, sub-category, brand or type."""
     return cat.filter_any_null(cat.clean_catalog(_raw_catalog(spark, tables_dir)))
 
 
 def lenient_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw catalog ids, prices and rating as numbers; text that is no number becomes null."""
     return cat.lenient_cast(_raw_catalog(spark, tables_dir)).select(
         "product_id", "sale_price", "market_price", "rating", "description"
     )
 
 
 def mask_by_modulus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unmasked clean catalog with each optional column nulled where the id is a multiple of its modulus."""
     unmasked = cat.clean_catalog(_raw_catalog(spark, tables_dir), moduli=None)
     return cat.mask_by_modulus(unmasked, dict(zip(cat.MASKABLE, cat.DEFAULT_MODULI)))
 
 
 def null_audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: clean catalog rows, and those with any maskable column null."""
     return cat.null_audit_counts(cat.clean_catalog(_raw_catalog(spark, tables_dir)))
 
 
 def rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw catalog with its columns renamed to the clean names, values unchanged."""
     return cat.rename_columns(_raw_catalog(spark, tables_dir))
 
 
@@ -164,6 +171,7 @@ def sort_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def jsonl_scan_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product feed parsed line by line with its defaults (missing prices 0.0, rating as text)."""
     return text_files.jsonl_scan_defaults(table(spark, tables_dir, "product_feed"))
 
 

@@ -141,26 +141,31 @@ def build_invoices_drawn_lines(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supplied lines nested per invoice in line order, with line count and total."""
     _, lines, products, _ = _tables(spark, tables_dir)
     return inv.invoice_totals(inv.line_values(lines, products))
 
 
 def invoice_taxes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice totals with the taxable amount and the CGST, SGST and CESS taxes."""
     totals = invoice_totals(spark, tables_dir).select("invoice_key", "TotalAmount")
     return inv.invoice_taxes(totals)
 
 
 def line_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each line with a known item: its price, quantity and value."""
     _, lines, products, _ = _tables(spark, tables_dir)
     return inv.line_values(lines, products).select("invoice_key", "line_no", "ItemPrice", "ItemQty", "TotalValue")
 
 
 def stamp_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice headers with the invoice number as text and creation time in epoch milliseconds."""
     headers = table(spark, tables_dir, "pos_headers")
     return inv.stamp_invoice(headers).select("invoice_key", "InvoiceNumber", "CreatedTime")
 
 
 def attach_delivery_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice headers with the delivery address of home deliveries."""
     headers, _, _, addresses = _tables(spark, tables_dir)
     return inv.attach_delivery_address(headers, addresses).select("invoice_key", "DeliveryType", "DeliveryAddress")
 
@@ -188,19 +193,23 @@ def invoices_to_json_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_lines_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines without a header or with an unknown item, and headers without lines."""
     headers, lines, products, _ = _tables(spark, tables_dir)
     return inv.orphan_lines_audit(headers, lines, products)
 
 
 def invoice_revenue_by_store_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices, revenue and tax per store and UTC day."""
     return inv.revenue_by_store_day(_invoices(spark, tables_dir))
 
 
 def tax_totals_by_store_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxable amount and the three tax totals per store and UTC month."""
     return inv.tax_totals_by_store_month(_invoices(spark, tables_dir))
 
 
 def delivery_mix_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home-delivery invoices and their value per state and city."""
     return inv.delivery_mix_by_city(_invoices(spark, tables_dir))
 
 

@@ -63,6 +63,15 @@ FROM (SELECT product_id, COUNT(*) AS reviews FROM reviews GROUP BY product_id)
 ORDER BY reviews DESC, product_id LIMIT 10
 """
 
+PROFIT_BY_MARKETPLACE_MONTH_SQL = """
+SELECT marketplace, substr(review_date, 1, 7) AS month, COUNT(*) AS reviews,
+       SUM(market_price - sale_price) AS profit
+FROM reviews
+WHERE regexp_matches(review_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+  AND try_strptime(review_date, '%Y-%m-%d') IS NOT NULL
+GROUP BY 1, 2
+"""
+
 PROJECT_COLUMNS_SQL = "SELECT marketplace, sale_price, market_price FROM reviews"
 
 
@@ -89,35 +98,48 @@ def profit_by_marketplace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rv.profit_by_marketplace(_reviews(spark, tables_dir))
 
 
+def profit_by_marketplace_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews and profit per marketplace and month of the review date, to trend the discount given."""
+    return rv.profit_by_marketplace_month(_reviews(spark, tables_dir))
+
+
 def discount_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each review's discount as a percentage of its market price."""
     return rv.with_discount_pct(_reviews(spark, tables_dir))
 
 
 def discount_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews and their mean discount percentage per category."""
     return rv.discount_by_category(_reviews(spark, tables_dir))
 
 
 def vote_consistency_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews per marketplace, and those whose helpful votes exceed total votes."""
     return rv.vote_consistency_audit(_reviews(spark, tables_dir))
 
 
 def invalid_review_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review date texts that are no real calendar date, with their review counts."""
     return rv.invalid_review_dates(_reviews(spark, tables_dir))
 
 
 def review_stats_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: reviews, distinct reviewers and vote totals (one product is very hot)."""
     return rv.review_stats_by_product(_reviews(spark, tables_dir))
 
 
 def top_products_by_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most reviewed products with their share of all reviews."""
     return rv.top_products_by_reviews(_reviews(spark, tables_dir), k=10)
 
 
 def approx_distinct_customers_by_marketplace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct reviewers per marketplace (about 1% relative error)."""
     return rv.approx_distinct_customers(_reviews(spark, tables_dir))
 
 
 def approx_price_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate sale-price quartiles and median per category."""
     return rv.approx_price_quartiles(_reviews(spark, tables_dir))
 
 
@@ -128,10 +150,12 @@ def enrich_with_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def render_reviews_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each review as the one-line brace text a review producer prints."""
     return rv.render_reviews_text(_reviews(spark, tables_dir))
 
 
 def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews narrowed to marketplace and the two prices (only those columns are read)."""
     return keep_columns(_reviews(spark, tables_dir), keep=["marketplace", "sale_price", "market_price"])
 
 

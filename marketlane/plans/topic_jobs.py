@@ -65,6 +65,20 @@ FROM (
 GROUP BY topic
 """
 
+LATE_MESSAGES_BY_PARTITION_SQL = """
+SELECT topic, "partition", COUNT(*) AS messages, COUNT(lag) AS late, MAX(lag) AS max_lag_seconds
+FROM (
+  SELECT topic, "partition",
+         CASE WHEN prev > "timestamp"
+              THEN (epoch_us(prev) - epoch_us("timestamp")) / 1000000.0 END AS lag
+  FROM (
+    SELECT topic, "partition", "timestamp",
+           MAX("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+    FROM review_messages))
+GROUP BY topic, "partition"
+"""
+
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "review_messages")
@@ -188,13 +202,20 @@ def profit_from_raw_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first copy of each redelivered message (same topic, key and value)."""
     return msg.dedup_redelivered(_messages(spark, tables_dir))
 
 
 def late_message_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic: messages, late messages and the largest lateness in seconds."""
     return msg.late_message_audit(_messages(spark, tables_dir))
 
 
+def late_messages_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late messages and the largest lateness per topic partition, to find the lagging producer."""
+    return msg.late_message_audit(_messages(spark, tables_dir), by=("topic", "partition"))
+
+
 # --------------------------------------------------------------- writing
 
 
