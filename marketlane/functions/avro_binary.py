@@ -173,10 +173,6 @@ class Cursor:
         self.length = self.end - self.start
         self.pos = self.start + skip
 
-    def byte_at(self, rel: int, rows: np.ndarray) -> np.ndarray:
-        """The byte at ``start + rel`` for the given row indices (caller checks bounds)."""
-        return self.data[self.start[rows] + rel]
-
 
 def _read_varint(cur: Cursor, rows: np.ndarray, bad: np.ndarray):
     """Decode one varint at the position of each row index; returns (values, ok rows)."""
@@ -204,8 +200,12 @@ def _read_varint(cur: Cursor, rows: np.ndarray, bad: np.ndarray):
     return signed, good
 
 
-def _decode_field(cur: Cursor, field: AvroField, active: np.ndarray, bad: np.ndarray):
-    """Decode one field for the active rows; returns (numpy values or arrow array, present mask)."""
+def _decode_field(cur: Cursor, field: AvroField, active: np.ndarray, bad: np.ndarray, keep: bool = True):
+    """Decode one field for the active rows; returns (Arrow array or None, present mask).
+
+    With ``keep`` false the field is only checked and skipped: positions
+    advance, but no values are gathered.
+    """
     n = cur.n
     present = active.copy()
     if field.nullable:
@@ -230,6 +230,8 @@ def _decode_field(cur: Cursor, field: AvroField, active: np.ndarray, bad: np.nda
             fits = (vals >= -(2**31)) & (vals < 2**31)
             bad[rows[good & ~fits]] = True
             good &= fits
+        if not keep:
+            return None, present
         out = np.zeros(n, np.int32 if t == "int" else np.int64)
         out[rows[good]] = vals[good]
         present[rows[~good]] = False
@@ -239,6 +241,9 @@ def _decode_field(cur: Cursor, field: AvroField, active: np.ndarray, bad: np.nda
         fits = cur.pos[rows] + width <= cur.end[rows]
         bad[rows[~fits]] = True
         rows = rows[fits]
+        if not keep and t != "boolean":
+            cur.pos[rows] += width
+            return None, present
         raw = cur.data[cur.pos[rows][:, None] + np.arange(width)[None, :]]
         cur.pos[rows] += width
         present[:] = False
@@ -265,6 +270,8 @@ def _decode_field(cur: Cursor, field: AvroField, active: np.ndarray, bad: np.nda
         present[rows] = True
         starts = cur.pos[rows]
         cur.pos[rows] += lens
+        if not keep:
+            return None, present
         all_lens = np.zeros(n, np.int64)
         all_lens[rows] = lens
         offsets = np.zeros(n + 1, np.int64)
@@ -299,8 +306,9 @@ def decode_records(cur: Cursor, rows: np.ndarray, writer: RecordSchema, wanted:
     bad = np.zeros(cur.n, bool)
     columns = {}
     for field in writer.fields:
-        arr, _ = _decode_field(cur, field, active & ~bad, bad)
-        if wanted is None or field.name in wanted:
+        keep = wanted is None or field.name in wanted
+        arr, _ = _decode_field(cur, field, active & ~bad, bad, keep)
+        if keep:
             columns[field.name] = arr
     leftover = active & ~bad & (cur.pos != cur.end)
     bad |= leftover

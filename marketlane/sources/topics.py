@@ -129,7 +129,7 @@ def topic_sink(
     as_messages(df, topic, sequence).write.mode("append").partitionBy("topic").parquet(path)
 
 
-def stage_topic(messages: DataFrame, path: str, files_per_partition: int = 1) -> None:
+def stage_topic(messages: DataFrame, path: str) -> None:
     """Copy a snapshot of messages into a message table, one file group per topic partition.
 
     Files are cut per source partition in offset order, so a file stream over
