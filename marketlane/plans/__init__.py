@@ -1,0 +1,20 @@
+"""The jobs: one function per query, each taking ``(spark, tables_dir)``."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+
+def jobs() -> dict[str, Callable]:
+    """Every job by name, gathered from the job modules of this package."""
+    from marketlane.plans import avro_jobs, catalog_jobs, invoice_jobs, review_jobs, stream_jobs, topic_jobs
+
+    found: dict[str, Callable] = {}
+    for module in (catalog_jobs, review_jobs, avro_jobs, topic_jobs, invoice_jobs, stream_jobs):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ != module.__name__ or name.startswith("_"):
+                continue
+            if list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]:
+                found[name] = fn
+    return found
