@@ -178,15 +178,20 @@ def _decode_kernel(
     def run(batches):
         reader = parse_record_schema(reader_json)
         if framed:
-            parsed = {int(k): parse_record_schema(v) for k, v in writers.items()}
+            parsed = {int(k): parse_record_schema(v) for k, v in writers.items() if v is not None}
+            unreadable = [int(k) for k, v in writers.items() if v is None]
         else:
             parsed = {-1: parse_record_schema(writers)}
+            unreadable = []
         wanted = set(reader.field_names)
         for batch in batches:
             cur = Cursor(batch.column(value_col), skip=5 if framed else 0)
             n = cur.n
             if framed:
-                code, ids, todo, has_id = _frame_split(cur, list(parsed))
+                code, ids, todo, has_id = _frame_split(cur, list(parsed) + unreadable)
+                mismatched = todo & np.isin(ids, np.asarray(unreadable, dtype=np.int64))
+                code[mismatched] = _BODY
+                todo &= ~mismatched
             else:
                 code = np.where(cur.valid, _OK, _NULL).astype(np.int8)
                 ids = np.full(n, -1, np.int64)
@@ -279,14 +284,15 @@ def framed_decode(
     reader = parse_record_schema(reader_json)
     if fields is not None:
         reader = reader.narrowed([f for f in fields if reader.field(f) is not None])
-    usable = {}
+    # Ids whose schema cannot be read as the reader are known, but their
+    # records are rejected as bad bodies (None marks them for the kernel).
+    usable: dict[int, str | None] = {}
     for sid, text in schemas_by_id.items():
-        writer = parse_record_schema(text)
         try:
-            check_resolvable(writer, reader)
+            check_resolvable(parse_record_schema(text), reader)
+            usable[int(sid)] = text
         except ValueError:
-            continue
-        usable[int(sid)] = text
+            usable[int(sid)] = None
     return _decode(df, value_col, keep, usable, reader, True, on_error, on_error != "fail")
 
 

@@ -122,3 +122,10 @@ def test_registry_is_idempotent_and_versions(spark, small):
         reg.latest("no-such-subject")
     empty = SchemaRegistry([RegisteredSchema(1, "a", 1, PROFIT)])
     assert empty.register("b", PROFIT) == 1
+
+
+def test_registered_but_unreadable_id_is_a_bad_body(spark):
+    profit = spark.createDataFrame([("US", 1.5)], "marketplace string, profit double")
+    framed = pl.framed_encode(profit, PROFIT, 15)
+    out = pl.framed_decode(framed, {7: REVIEW, 15: PROFIT}, REVIEW_V2, on_error="flag").collect()
+    assert [(r["reject_reason"], r["schema_id"]) for r in out] == [("bad_body", 15)]
