@@ -4,7 +4,7 @@
     python -m marketlane run JOB TABLES_DIR [--out PATH] [--format parquet|json|avro] [--show N]
 
 The job reads the Parquet tables in TABLES_DIR; its result is written to
-``--out`` (replacing it) or shown.  Spark settings come from the usual
+``--out`` (a new path unless ``--mode append`` or ``ignore``) or shown.  Spark settings come from the usual
 places (``spark-submit`` options, ``spark-defaults.conf``).
 """
 
@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "avro"])
     run.add_argument("--show", type=int, default=20)
+    run.add_argument("--mode", default="errorifexists", choices=["errorifexists", "append", "ignore"])
     args = parser.parse_args(argv)
 
     catalog = jobs()
@@ -44,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     result = catalog[args.job](spark, args.tables_dir)
     if args.out:
         fmt = AVRO_FORMAT if args.format == "avro" else args.format
-        result.write.mode("overwrite").format(fmt).save(args.out)
+        result.write.mode(args.mode).format(fmt).save(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -41,7 +41,7 @@ def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _stored_reviews(spark: SparkSession, tables_dir: str, declared: str) -> str:
     folder = run_dir(spark, "reviews_avro")
     files = max(DEFAULT_FILES, spark.sparkContext.defaultParallelism)
-    avro_files.avro_sink_declared(_reviews(spark, tables_dir), folder, declared, files)
+    avro_files.avro_sink_declared(_reviews(spark, tables_dir), folder, declared, files, mode="overwrite")
     return folder
 
 
@@ -61,7 +61,7 @@ def avro_scan_by_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
 def avro_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews written under their derived schema (replacing the folder), read back."""
     folder = run_dir(spark, "reviews_derived")
-    avro_files.avro_sink(_reviews(spark, tables_dir), folder)
+    avro_files.avro_sink(_reviews(spark, tables_dir), folder, mode="overwrite")
     return avro_files.avro_scan(spark, folder)
 
 
@@ -69,14 +69,14 @@ def avro_sink_declared(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews written as a fixed number of files under the declared schema, read back."""
     declared = declared_review_schema(registry(spark, tables_dir))
     folder = run_dir(spark, "reviews_declared")
-    avro_files.avro_sink_declared(_reviews(spark, tables_dir), folder, declared, DEFAULT_FILES)
+    avro_files.avro_sink_declared(_reviews(spark, tables_dir), folder, declared, DEFAULT_FILES, mode="overwrite")
     return avro_files.avro_scan(spark, folder, declared)
 
 
 def compact_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews collapsed into one container file, read back."""
     folder = run_dir(spark, "reviews_compact")
-    avro_files.avro_sink(_reviews(spark, tables_dir), folder, files=1)
+    avro_files.avro_sink(_reviews(spark, tables_dir), folder, mode="overwrite", files=1)
     return avro_files.avro_scan(spark, folder)
 
 
@@ -89,7 +89,7 @@ def rewrite_reviews_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     reg = registry(spark, tables_dir)
     folder = run_dir(spark, "reviews_rewrite")
-    avro_files.avro_sink(_reviews(spark, tables_dir), folder, files=1)
+    avro_files.avro_sink(_reviews(spark, tables_dir), folder, mode="overwrite", files=1)
     by_file = avro_files.avro_scan(spark, folder, declared_review_schema(reg))
     by_subject = avro_files.avro_scan_by_subject(spark, folder, reg, FRAMED_REVIEW_TOPIC, "kafka")
     if by_subject.count() != by_file.count():
@@ -109,7 +109,7 @@ def profit_to_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = reg.latest(PROFIT_SUBJECT).schema_json
     profit = checkpoint(conform(rv.profit_by_marketplace(_reviews(spark, tables_dir)), schema))
     folder = run_dir(spark, "profit_avro")
-    profit.coalesce(1).write.format(avro_files.AVRO_FORMAT).option("avroSchema", schema).mode("overwrite").save(folder)
+    avro_files.avro_sink_declared(profit, folder, schema, files=1, mode="overwrite")
     reg.register(PROFIT_SUBJECT, schema)
     by_subject = avro_files.avro_scan_by_subject(spark, folder, reg, PROFIT_SUBJECT, None)
     by_file = avro_files.avro_scan(spark, folder, schema)
@@ -122,7 +122,7 @@ def jsonl_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews written as JSON lines (replacing the folder), read back with their schema."""
     reviews = _reviews(spark, tables_dir)
     folder = run_dir(spark, "reviews_jsonl")
-    text_files.jsonl_sink(reviews, folder)
+    text_files.jsonl_sink(reviews, folder, mode="overwrite")
     return text_files.jsonl_scan(spark, folder, reviews.schema)
 
 

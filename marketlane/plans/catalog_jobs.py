@@ -114,14 +114,14 @@ def clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     print(f"clean catalog rows: {audit['total_count']}, rows with a masked null: {audit['null_count']}")
     cat.filter_any_null(clean).show(truncate=False)
     out = run_dir(spark, "clean_catalog")
-    text_files.jsonl_sink(cat.sort_by_key(clean), out, files=1)
+    text_files.jsonl_sink(cat.sort_by_key(clean), out, files=1, mode="overwrite")
     return spark.read.schema(CLEAN_SCHEMA).json(out)
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the raw catalog as one header CSV file, then read it back line by line."""
     out = run_dir(spark, "catalog_csv")
-    text_files.csv_sink(_raw_catalog(spark, tables_dir).select(*text_files.CATALOG_COLUMNS), out)
+    text_files.csv_sink(_raw_catalog(spark, tables_dir).select(*text_files.CATALOG_COLUMNS), out, mode="overwrite")
     return text_files.csv_scan(spark, out)
 
 
@@ -178,7 +178,7 @@ def jsonl_scan_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
 def json_array_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the item list as one JSON array file, then read and coerce it."""
     out = run_dir(spark, "items_json")
-    text_files.json_array_sink(table(spark, tables_dir, "pos_products"), out)
+    text_files.json_array_sink(table(spark, tables_dir, "pos_products"), out, mode="overwrite")
     return text_files.json_array_scan(spark, out)
 
 

@@ -169,7 +169,9 @@ def inspect_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     reg = registry(spark, tables_dir)
     declared = declared_review_schema(reg)
     folder = run_dir(spark, "reviews_avro")
-    avro_sink_declared(_reviews(spark, tables_dir), folder, declared, files=spark.sparkContext.defaultParallelism)
+    avro_sink_declared(
+        _reviews(spark, tables_dir), folder, declared, files=spark.sparkContext.defaultParallelism, mode="overwrite"
+    )
     return show_preview(avro_scan(spark, folder, declared), 20)
 
 
@@ -229,5 +231,5 @@ def build_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = _reviews(spark, tables_dir).count()
     rows = build_review_rows(spark, table(spark, tables_dir, "product_feed"), declared, n, DEFAULT_SEED)
     folder = run_dir(spark, "built_reviews")
-    avro_sink_declared(rows, folder, declared, files=max(1, spark.sparkContext.defaultParallelism))
+    avro_sink_declared(rows, folder, declared, files=max(1, spark.sparkContext.defaultParallelism), mode="overwrite")
     return avro_scan(spark, folder, declared)

@@ -55,7 +55,7 @@ def _review_files(spark: SparkSession, tables_dir: str, files: int = STREAM_FILE
     """Reviews stored as container files under the declared schema; (folder, schema)."""
     declared = declared_review_schema(registry(spark, tables_dir))
     folder = run_dir(spark, "review_files")
-    avro_sink_declared(table(spark, tables_dir, "reviews"), folder, declared, files)
+    avro_sink_declared(table(spark, tables_dir, "reviews"), folder, declared, files, mode="overwrite")
     return folder, declared
 
 
@@ -92,7 +92,7 @@ def stream_running_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder, declared = _review_files(spark, tables_dir)
     out = run_dir(spark, "profit_changelog")
     _profit_changelog(spark, folder, declared, run_dir(spark, "ckpt"), out)
-    return sp.latest_totals(spark.read.parquet(out))
+    return sp.latest_totals(sinks.read_batches(spark, out))
 
 
 def _stop_and_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def _stop_and_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = sp.running_profit(avro_file_stream(spark, folder, declared, 1))
     sinks.run_batches_then_stop(stream, sp.changelog_writer(out), ckpt, BATCHES_BEFORE_STOP, "update")
     _profit_changelog(spark, folder, declared, ckpt, out)
-    final = checkpoint(sp.latest_totals(spark.read.parquet(out)))
+    final = checkpoint(sp.latest_totals(sinks.read_batches(spark, out)))
     expected = profit_by_marketplace(table(spark, tables_dir, "reviews"))
     diff = final.join(expected.withColumnRenamed("profit", "_exp"), "marketplace", "full_outer").where(
         ~F.col("profit").eqNullSafe(F.col("_exp"))
@@ -192,15 +192,16 @@ def stream_decode_with_quarantine(spark: SparkSession, tables_dir: str) -> DataF
         keep=["partition", "offset", "value"], on_error="flag",
     )
     good_out, bad_out = run_dir(spark, "good_rows"), run_dir(spark, "quarantine")
+    run = sinks.new_run()
 
     def route(batch: DataFrame, batch_id: int) -> None:
         saved = checkpoint(batch)
-        saved.where(F.col("reject_reason").isNotNull()).select(
+        rejected = saved.where(F.col("reject_reason").isNotNull()).select(
             "partition", "offset", F.col("reject_reason").alias("reason"), "value"
-        ).write.mode("overwrite").parquet(f"{bad_out}/batch={batch_id}")
-        saved.where(F.col("reject_reason").isNull()).drop("value", "schema_id", "reject_reason").write.mode(
-            "overwrite"
-        ).parquet(f"{good_out}/batch={batch_id}")
+        )
+        sinks.write_batch(rejected, bad_out, batch_id, run)
+        good = saved.where(F.col("reject_reason").isNull()).drop("value", "schema_id", "reject_reason")
+        sinks.write_batch(good, good_out, batch_id, run)
 
     sinks.run_to_end(flagged, route, run_dir(spark, "ckpt"))
     return sinks.read_batches(spark, good_out)
@@ -258,11 +259,11 @@ def stream_invoices_to_json_topic(spark: SparkSession, tables_dir: str) -> DataF
     addresses = table(spark, tables_dir, "delivery_addresses")
     stream = spark.readStream.schema(headers.schema).option("maxFilesPerTrigger", 1).parquet(staged)
     out = run_dir(spark, "invoice_topic")
+    run = sinks.new_run()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         invoices = inv.assemble_invoices(batch, None, addresses, totals=totals)
-        messages = inv.invoices_json(invoices)
-        messages.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        sinks.write_batch(inv.invoices_json(invoices), out, batch_id, run)
 
     sinks.run_to_end(stream, publish, run_dir(spark, "ckpt"))
     return sinks.read_batches(spark, out).select("InvoiceNumber", "key", "value")

@@ -157,7 +157,7 @@ def decode_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine = flagged.where(F.col("reject_reason").isNotNull()).select(
         "partition", "offset", F.col("reject_reason").alias("reason"), "value"
     )
-    quarantine.write.mode("overwrite").parquet(run_dir(spark, "review_quarantine"))
+    quarantine.write.parquet(f"{run_dir(spark, 'review_quarantine')}/rejected")
     return _good_rows(flagged)
 
 

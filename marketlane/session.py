@@ -78,20 +78,20 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
     Operators that run Python on executors (``mapInArrow``) call this once
-    per Spark context: the package is zipped on the driver and handed to
-    ``SparkContext.addPyFile``, which distributes it like ``--py-files``.
-    Nothing happens when executors can already import it from an installed copy.
+    per Spark context.  In local mode the package is zipped into the shared
+    folder and handed to ``SparkContext.addPyFile``, so worker processes
+    started from any folder can import it.  On a cluster the package is
+    deployed with the application (``spark-submit --py-files`` or an
+    installed copy) and nothing is done here.
     """
     sc = spark.sparkContext
-    if id(sc) in _shipped:
+    if id(sc) in _shipped or not (sc.master or "").startswith("local"):
         return
     import zipfile
 
     root = os.path.dirname(os.path.abspath(__file__))
     base = shared_dir(spark)
     folder = base[len("file:"):] if base.startswith("file:") else base
-    if "://" in folder:
-        folder = tempfile.mkdtemp(prefix="marketlane-pkg-")
     target = os.path.join(folder, "marketlane", f"package-{uuid.uuid4().hex[:12]}.zip")
     os.makedirs(os.path.dirname(target), exist_ok=True)
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:

@@ -42,18 +42,19 @@ def avro_scan_by_subject(
     return avro_scan(spark, path, latest.schema_json)
 
 
-def avro_sink(df: DataFrame, path: str, mode: str = "overwrite", files: int | None = None) -> None:
+def avro_sink(df: DataFrame, path: str, mode: str = "errorifexists", files: int | None = None) -> None:
     """Write a table as container files under the schema derived from it.
 
     The derived schema is record ``topLevelRecord`` with nullable columns as
     ``[type, "null"]``.  ``files`` collapses the output to at most that many
-    files (see :func:`compact_output`).
+    files (see :func:`compact_output`).  ``mode`` is Spark's save mode;
+    ``"overwrite"`` replaces the folder's contents.
     """
     out = compact_output(df, files) if files else df
     out.write.format(AVRO_FORMAT).mode(mode).save(path)
 
 
-def avro_sink_declared(df: DataFrame, path: str, schema_json: str, files: int, mode: str = "overwrite") -> None:
+def avro_sink_declared(df: DataFrame, path: str, schema_json: str, files: int, mode: str = "errorifexists") -> None:
     """Write a table as ``files`` container files under a declared schema.
 
     Rows are first conformed to the schema (a null in a required field fails

@@ -136,4 +136,5 @@ class SchemaRegistry:
         return spark.createDataFrame(rows, REGISTRY_SCHEMA)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.to_dataframe(spark).coalesce(1).write.mode("overwrite").parquet(path)
+        """Store the registry as a one-file table at a new path."""
+        self.to_dataframe(spark).coalesce(1).write.parquet(path)

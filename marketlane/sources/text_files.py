@@ -15,11 +15,11 @@ CATALOG_COLUMNS = [
 ]
 
 
-def csv_sink(df: DataFrame, path: str, files: int = 1) -> None:
+def csv_sink(df: DataFrame, path: str, files: int = 1, mode: str = "errorifexists") -> None:
     """Write a table as header CSV, quoting where needed and doubling inner quotes."""
     (
         df.coalesce(files)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -41,10 +41,10 @@ def csv_scan(spark: SparkSession, path: str, all_text: bool = True, **options) -
     return reader.csv(path)
 
 
-def jsonl_sink(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Replace a folder with the rows as JSON lines (null fields left out)."""
+def jsonl_sink(df: DataFrame, path: str, files: int | None = None, mode: str = "errorifexists") -> None:
+    """Write the rows as JSON lines (null fields left out); ``mode="overwrite"`` replaces the folder."""
     out = df.coalesce(files) if files else df
-    out.write.mode("overwrite").json(path)
+    out.write.mode(mode).json(path)
 
 
 def jsonl_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -118,7 +118,7 @@ def feed_products(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return best.select("product_id", *[F.col(f"b.{c}").alias(c) for c in fields])
 
 
-def json_array_sink(df: DataFrame, path: str) -> None:
+def json_array_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a table as one file holding a single JSON array of objects.
 
     Objects are rendered on the executors; the first gets the opening ``[``,
@@ -129,7 +129,7 @@ def json_array_sink(df: DataFrame, path: str) -> None:
     first = body.agg(F.min("rn")).first()[0]
     spark = df.sparkSession
     if first is None:
-        spark.createDataFrame([("[]",)], "value string").coalesce(1).write.mode("overwrite").text(path)
+        spark.createDataFrame([("[]",)], "value string").coalesce(1).write.mode(mode).text(path)
         return
     lines = body.select(
         F.col("rn"),
@@ -138,7 +138,7 @@ def json_array_sink(df: DataFrame, path: str) -> None:
         .alias("value"),
     )
     closing = spark.createDataFrame([(2**62, "]")], "rn long, value string")
-    lines.unionByName(closing).orderBy("rn").coalesce(1).select("value").write.mode("overwrite").text(path)
+    lines.unionByName(closing).orderBy("rn").coalesce(1).select("value").write.mode(mode).text(path)
 
 
 # Line items as the point-of-sale invoices declare them.

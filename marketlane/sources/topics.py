@@ -148,18 +148,23 @@ def stage_topic(messages: DataFrame, path: str) -> None:
 def foreach_batch_topic_writer(topic: str, path: str):
     """A ``foreachBatch`` function appending each micro-batch to a message table.
 
-    Each batch goes to its own sub-folder and replaces it, so a batch replayed
-    after a failure rewrites the same messages instead of adding copies.
+    Each batch is written once per run of the query; a batch replayed after
+    a failure is written again under the new run and readers keep one run per
+    batch (see :func:`read_message_table`), so no message appears twice.
     """
+    from marketlane.streaming.sinks import new_run, write_batch
+
+    run = new_run()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = as_messages(batch, topic, batch_id).drop("topic")
-        out.write.mode("overwrite").parquet(f"{path}/topic={topic}/batch={batch_id}")
+        write_batch(as_messages(batch, topic, batch_id).drop("topic"), f"{path}/topic={topic}", batch_id, run)
 
     return write
 
 
 def read_message_table(spark: SparkSession, path: str, topic: str) -> DataFrame:
-    """All messages of a topic in a message table written by stream sinks (batch sub-folders)."""
-    df = spark.read.parquet(f"{path}/topic={topic}")
+    """All messages of a topic in a message table written by stream sinks (one run per batch)."""
+    from marketlane.streaming.sinks import read_batches
+
+    df = read_batches(spark, f"{path}/topic={topic}")
     return df.select(F.lit(topic).alias("topic"), *[c for c in MESSAGE_COLUMNS if c != "topic"])

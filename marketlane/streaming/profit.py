@@ -15,6 +15,7 @@ from marketlane.operators.conform import conform_to_schema
 from marketlane.operators.payloads import framed_encode
 from marketlane.operators.reviews import profit_by_marketplace
 from marketlane.sources.topics import as_messages
+from marketlane.streaming.sinks import new_run, write_batch
 
 
 def running_profit(reviews: DataFrame) -> DataFrame:
@@ -24,11 +25,10 @@ def running_profit(reviews: DataFrame) -> DataFrame:
 
 def changelog_writer(path: str):
     """``foreachBatch`` sink storing each batch's updated totals with its batch id."""
+    run = new_run()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{path}/batch={batch_id}"
-        )
+        write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), path, batch_id, run)
 
     return write
 
@@ -40,11 +40,11 @@ def framed_changelog_writer(topic: str, path: str, schema_json: str, schema_id:
     The batch id is the messages' offset, which orders the changelog.
     """
 
+    run = new_run()
+
     def write(batch: DataFrame, batch_id: int) -> None:
         encoded = framed_encode(conform_to_schema(batch, schema_json), schema_json, schema_id).select("value")
-        as_messages(encoded, topic, batch_id).drop("topic").write.mode("overwrite").parquet(
-            f"{path}/topic={topic}/batch={batch_id}"
-        )
+        write_batch(as_messages(encoded, topic, batch_id).drop("topic"), f"{path}/topic={topic}", batch_id, run)
 
     return write
 

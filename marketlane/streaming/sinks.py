@@ -1,14 +1,18 @@
 """Streaming sinks and runners.
 
-Sinks are ``foreachBatch`` functions that write each micro-batch to its own
-sub-folder (``batch=<id>``) with overwrite, so a batch replayed after a
-failure or restart replaces its earlier output instead of adding copies:
-progress, state and output stay consistent with the checkpoint folder.
+Sinks are ``foreachBatch`` functions that write each micro-batch once, to
+``<path>/batch=<id>/run=<run>``, where ``run`` names one start of the query.
+Nothing is ever overwritten or deleted: a batch replayed after a failure or
+restart is written again under the new run, and readers keep one complete
+run per batch (see :func:`read_batches`), so output stays exactly once while
+delivery is at least once.
 """
 
 from __future__ import annotations
 
+import re
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,33 +20,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BatchFn = Callable[[DataFrame, int], None]
+_BATCH_RUN = re.compile(r"/batch=(\d+)/run=([0-9a-f]+)/")
+
+
+def new_run() -> str:
+    """A name for one start of a streaming query."""
+    return uuid.uuid4().hex[:16]
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, run: str) -> None:
+    """Write one micro-batch once, as a new folder."""
+    df.write.mode("errorifexists").parquet(f"{path}/batch={batch_id}/run={run}")
 
 
 def batch_table_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None) -> BatchFn:
-    """Write every micro-batch (optionally transformed) to ``path/batch=<id>``."""
+    """Write every micro-batch (optionally transformed) once below ``path``."""
+    run = new_run()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        write_batch(transform(batch) if transform else batch, path, batch_id, run)
 
     return write
 
 
 def console_writer(path: str | None = None, rows: int = 20) -> BatchFn:
     """Print each micro-batch with its number, values untruncated; optionally keep it too."""
+    run = new_run()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         print(f"-------------------------------------------\nBatch: {batch_id}\n-------------------------------------------")
         batch.show(rows, truncate=False)
         if path:
-            batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+            write_batch(batch, path, batch_id, run)
 
     return write
 
 
+def batch_folders(spark: SparkSession, path: str) -> list[str]:
+    """One complete run folder per batch below ``path`` (the first run by name).
+
+    Runs are found from the file listing alone; a run whose write never
+    committed has no data files and is never chosen.
+    """
+    chosen: dict[int, str] = {}
+    for f in spark.read.parquet(path).inputFiles():
+        m = _BATCH_RUN.search(f)
+        if m:
+            batch, run = int(m.group(1)), m.group(2)
+            if batch not in chosen or run < chosen[batch]:
+                chosen[batch] = run
+    return [f"{path}/batch={b}/run={r}" for b, r in sorted(chosen.items())]
+
+
 def read_batches(spark: SparkSession, path: str, batch_col: str | None = None) -> DataFrame:
-    """All rows written by a batch sink; ``batch_col`` keeps the batch number as a column."""
-    df = spark.read.parquet(path)
+    """All rows written by a batch sink, one run per batch; ``batch_col`` keeps the batch number."""
+    df = spark.read.option("basePath", path).parquet(*batch_folders(spark, path)).drop("run")
     if batch_col:
         return df.withColumn(batch_col, F.col("batch").cast("long")).drop("batch") if batch_col != "batch" else df
     return df.drop("batch")

@@ -23,7 +23,7 @@ SHOPPER = {
 def _profit_files(spark):
     folder = run_dir(spark, "test_profit")
     df = spark.createDataFrame([("US", 1.5), ("UK", -2.0)], "marketplace string, profit double")
-    avro_files.avro_sink_declared(df, folder, json.dumps(PROFIT), files=2)
+    avro_files.avro_sink_declared(df, folder, json.dumps(PROFIT), files=2, mode="overwrite")
     return folder
 
 
@@ -61,7 +61,7 @@ def test_reader_field_without_default_fails(spark):
 def test_required_null_fails_the_write_naming_the_field(spark):
     df = spark.createDataFrame([("UK", None)], "marketplace string, profit double")
     with pytest.raises(Exception, match="profit"):
-        avro_files.avro_sink_declared(df, run_dir(spark, "test_null"), json.dumps(PROFIT), files=1)
+        avro_files.avro_sink_declared(df, f"{run_dir(spark, 'test_null')}/out", json.dumps(PROFIT), files=1)
 
 
 def test_conform_defaults_and_required_fields(spark):
@@ -78,7 +78,7 @@ def test_conform_defaults_and_required_fields(spark):
 def test_compact_output_writes_one_file_in_order(spark):
     folder = run_dir(spark, "test_compact")
     df = spark.range(0, 1000, numPartitions=8).select(F.col("id").cast("int").alias("k")).orderBy("k")
-    avro_files.avro_sink(df, folder, files=1)
+    avro_files.avro_sink(df, folder, mode="overwrite", files=1)
     import os
 
     files = [f for f in os.listdir(folder.replace("file:", "")) if f.endswith(".avro")]

@@ -29,14 +29,14 @@ def test_running_profit_emits_updates_and_resumes(spark):
     _write_file(spark, files, [("US", 1.5, 0.0), ("UK", None, 1.0)], "b")
     stream = sp.running_profit(stream_avro_files(spark, f"{files}/*", schema, 1))
     sinks.run_to_end(stream, sp.changelog_writer(out), ckpt, output_mode="update")
-    log = sorted((r["batch_id"], r["marketplace"], r["profit"]) for r in spark.read.parquet(out).collect())
+    log = sorted((r["batch_id"], r["marketplace"], r["profit"]) for r in sinks.read_batches(spark, out).collect())
     assert log == [(0, "UK", None), (0, "US", 1.5), (1, "UK", None), (1, "US", 3.0)]
     _write_file(spark, files, [("US", 1.5, 0.0)], "c")
     stream = sp.running_profit(stream_avro_files(spark, f"{files}/*", schema, 1))
     sinks.run_to_end(stream, sp.changelog_writer(out), ckpt, output_mode="update")
-    log = sorted((r["batch_id"], r["marketplace"], r["profit"]) for r in spark.read.parquet(out).collect())
+    log = sorted((r["batch_id"], r["marketplace"], r["profit"]) for r in sinks.read_batches(spark, out).collect())
     assert log[-1] == (2, "US", 4.5) and len(log) == 5
-    latest = {r[0]: r[1] for r in sp.latest_totals(spark.read.parquet(out)).collect()}
+    latest = {r[0]: r[1] for r in sp.latest_totals(sinks.read_batches(spark, out)).collect()}
     assert latest == {"US": 4.5, "UK": None}
 
 
@@ -65,3 +65,14 @@ def test_stream_files_to_topic_roundtrip(spark, small):
     back = pl.avro_decode(msgs.withColumn("k", F.col("key").cast("string")), schema, keep=["k"])
     assert back.where(F.col("k") != F.col("customer_id").cast("string")).count() == 0
     assert sorted(back.drop("k").collect()) == sorted(reviews.collect())
+
+
+def test_a_replayed_batch_is_read_once(spark):
+    out = run_dir(spark, "test_replay")
+    rows = spark.createDataFrame([("US", 1.0), ("UK", 2.0)], "marketplace string, profit double")
+    for run in ("bbbb", "aaaa"):
+        sinks.write_batch(rows, out, 0, run)
+    sinks.write_batch(rows.limit(1), out, 1, "cccc")
+    got = sinks.read_batches(spark, out, batch_col="batch_id").collect()
+    assert len(got) == 3
+    assert sorted(r["batch_id"] for r in got) == [0, 0, 1]
