@@ -4,7 +4,6 @@ and addresses; publish them as JSON messages; summarise and audit them."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlane.operators import invoices as inv
 from marketlane.operators.sampling import sample_join as draw_dimension_row

@@ -17,6 +17,7 @@ from marketlane.operators import payloads as pl
 from marketlane.operators import reviews as rv
 from marketlane.operators.conform import conform_to_schema
 from marketlane.plans.common import (
+    DEFAULT_SEED,
     FRAMED_REVIEW_TOPIC,
     PROFIT_SUBJECT,
     PROFIT_TOPIC,
@@ -27,6 +28,7 @@ from marketlane.plans.common import (
     registry,
     table,
 )
+from marketlane.plans.review_jobs import build_review_rows
 from marketlane.session import checkpoint, run_dir
 from marketlane.sources import topics
 from marketlane.sources.registry import SchemaRegistry, subject_for
@@ -365,9 +367,6 @@ def build_reviews_framed_messages(spark: SparkSession, tables_dir: str) -> DataF
     is looked up (registered) under its subject, the messages are appended
     to a topic, read back and decoded with that schema.
     """
-    from marketlane.plans.review_jobs import build_review_rows
-    from marketlane.plans.common import DEFAULT_SEED
-
     reg = registry(spark, tables_dir)
     declared = declared_review_schema(reg)
     schema_id = reg.register(REVIEW_SUBJECT, declared)

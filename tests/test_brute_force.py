@@ -1,10 +1,8 @@
 """Jobs without SQL, checked against plain-Python versions over the small tables."""
 
 import json
-import math
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from marketlane.operators import payloads as pl

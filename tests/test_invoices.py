@@ -3,9 +3,6 @@
 import datetime as dt
 import json
 
-import pytest
-from pyspark.sql import functions as F
-
 from marketlane.operators import invoices as inv
 from marketlane.operators.sampling import sample_join
 from marketlane.plans import invoice_jobs

@@ -1,14 +1,10 @@
 """Streams: running profit emits updated totals, and a restart counts nothing twice."""
 
-import os
-import uuid
-
 import pytest
 from pyspark.sql import functions as F
 
 from marketlane.sources.avro_files import avro_sink, stream_avro_files
 from marketlane.functions.avro_schema import derive_record_schema
-from marketlane.operators.reviews import profit_by_marketplace
 from marketlane.plans import stream_jobs
 from marketlane.session import run_dir
 from marketlane.streaming import profit as sp
