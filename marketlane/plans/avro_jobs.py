@@ -11,6 +11,7 @@ from marketlane.plans.common import (
     FRAMED_REVIEW_TOPIC,
     PROFIT_SUBJECT,
     declared_review_schema,
+    file_count,
     registry,
     table,
 )
@@ -40,8 +41,8 @@ def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stored_reviews(spark: SparkSession, tables_dir: str, declared: str) -> str:
     folder = run_dir(spark, "reviews_avro")
-    files = max(DEFAULT_FILES, spark.sparkContext.defaultParallelism)
-    avro_files.avro_sink_declared(_reviews(spark, tables_dir), folder, declared, files, mode="overwrite")
+    reviews = _reviews(spark, tables_dir)
+    avro_files.avro_sink_declared(reviews, folder, declared, file_count(spark, reviews), mode="overwrite")
     return folder
 
 

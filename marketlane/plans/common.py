@@ -26,6 +26,8 @@ SHOPPER_SUBJECT = "shop-shoppers-value"
 DECLARED_REVIEW_VERSION = 1
 # Default seed of the random builders.
 DEFAULT_SEED = 42
+# Rows per container file when a job stores a table as files.
+ROWS_PER_FILE = 2_000_000
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,3 +41,12 @@ def registry(spark: SparkSession, tables_dir: str) -> SchemaRegistry:
 
 def declared_review_schema(reg: SchemaRegistry) -> str:
     return reg.version(REVIEW_SUBJECT, DECLARED_REVIEW_VERSION).schema_json
+
+
+def file_count(spark: SparkSession, df: DataFrame, at_least: int | None = None) -> int:
+    """Files to spread a table over: one per ``ROWS_PER_FILE`` rows, at least one per core.
+
+    The row count of a Parquet scan comes from file footers, so this is cheap.
+    """
+    floor = at_least if at_least is not None else spark.sparkContext.defaultParallelism
+    return max(floor, -(-df.count() // ROWS_PER_FILE))

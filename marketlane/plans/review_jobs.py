@@ -13,7 +13,14 @@ from marketlane.operators.catalog import project_columns as keep_columns
 from marketlane.operators.conform import conform_to_schema
 from marketlane.operators.joins import dense_index, sized_broadcast
 from marketlane.operators.sampling import seeded_columns as add_seeded_columns
-from marketlane.plans.common import DEFAULT_SEED, declared_review_schema, registry, table
+from marketlane.plans.common import (
+    DEFAULT_SEED,
+    ROWS_PER_FILE,
+    declared_review_schema,
+    file_count,
+    registry,
+    table,
+)
 from marketlane.session import run_dir
 from marketlane.sources import text_files
 from marketlane.sources.avro_files import avro_scan, avro_sink_declared
@@ -169,9 +176,8 @@ def inspect_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     reg = registry(spark, tables_dir)
     declared = declared_review_schema(reg)
     folder = run_dir(spark, "reviews_avro")
-    avro_sink_declared(
-        _reviews(spark, tables_dir), folder, declared, files=spark.sparkContext.defaultParallelism, mode="overwrite"
-    )
+    reviews = _reviews(spark, tables_dir)
+    avro_sink_declared(reviews, folder, declared, files=file_count(spark, reviews), mode="overwrite")
     return show_preview(avro_scan(spark, folder, declared), 20)
 
 
@@ -231,5 +237,6 @@ def build_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = _reviews(spark, tables_dir).count()
     rows = build_review_rows(spark, table(spark, tables_dir, "product_feed"), declared, n, DEFAULT_SEED)
     folder = run_dir(spark, "built_reviews")
-    avro_sink_declared(rows, folder, declared, files=max(1, spark.sparkContext.defaultParallelism), mode="overwrite")
+    files = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_FILE))
+    avro_sink_declared(rows, folder, declared, files=files, mode="overwrite")
     return avro_scan(spark, folder, declared)

@@ -23,16 +23,19 @@ from marketlane.plans.common import (
     RAW_REVIEW_TOPIC,
     REVIEW_SUBJECT,
     declared_review_schema,
+    file_count,
     registry,
     table,
 )
 from marketlane.session import checkpoint, run_dir
 from marketlane.sources import topics
+from marketlane.sources.row_ids import with_row_id
 from marketlane.sources.avro_files import avro_sink_declared, stream_avro_files as avro_file_stream
 from marketlane.streaming import profit as sp
 from marketlane.streaming import sinks
 
-# Container files the review table is split into when it is streamed.
+# Fewest container files the review table is split into when it is streamed
+# (one file per micro-batch); larger tables get one file per ROWS_PER_FILE rows.
 STREAM_FILES = 6
 # Micro-batches the restart jobs let through before stopping the query.
 BATCHES_BEFORE_STOP = 2
@@ -51,11 +54,13 @@ FROM review_messages WHERE topic = 'shop-reviews-framed'
 """
 
 
-def _review_files(spark: SparkSession, tables_dir: str, files: int = STREAM_FILES) -> tuple[str, str]:
+def _review_files(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
     """Reviews stored as container files under the declared schema; (folder, schema)."""
     declared = declared_review_schema(registry(spark, tables_dir))
     folder = run_dir(spark, "review_files")
-    avro_sink_declared(table(spark, tables_dir, "reviews"), folder, declared, files, mode="overwrite")
+    reviews = table(spark, tables_dir, "reviews")
+    files = file_count(spark, reviews, at_least=STREAM_FILES)
+    avro_sink_declared(reviews, folder, declared, files, mode="overwrite")
     return folder, declared
 
 
@@ -253,7 +258,9 @@ def stream_invoices_to_json_topic(spark: SparkSession, tables_dir: str) -> DataF
     """
     headers = table(spark, tables_dir, "pos_headers")
     staged = f"{run_dir(spark, 'header_files')}/headers"
-    headers.coalesce(STREAM_FILES).write.parquet(staged)
+    files = file_count(spark, headers, at_least=STREAM_FILES)
+    in_arrival_order = with_row_id(headers).repartitionByRange(files, "row_id").sortWithinPartitions("row_id")
+    in_arrival_order.drop("row_id").write.parquet(staged)
     values = inv.line_values(table(spark, tables_dir, "pos_lines"), table(spark, tables_dir, "pos_products"))
     totals = checkpoint(inv.invoice_totals(values))
     addresses = table(spark, tables_dir, "delivery_addresses")
