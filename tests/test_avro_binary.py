@@ -203,3 +203,21 @@ def test_large_batch_roundtrip_is_exact():
     assert ok.all()
     for f, arr in zip(schema.fields, arrays):
         assert cols[f.name].equals(arr)
+
+
+def test_empty_batch_and_sliced_arrays():
+    schema = parse_record_schema(REVIEW)
+    empty = encode_records([pa.array([], type=ARROW[f.type]) for f in schema.fields], schema)
+    assert len(empty) == 0
+    cur = Cursor(empty)
+    cols, ok, bad = decode_records(cur, cur.valid.copy(), schema)
+    assert len(ok) == 0 and all(len(c) == 0 for c in cols.values())
+    rows = [GOLDEN_REVIEW, ["UK", 5, 6, 7, "x", "y", None, None, None, 1.0, None, None, 3, 4, None, "2020-01-01"]] * 3
+    full = _cols(schema, rows)
+    sliced = [a.slice(2, 3) for a in full]
+    enc = encode_records(sliced, schema)
+    enc_full = encode_records(full, schema)
+    assert enc.to_pylist() == enc_full.slice(2, 3).to_pylist()
+    cur = Cursor(enc_full.slice(1, 4))
+    cols, ok, _ = decode_records(cur, cur.valid.copy(), schema)
+    assert ok.all() and cols["marketplace"].to_pylist() == ["UK", "US", "UK", "US"]
