@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from marketlane.functions.columns import epoch_millis, price_text_to_double, strip_text
 from marketlane.functions.seeded import seeded_hash, seeded_int
 from marketlane.operators.joins import dense_index, sized_broadcast
+from marketlane.session import checkpoint
 
 # Tax rates applied to the taxable amount: CGST, SGST and CESS.
 TAX_RATES = (0.025, 0.025, 0.00125)
@@ -164,8 +165,7 @@ def draw_lines(headers: DataFrame, products: DataFrame, seed: int) -> DataFrame:
     count = seeded_int(seed, "lines", "invoice_key", 1, 4)
     exploded = keys.select("invoice_key", F.explode(F.sequence(F.lit(1), count)).alias("line_no"))
     line_id = seeded_hash(seed, "line", F.struct("invoice_key", "line_no"))
-    catalog = dense_index(items(products), ["_code"], "_idx")
-    catalog, n = sized_broadcast(catalog)
+    catalog, n = sized_broadcast(checkpoint(dense_index(items(products), ["_code"], "_idx")))
     if n == 0:
         raise ValueError("the item list is empty")
     drawn = exploded.select(

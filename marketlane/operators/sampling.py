@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlane.functions.seeded import seeded_choice, seeded_index, seeded_int
 from marketlane.operators.joins import dense_index, sized_broadcast
+from marketlane.session import checkpoint
 
 
 def seeded_columns(df: DataFrame, specs: list[tuple], seed: int, row_id: str = "row_id") -> DataFrame:
@@ -40,8 +41,7 @@ def sample_join(
     hash of (seed, name, fact key), so the same seed picks the same row for a
     key on any partitioning.  The dimension is broadcast after a size check.
     """
-    indexed = dense_index(dim, dim_order, "_idx")
-    indexed, n = sized_broadcast(indexed)
+    indexed, n = sized_broadcast(checkpoint(dense_index(dim, dim_order, "_idx")))
     if n == 0:
         raise ValueError("cannot sample from an empty dimension")
     drawn = facts.withColumn("_idx", seeded_index(seed, name, F.col(fact_key), n))

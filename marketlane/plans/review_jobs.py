@@ -21,7 +21,7 @@ from marketlane.plans.common import (
     registry,
     table,
 )
-from marketlane.session import run_dir
+from marketlane.session import checkpoint, run_dir
 from marketlane.sources import text_files
 from marketlane.sources.avro_files import avro_scan, avro_sink_declared
 from marketlane.sources.row_ids import with_row_id
@@ -210,7 +210,7 @@ def build_review_rows(
     same ``n`` and seed give the same rows on any number of partitions.
     """
     products = text_files.jsonl_scan_defaults(feed_lines.select("line").distinct()).distinct()
-    indexed, m = sized_broadcast(dense_index(products, text_files.PRODUCT_COLUMNS, "_pidx"))
+    indexed, m = sized_broadcast(checkpoint(dense_index(products, text_files.PRODUCT_COLUMNS, "_pidx")))
     if m == 0:
         raise ValueError("the product feed has no parseable product")
     parts = partitions or max(spark.sparkContext.defaultParallelism, n // 1_000_000)

@@ -65,3 +65,24 @@ def test_late_audit_buckets_match_brute_force(spark):
             best = ts if best is None else max(best, ts)
         expected[part] = (late, lag)
     assert {r["partition"]: (r["late"], r["max_lag_seconds"]) for r in got} == expected
+
+
+def test_dedup_matches_brute_force(spark):
+    rnd = random.Random(11)
+    base = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    payloads = [None, b"", b"\x00", b"ab", b"ba", b"abc"]
+    rows = []
+    for i in range(3000):
+        key = rnd.choice([None, b"", b"k1", b"k2"])
+        value = rnd.choice(payloads)
+        rows.append((rnd.choice(["t1", "t2"]), rnd.randint(0, 3), i, key, value, base + dt.timedelta(seconds=rnd.randint(0, 50))))
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary, timestamp timestamp")
+    got = sorted(tuple(r) for r in msg.dedup_redelivered(df).collect())
+    best = {}
+    for topic, part, off, key, value, ts in rows:
+        k = (topic, key, value)
+        cand = (ts, part, off)
+        if k not in best or cand < best[k]:
+            best[k] = cand
+    expected = sorted((k[0], v[1], v[2]) for k, v in best.items())
+    assert got == expected
