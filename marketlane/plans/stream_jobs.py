@@ -200,13 +200,15 @@ def stream_decode_with_quarantine(spark: SparkSession, tables_dir: str) -> DataF
     run = sinks.new_run()
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        saved = checkpoint(batch)
+        # Both outputs read the batch; keep it cached (a lost block is re-read from the source).
+        saved = batch.persist()
         rejected = saved.where(F.col("reject_reason").isNotNull()).select(
             "partition", "offset", F.col("reject_reason").alias("reason"), "value"
         )
         sinks.write_batch(rejected, bad_out, batch_id, run)
         good = saved.where(F.col("reject_reason").isNull()).drop("value", "schema_id", "reject_reason")
         sinks.write_batch(good, good_out, batch_id, run)
+        saved.unpersist()
 
     sinks.run_to_end(flagged, route, run_dir(spark, "ckpt"))
     return sinks.read_batches(spark, good_out)

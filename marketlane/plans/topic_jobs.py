@@ -141,7 +141,8 @@ def _quarantine_split(spark: SparkSession, tables_dir: str) -> DataFrame:
         _framed(spark, tables_dir), reg.schemas_by_id(), _latest_review(reg),
         keep=["partition", "offset", "value"], on_error="flag",
     )
-    return checkpoint(flagged)
+    # Raw bytes are only needed for the quarantine, so good rows drop them before saving.
+    return checkpoint(flagged.withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value"))))
 
 
 def _good_rows(flagged: DataFrame) -> DataFrame:
