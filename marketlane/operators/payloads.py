@@ -271,7 +271,7 @@ def framed_decode(
     """Decode framed payloads, each with the writer schema its id names.
 
     ``schemas_by_id`` is the registry's id-to-schema map, resolved once on
-    the driver.  Every message is resolved onto ``reader_json`` (normally the
+    the Spark driver.  Every message is resolved onto ``reader_json`` (normally the
     subject's latest version): fields match by name and a field the writer
     lacks takes the reader default.  ``fields`` narrows the reader to those
     names (the record is still decoded once, whole).

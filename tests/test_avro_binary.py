@@ -45,6 +45,7 @@ SHOPPER = json.dumps(
     }
 )
 ARROW = {"string": pa.string(), "int": pa.int32(), "double": pa.float64(), "float": pa.float32(), "boolean": pa.bool_()}
+# A made-up review row for the byte-level vectors.
 GOLDEN_REVIEW = ["US", 1, None, 2, "Tea", None, None, None, 1.5, 2.0, None, None, None, None, "true", "2021-02-31"]
 
 
