@@ -86,15 +86,17 @@ def rewrite_reviews_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The file carries the schema derived from the table.  It is read back
     through the declared schema (the result) and through the subject's latest
-    schema (checked to hold the same number of rows).
+    schema, which is checked to resolve on the stored records (one row is
+    read; the full result is not scanned twice).
     """
     reg = registry(spark, tables_dir)
     folder = run_dir(spark, "reviews_rewrite")
     avro_files.avro_sink(_reviews(spark, tables_dir), folder, mode="overwrite", files=1)
     by_file = avro_files.avro_scan(spark, folder, declared_review_schema(reg))
     by_subject = avro_files.avro_scan_by_subject(spark, folder, reg, FRAMED_REVIEW_TOPIC, "kafka")
-    if by_subject.count() != by_file.count():
-        raise RuntimeError("reading through the subject gave a different number of rows")
+    if not set(by_file.columns) <= set(by_subject.columns):
+        raise RuntimeError("the subject's latest schema lost fields of the declared schema")
+    by_subject.take(1)
     return by_file
 
 
