@@ -89,7 +89,10 @@ def stream_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _profit_changelog(spark: SparkSession, folder: str, declared: str, ckpt: str, out: str) -> None:
     stream = avro_file_stream(spark, folder, declared, 1)
-    sinks.run_to_end(sp.running_profit(stream), sp.changelog_writer(out), ckpt, output_mode="update")
+    sinks.run_to_end(
+        sp.running_profit(stream), sp.changelog_writer(out), ckpt, output_mode="update",
+        state_partitions=sp.STATE_PARTITIONS,
+    )
 
 
 def stream_running_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +113,9 @@ def _stop_and_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "profit_changelog")
     ckpt = run_dir(spark, "ckpt")
     stream = sp.running_profit(avro_file_stream(spark, folder, declared, 1))
-    sinks.run_batches_then_stop(stream, sp.changelog_writer(out), ckpt, BATCHES_BEFORE_STOP, "update")
+    sinks.run_batches_then_stop(
+        stream, sp.changelog_writer(out), ckpt, BATCHES_BEFORE_STOP, "update", state_partitions=sp.STATE_PARTITIONS
+    )
     _profit_changelog(spark, folder, declared, ckpt, out)
     final = checkpoint(sp.latest_totals(sinks.read_batches(spark, out)))
     expected = profit_by_marketplace(table(spark, tables_dir, "reviews"))
@@ -222,7 +227,7 @@ def _publish_running_profit(spark: SparkSession, tables_dir: str) -> tuple[str,
     out = run_dir(spark, "profit_topic")
     stream = sp.running_profit(avro_file_stream(spark, folder, declared, 1))
     writer = sp.framed_changelog_writer(PROFIT_TOPIC, out, schema, schema_id)
-    sinks.run_to_end(stream, writer, run_dir(spark, "ckpt"), output_mode="update")
+    sinks.run_to_end(stream, writer, run_dir(spark, "ckpt"), output_mode="update", state_partitions=sp.STATE_PARTITIONS)
     return out, {schema_id: schema}
 
 

@@ -17,6 +17,11 @@ from marketlane.operators.reviews import profit_by_marketplace
 from marketlane.sources.topics import as_messages
 from marketlane.streaming.sinks import new_run, write_batch
 
+# Shuffle partitions of the running-profit state: the state holds one row per
+# marketplace, and partial sums reach it as one row per key per task, so a
+# few partitions serve any input size.
+STATE_PARTITIONS = 8
+
 
 def running_profit(reviews: DataFrame) -> DataFrame:
     """The streaming aggregate; start it in ``update`` output mode."""

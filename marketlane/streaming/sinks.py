@@ -87,24 +87,41 @@ def start(
     output_mode: str = "append",
     available_now: bool = True,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a stream into a ``foreachBatch`` sink with its progress in ``checkpoint``.
 
     The folder is never wiped: restarting with the same folder continues
     after the last committed batch; a new folder replays from the start.
+    ``state_partitions`` sets the shuffle partitions of a stateful query; it
+    only matters at the first start, after which the checkpoint fixes it.
     """
     writer = stream.writeStream.foreachBatch(sink).outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = stream.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def run_to_end(
-    stream: DataFrame, sink: BatchFn, checkpoint: str, output_mode: str = "append", timeout: float | None = None
+    stream: DataFrame,
+    sink: BatchFn,
+    checkpoint: str,
+    output_mode: str = "append",
+    timeout: float | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Process everything available now, then stop; a failed batch raises."""
-    query = start(stream, sink, checkpoint, output_mode, available_now=True)
+    query = start(stream, sink, checkpoint, output_mode, available_now=True, state_partitions=state_partitions)
     query.awaitTermination(timeout)
     if query.isActive:
         query.stop()
@@ -113,14 +130,20 @@ def run_to_end(
 
 
 def run_batches_then_stop(
-    stream: DataFrame, sink: BatchFn, checkpoint: str, batches: int, output_mode: str = "append", timeout: float = 600
+    stream: DataFrame,
+    sink: BatchFn,
+    checkpoint: str,
+    batches: int,
+    output_mode: str = "append",
+    timeout: float = 600,
+    state_partitions: int | None = None,
 ) -> int:
     """Run a stream until ``batches`` micro-batches have committed, then stop it.
 
     Returns the number of committed batches seen before stopping; a batch in
     flight when the query stops is redone by the next start.
     """
-    query = start(stream, sink, checkpoint, output_mode, available_now=False)
+    query = start(stream, sink, checkpoint, output_mode, available_now=False, state_partitions=state_partitions)
     deadline = time.monotonic() + timeout
     try:
         while query.isActive and time.monotonic() < deadline:
