@@ -72,3 +72,27 @@ def test_a_replayed_batch_is_read_once(spark):
     got = sinks.read_batches(spark, out, batch_col="batch_id").collect()
     assert len(got) == 3
     assert sorted(r["batch_id"] for r in got) == [0, 0, 1]
+
+
+def test_decode_stream_restart_keeps_every_message_once(spark, small):
+    from marketlane.operators import payloads as pl
+    from marketlane.plans.common import registry
+    from marketlane.sources import topics
+
+    reg = registry(spark, small)
+    folder = run_dir(spark, "test_topic")
+    messages = spark.read.parquet(f"{small}/review_messages.parquet")
+    topics.stage_topic(messages.repartition(6), folder)
+    writer_schema = reg.latest("shop-reviews-raw-value").schema_json
+
+    def decoded():
+        stream = topics.stream_topic(spark, "shop-reviews-raw", folder, max_files_per_trigger=1)
+        return pl.avro_decode(stream, writer_schema, keep=["partition", "offset"])
+
+    out, ckpt = run_dir(spark, "test_out"), run_dir(spark, "test_ckpt")
+    sinks.run_batches_then_stop(decoded(), sinks.batch_table_writer(out), ckpt, 1)
+    sinks.run_to_end(decoded(), sinks.batch_table_writer(out), ckpt)
+    rows = sinks.read_batches(spark, out)
+    expected = messages.where(F.col("topic") == "shop-reviews-raw").count()
+    assert rows.count() == expected
+    assert rows.select("partition", "offset").distinct().count() == expected
