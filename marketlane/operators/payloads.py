@@ -47,6 +47,10 @@ _OK, _NULL, _MAGIC, _SHORT, _UNKNOWN, _BODY = range(6)
 _REASON_TEXT = (None,) + REJECT_REASONS
 
 
+class MalformedMessageError(ValueError):
+    """A payload that is not a well-formed record of its layout (raised on executors)."""
+
+
 def frame_header(schema_id: int) -> bytes:
     """The 5-byte header of a framed message."""
     return bytes([MAGIC]) + int(schema_id).to_bytes(4, "big")
@@ -211,7 +215,7 @@ def _decode_kernel(
                 rejected = np.nonzero(code >= _MAGIC)[0]
                 if rejected.size:
                     row = int(rejected[0])
-                    raise ValueError(_describe(batch, row, int(code[row]), ids))
+                    raise MalformedMessageError(_describe(batch, row, int(code[row]), ids))
             arrays = [batch.column(c) for c in keep] + out
             names = keep + reader.field_names
             if extras:
