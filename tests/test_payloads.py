@@ -129,3 +129,21 @@ def test_registered_but_unreadable_id_is_a_bad_body(spark):
     framed = pl.framed_encode(profit, PROFIT, 15)
     out = pl.framed_decode(framed, {7: REVIEW, 15: PROFIT}, REVIEW_V2, on_error="flag").collect()
     assert [(r["reject_reason"], r["schema_id"]) for r in out] == [("bad_body", 15)]
+
+
+def test_subject_names():
+    from marketlane.sources.registry import subject_for
+
+    assert subject_for("shop", "kafka") == "shop-value"
+    assert subject_for("shop", "KAFKA") == "shop-value"
+    assert subject_for("shop-value", "file") == "shop-value"
+    assert subject_for("shop", None) == "shop"
+
+
+def test_command_line_lists_every_job(capsys):
+    from marketlane.__main__ import main
+    from marketlane.plans import jobs
+
+    assert main(["list"]) == 0
+    listed = [line.split(":")[0] for line in capsys.readouterr().out.splitlines()]
+    assert sorted(listed) == sorted(jobs()) and len(listed) >= 91
