@@ -20,6 +20,7 @@ from marketlane.session import AVRO_FORMAT
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run it; returns the exit code."""
     parser = argparse.ArgumentParser(prog="marketlane")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -1,0 +1 @@
+"""Column expressions, record schemas and the binary record codec."""

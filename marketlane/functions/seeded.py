@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 
 def seeded_hash(seed: int, name: str, row_id: str | Column) -> Column:
+    """A 64-bit hash of (seed, name, row id), the source of every draw."""
     rid = F.col(row_id) if isinstance(row_id, str) else row_id
     return F.xxhash64(F.lit(int(seed)), F.lit(name), rid)
 

@@ -77,6 +77,7 @@ def lenient_int_column(c: str):
 
 
 def any_null(columns: list[str] = MASKABLE):
+    """True where at least one of the columns is null."""
     cond = F.lit(False)
     for c in columns:
         cond = cond | F.col(c).isNull()

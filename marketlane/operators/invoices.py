@@ -90,6 +90,7 @@ def invoice_taxes(df: DataFrame, rates: tuple[float, float, float] = TAX_RATES,
 
 
 def is_home_delivery(c: str | Column = "DeliveryType") -> Column:
+    """Whether the delivery type is home delivery, ignoring case and outer white space."""
     col = F.col(c) if isinstance(c, str) else c
     return F.upper(strip_text(col)) == HOME_DELIVERY
 
@@ -212,6 +213,7 @@ def utc_day(ts: str | Column) -> Column:
 
 
 def revenue_by_store_day(invoices: DataFrame) -> DataFrame:
+    """Invoices, revenue and tax per store and UTC day (a null store is its own group)."""
     return invoices.groupBy("StoreID", utc_day("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("invoices"),
         F.sum("TotalAmount").alias("revenue"),
@@ -220,6 +222,7 @@ def revenue_by_store_day(invoices: DataFrame) -> DataFrame:
 
 
 def tax_totals_by_store_month(invoices: DataFrame) -> DataFrame:
+    """Taxable amount and the three taxes per store and first day of the UTC month."""
     return invoices.groupBy("StoreID", F.trunc(utc_day("created_at"), "month").alias("month")).agg(
         F.sum("TaxableAmount").alias("taxable"),
         F.sum("CGST").alias("cgst"),
@@ -229,6 +232,7 @@ def tax_totals_by_store_month(invoices: DataFrame) -> DataFrame:
 
 
 def delivery_mix_by_city(invoices: DataFrame) -> DataFrame:
+    """Home-delivery invoices and their total value per (State, City) of the address."""
     return (
         invoices.where(F.col("DeliveryAddress").isNotNull())
         .groupBy(F.col("DeliveryAddress.State").alias("State"), F.col("DeliveryAddress.City").alias("City"))

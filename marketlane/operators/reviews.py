@@ -46,6 +46,7 @@ def profit_by_marketplace_month(df: DataFrame) -> DataFrame:
 
 
 def with_discount_pct(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Selected columns plus ``discount_pct`` (null when a price is null or the market price is 0)."""
     keep = keep if keep is not None else ["product_id", "sale_price", "market_price"]
     return df.select(*keep, discount_pct().alias("discount_pct"))
 

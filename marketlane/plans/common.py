@@ -31,6 +31,7 @@ ROWS_PER_FILE = 2_000_000
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One of the Parquet tables in ``tables_dir``."""
     return read_table(spark, tables_dir, name)
 
 
@@ -40,6 +41,7 @@ def registry(spark: SparkSession, tables_dir: str) -> SchemaRegistry:
 
 
 def declared_review_schema(reg: SchemaRegistry) -> str:
+    """The declared review schema: version 1 of the framed review subject."""
     return reg.version(REVIEW_SUBJECT, DECLARED_REVIEW_VERSION).schema_json
 
 

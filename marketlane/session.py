@@ -57,6 +57,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str):
+    """Read one Parquet table from a folder of tables."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 

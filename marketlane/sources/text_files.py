@@ -48,6 +48,7 @@ def jsonl_sink(df: DataFrame, path: str, files: int | None = None, mode: str = "
 
 
 def jsonl_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read JSON lines with a given schema."""
     return spark.read.schema(schema).json(path)
 
 

@@ -1,0 +1 @@
+"""Streaming sinks, runners and the running profit."""
