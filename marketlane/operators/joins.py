@@ -6,18 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Largest dimension (rows) that is ever broadcast; beyond it joins shuffle.
+# Largest dimension that is ever broadcast, in rows and in bytes of its rows
+# rendered as JSON (a close upper bound of their in-memory size); beyond
+# either bound the join shuffles instead.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, int]:
-    """Hint a broadcast for a dimension only after counting it.
+def sized_broadcast(
+    dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> tuple[DataFrame, int]:
+    """Hint a broadcast for a dimension only after measuring it.
 
-    Returns the (possibly hinted) DataFrame and its row count.  Above
-    ``max_rows`` no hint is given, so Spark plans a shuffle join instead.
+    One aggregate counts the rows and sums their rendered size.  Returns the
+    (possibly hinted) DataFrame and its row count; above either bound no
+    hint is given, so Spark plans a shuffle join (with adaptive skew
+    handling) instead.
     """
-    n = dim.count()
-    return (F.broadcast(dim) if n <= max_rows else dim), n
+    size = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in dim.columns])))
+    n, nbytes = dim.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return (F.broadcast(dim) if n <= max_rows and nbytes <= max_bytes else dim), n
 
 
 def dense_index(dim: DataFrame, order_by: list[str], name: str = "_idx", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -86,3 +86,13 @@ def test_dedup_matches_brute_force(spark):
             best[k] = cand
     expected = sorted((k[0], v[1], v[2]) for k, v in best.items())
     assert got == expected
+
+
+def test_broadcast_respects_the_byte_bound(spark):
+    wide = spark.range(0, 50).select(F.col("id").alias("k"), F.repeat(F.lit("x"), 10_000).alias("blob"))
+    _, n = sized_broadcast(wide, max_rows=1000, max_bytes=100_000)
+    hinted, _ = sized_broadcast(wide, max_rows=1000, max_bytes=10_000_000)
+    plain, _ = sized_broadcast(wide, max_rows=1000, max_bytes=100_000)
+    assert n == 50
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
