@@ -45,6 +45,7 @@ MAGIC = 0
 REJECT_REASONS = ("null_value", "bad_magic", "short", "unknown_id", "bad_body")
 _OK, _NULL, _MAGIC, _SHORT, _UNKNOWN, _BODY = range(6)
 _REASON_TEXT = (None,) + REJECT_REASONS
+_REASON_ARRAY = pa.array(_REASON_TEXT, type=pa.string())
 
 
 class MalformedMessageError(ValueError):
@@ -220,7 +221,7 @@ def _decode_kernel(
             names = keep + reader.field_names
             if extras:
                 arrays.append(pa.array(ids, type=pa.int64(), mask=~has_id))
-                arrays.append(pa.array([_REASON_TEXT[c] for c in code], type=pa.string()))
+                arrays.append(pc.take(_REASON_ARRAY, pa.array(code, type=pa.int8())))
                 names += ["schema_id", "reject_reason"]
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
