@@ -55,6 +55,7 @@ def read_topic(
             .load()
         )
         return df.select(*MESSAGE_COLUMNS)
+    _need_path(path)
     return topic_scan(spark.read.schema(_stored_schema()).parquet(path), topic)
 
 
@@ -75,12 +76,18 @@ def stream_topic(
             .load()
         )
         return df.select(*MESSAGE_COLUMNS)
+    _need_path(path)
     reader = spark.readStream.schema(_stored_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return topic_scan(reader.parquet(path), topic)
 
 
+def _need_path(path: str | None) -> None:
+    if not path:
+        raise ValueError("give either a message-table path or Kafka bootstrap servers")
+
+
 def _stored_schema() -> T.StructType:
     # Partition column last, as Spark lists it for a folder partitioned by topic.
     return T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name != "topic"] + [MESSAGE_SCHEMA["topic"]])
@@ -126,6 +133,7 @@ def topic_sink(
             writer = writer.option(k, v)
         writer.option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save()
         return
+    _need_path(path)
     as_messages(df, topic, sequence).write.mode("append").partitionBy("topic").parquet(path)
 
 
