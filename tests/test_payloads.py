@@ -147,3 +147,46 @@ def test_command_line_lists_every_job(capsys):
     assert main(["list"]) == 0
     listed = [line.split(":")[0] for line in capsys.readouterr().out.splitlines()]
     assert sorted(listed) == sorted(jobs()) and len(listed) >= 91
+
+
+def test_snapshot_decodes_like_the_jvm_avro_library(spark, small):
+    """Every framed message in the table snapshot, decoded by us and by Apache Avro on the JVM."""
+    jvm = spark.sparkContext._jvm
+    reg = registry(spark, small)
+    latest = reg.latest("shop-reviews-framed-value")
+    parser = jvm.org.apache.avro.Schema.Parser
+    reader_schema = parser().parse(latest.schema_json)
+    readers = {
+        sid: jvm.org.apache.avro.generic.GenericDatumReader(parser().parse(text), reader_schema)
+        for sid, text in reg.schemas_by_id().items()
+        if sid in (7, 12)
+    }
+    messages = spark.read.parquet(f"{small}/review_messages.parquet").where(F.col("topic") == "shop-reviews-framed")
+    ours = pl.framed_decode(messages, reg.schemas_by_id(), latest.schema_json, keep=["offset", "partition", "value"], on_error="flag")
+    checked = 0
+    for row in ours.collect():
+        value = row["value"]
+        if value is None or len(value) < 5 or value[0] != 0:
+            continue
+        sid = int.from_bytes(bytes(value[1:5]), "big")
+        if sid not in readers:
+            assert row["reject_reason"] == "unknown_id"
+            continue
+        decoder = jvm.org.apache.avro.io.DecoderFactory.get().binaryDecoder(bytearray(value[5:]), None)
+        try:
+            record = readers[sid].read(None, decoder)
+            jvm_ok = decoder.isEnd()
+        except Exception:
+            jvm_ok = False
+        assert (row["reject_reason"] is None) == jvm_ok
+        if jvm_ok:
+            for name in ("marketplace", "product_title", "review_date", "review_source"):
+                v = record.get(name)
+                assert (None if v is None else str(v)) == row[name]
+            for name in ("customer_id", "helpful_votes"):
+                v = record.get(name)
+                assert (None if v is None else int(v)) == row[name]
+            v = record.get("sale_price")
+            assert (None if v is None else float(v)) == row["sale_price"]
+            checked += 1
+    assert checked > 100
