@@ -56,8 +56,13 @@ def margin(market: str | Column = "market_price", sale: str | Column = "sale_pri
 
 
 def compose_date_text(y: str | Column, m: str | Column, d: str | Column) -> Column:
-    """Zero-padded ``yyyy-MM-dd`` text from separate numbers, without checking the date."""
-    return F.format_string("%d-%02d-%02d", _col(y), _col(m), _col(d))
+    """Zero-padded ``yyyy-MM-dd`` text from separate numbers, without checking the date.
+
+    Null when any part is null (a plain format would print ``null``).
+    """
+    parts = [_col(y), _col(m), _col(d)]
+    known = parts[0].isNotNull() & parts[1].isNotNull() & parts[2].isNotNull()
+    return F.when(known, F.format_string("%d-%02d-%02d", *parts))
 
 
 def is_calendar_date(text: str | Column) -> Column:

@@ -123,3 +123,12 @@ def test_approx_aggregates_are_close(spark, medium):
     assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
     q = rv.approx_price_quartiles(reviews).collect()
     assert len(q) > 0 and all(r["p25"] <= r["p50"] <= r["p75"] for r in q)
+
+
+def test_compose_date_text(spark):
+    from marketlane.functions.columns import compose_date_text
+
+    df = spark.createDataFrame([(2021, 2, 31), (2020, 12, 1), (None, 1, 1), (2022, None, 5)], "y int, m int, d int")
+    got = [r[0] for r in df.select(compose_date_text("y", "m", "d")).collect()]
+    assert got == ["2021-02-31", "2020-12-01", None, None]
+    assert df.select(is_calendar_date(compose_date_text("y", "m", "d"))).first()[0] is False
