@@ -58,6 +58,33 @@ def discount_by_category(df: DataFrame) -> DataFrame:
     )
 
 
+def discount_outliers_by_brand(df: DataFrame, min_reviews: int = 20, z_limit: float = 3.0) -> DataFrame:
+    """Brands whose mean discount is far from their category's.
+
+    For each (category, brand) with at least ``min_reviews`` priced reviews,
+    ``z`` compares the brand's mean discount with the category's, in units
+    of the category's standard error for that many reviews; brands with
+    ``|z| >= z_limit`` are returned.  Both aggregates are partial-aggregated
+    hash aggregates, and the category table they meet in is small.
+    """
+    priced = df.where(F.col("category").isNotNull() & F.col("brand").isNotNull()).select(
+        "category", "brand", discount_pct().alias("d")
+    ).where(F.col("d").isNotNull())
+    per_category = priced.groupBy("category").agg(
+        F.avg("d").alias("category_avg_discount_pct"), F.stddev_samp("d").alias("_sd")
+    )
+    per_brand = priced.groupBy("category", "brand").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("d").alias("brand_avg_discount_pct")
+    ).where(F.col("reviews") >= min_reviews)
+    z = (F.col("brand_avg_discount_pct") - F.col("category_avg_discount_pct")) / (
+        F.col("_sd") / F.sqrt(F.col("reviews").cast("double"))
+    )
+    joined = per_brand.join(per_category, "category").where(F.col("_sd") > 0).withColumn("z", z)
+    return joined.where(F.abs(F.col("z")) >= z_limit).select(
+        "category", "brand", "reviews", "brand_avg_discount_pct", "category_avg_discount_pct", "z"
+    )
+
+
 def vote_consistency_audit(df: DataFrame) -> DataFrame:
     """Per marketplace: all reviews, and those whose helpful votes exceed total votes."""
     bad = F.col("helpful_votes").isNotNull() & F.col("total_votes").isNotNull() & (

@@ -79,6 +79,20 @@ WHERE regexp_matches(review_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
 GROUP BY 1, 2
 """
 
+DISCOUNT_OUTLIERS_BY_BRAND_SQL = """
+WITH p AS (
+  SELECT category, brand, (market_price - sale_price) / market_price * 100 AS d
+  FROM reviews
+  WHERE category IS NOT NULL AND brand IS NOT NULL AND market_price <> 0 AND sale_price IS NOT NULL),
+c AS (SELECT category, AVG(d) AS category_avg_discount_pct, STDDEV_SAMP(d) AS sd FROM p GROUP BY category),
+b AS (SELECT category, brand, COUNT(*) AS reviews, AVG(d) AS brand_avg_discount_pct
+      FROM p GROUP BY category, brand HAVING COUNT(*) >= 20),
+z AS (SELECT b.category, b.brand, b.reviews, b.brand_avg_discount_pct, c.category_avg_discount_pct,
+             (b.brand_avg_discount_pct - c.category_avg_discount_pct) / (c.sd / SQRT(b.reviews)) AS z
+      FROM b JOIN c USING (category) WHERE c.sd > 0)
+SELECT * FROM z WHERE ABS(z) >= 3
+"""
+
 PROJECT_COLUMNS_SQL = "SELECT marketplace, sale_price, market_price FROM reviews"
 
 
@@ -110,6 +124,12 @@ def profit_by_marketplace_month(spark: SparkSession, tables_dir: str) -> DataFra
     return rv.profit_by_marketplace_month(_reviews(spark, tables_dir))
 
 
+def discount_outliers_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brands whose mean review discount is a statistical outlier within their category,
+    a sign of pricing errors in the product feed."""
+    return rv.discount_outliers_by_brand(_reviews(spark, tables_dir))
+
+
 def discount_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each review's discount as a percentage of its market price."""
     return rv.with_discount_pct(_reviews(spark, tables_dir))
