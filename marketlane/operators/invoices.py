@@ -19,7 +19,9 @@ from marketlane.session import checkpoint
 
 # Tax rates applied to the taxable amount: CGST, SGST and CESS.
 TAX_RATES = (0.025, 0.025, 0.00125)
+# The delivery type that gets an address (compared ignoring case and outer spaces).
 HOME_DELIVERY = "HOME-DELIVERY"
+# Delivery address fields and invoice line fields, in their declared order.
 ADDRESS_FIELDS = ["AddressLine", "City", "State", "PinCode", "ContactNumber"]
 LINE_FIELDS = ["ItemCode", "ItemDescription", "ItemPrice", "ItemQty", "TotalValue"]
 # Invoice fields in the declared (and JSON) order.

@@ -38,7 +38,9 @@ from marketlane.functions.avro_schema import (
     parse_record_schema,
 )
 
+# Column-metadata key under which encoders record the schema text they used.
 SCHEMA_METADATA_KEY = "avro.schema"
+# First byte of every framed message.
 MAGIC = 0
 
 # Reasons a framed message is rejected, in the order they are checked.

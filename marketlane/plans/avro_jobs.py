@@ -19,7 +19,7 @@ from marketlane.session import checkpoint, run_dir
 from marketlane.sources import avro_files, text_files
 from marketlane.sources.registry import subject_for
 
-# Files the sinks spread a table over.
+# Files the declared-schema sink job writes.
 DEFAULT_FILES = 4
 
 AVRO_SCAN_SQL = "SELECT * FROM reviews"

@@ -33,6 +33,7 @@ from marketlane.session import checkpoint, run_dir
 from marketlane.sources import topics
 from marketlane.sources.registry import SchemaRegistry, subject_for
 
+# The review fields read as text by default, in output order.
 SIX_FIELDS = ["marketplace", "customer_id", "review_id", "product_id", "product_title", "category"]
 
 TOPIC_SCAN_SQL = """
