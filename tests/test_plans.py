@@ -31,3 +31,20 @@ def test_seeded_values_do_not_depend_on_partitioning(spark):
     assert sorted(a.collect()) == sorted(b.collect())
     counts = {r[0]: r[1] for r in a.groupBy("v").count().collect()}
     assert set(counts) == {1, 2, 3, 4, 5, 6} and min(counts.values()) > 700
+
+
+def test_distinct_reviewers_spread_the_hot_product(spark, small):
+    plan = _plan(review_jobs.review_stats_by_product(spark, small))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("product_id" in e and "customer_id" in e for e in exchanges)
+
+
+def test_invoice_assembly_shuffles_only_by_invoice(spark, small):
+    from marketlane.plans import invoice_jobs
+
+    df = invoice_jobs.build_invoices(spark, small)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and all("invoice_key" in s for s in shuffles)
+    assert plan.count("BroadcastHashJoin") >= 2
