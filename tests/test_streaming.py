@@ -96,3 +96,14 @@ def test_decode_stream_restart_keeps_every_message_once(spark, small):
     expected = messages.where(F.col("topic") == "shop-reviews-raw").count()
     assert rows.count() == expected
     assert rows.select("partition", "offset").distinct().count() == expected
+
+
+def test_profit_changelog_can_be_keyed(spark):
+    from marketlane.sources.topics import read_message_table
+
+    schema = '{"type": "record", "name": "P", "fields": [{"name": "marketplace", "type": "string"}, {"name": "profit", "type": "double"}]}'
+    out = run_dir(spark, "test_keyed")
+    writer = sp.framed_changelog_writer("profit", out, schema, 15, key="marketplace")
+    writer(spark.createDataFrame([("US", 1.5), ("UK", 2.0)], "marketplace string, profit double"), 0)
+    got = sorted((bytes(r["key"]).decode(), r["offset"]) for r in read_message_table(spark, out, "profit").collect())
+    assert got == [("UK", 0), ("US", 0)]
