@@ -38,17 +38,23 @@ def changelog_writer(path: str):
     return write
 
 
-def framed_changelog_writer(topic: str, path: str, schema_json: str, schema_id: int):
-    """``foreachBatch`` sink publishing each updated total as an unkeyed framed message.
+def framed_changelog_writer(topic: str, path: str, schema_json: str, schema_id: int, key: str | None = None):
+    """``foreachBatch`` sink publishing each updated total as a framed message.
 
+    Messages carry no key unless ``key`` names a column (e.g. ``marketplace``,
+    which keeps each marketplace's updates in order on one topic partition).
     A total that is still null fails the batch, as ``profit`` is required.
     The batch id is the messages' offset, which orders the changelog.
     """
-
     run = new_run()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        encoded = framed_encode(conform_to_schema(batch, schema_json), schema_json, schema_id).select("value")
+        conformed = conform_to_schema(batch, schema_json)
+        if key:
+            keyed = conformed.withColumn("_key", F.col(key).cast("string"))
+            encoded = framed_encode(keyed, schema_json, schema_id, keep=["_key"]).withColumnRenamed("_key", "key")
+        else:
+            encoded = framed_encode(conformed, schema_json, schema_id).select("value")
         write_batch(as_messages(encoded, topic, batch_id).drop("topic"), f"{path}/topic={topic}", batch_id, run)
 
     return write
