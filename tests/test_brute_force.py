@@ -154,3 +154,29 @@ def test_built_reviews_follow_the_domains(spark, small):
     assert dates.count() == 0
     feed_ids = {r for r in _feed_products(spark, small)}
     assert {r[0] for r in rows.select("product_id").distinct().collect()} <= feed_ids
+
+
+def test_item_array_matches_python(spark, small):
+    import re
+
+    def price(text):
+        t = (text or "").strip().replace(",", "").strip()
+        ok = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t)
+        return float(t) if ok else None
+
+    rows = pq.read_table(f"{small}/pos_products.parquet").to_pylist()
+    expected = sorted((str(r["ItemCode"]), r["ItemDescription"], price(r["ItemPrice"]), r["ItemQty"]) for r in rows)
+    got = sorted(tuple(r) for r in catalog_jobs.json_array_scan(spark, small).collect())
+    assert got == expected
+
+
+def test_csv_export_keeps_single_line_rows(spark, small):
+    rows = pq.read_table(f"{small}/catalog_raw.parquet").to_pylist()
+    cols = ["index", "product", "category", "sub_category", "brand", "sale_price", "market_price", "type", "rating", "description"]
+    single = [tuple(r[c] or None for c in cols) for r in rows if not any("\n" in (r[c] or "") or "\r" in (r[c] or "") for c in cols)]
+    got = [tuple(v or None for v in r) for r in catalog_jobs.csv_scan(spark, small).collect()]
+    remaining = list(got)
+    for row in single:
+        assert row in remaining
+        remaining.remove(row)
+    assert len(got) >= len(rows)

@@ -110,3 +110,11 @@ def test_orphans(spark):
     headers, lines, products, _ = _tables(spark)
     got = sorted(tuple(r) for r in inv.orphan_lines_audit(headers, lines, products).collect())
     assert ("no_header", 9, 1) in got and ("unknown_item", 2, 1) in got and ("no_lines", 4, None) in got
+
+
+def test_stamp_uses_run_time_for_a_missing_creation_time(spark):
+    headers = spark.createDataFrame([(5, None)], "invoice_key bigint, created_at timestamp")
+    before = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
+    row = inv.stamp_invoice(headers).first()
+    after = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
+    assert row["InvoiceNumber"] == "5" and before - 5000 <= row["CreatedTime"] <= after + 5000
