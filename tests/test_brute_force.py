@@ -1,14 +1,20 @@
-"""Jobs without SQL, checked against plain-Python versions over the small tables."""
+"""Jobs without SQL, checked against plain-Python versions over the smallest and the odd tables."""
 
 import json
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from marketlane.operators import payloads as pl
 from marketlane.plans import catalog_jobs, review_jobs, topic_jobs
 from marketlane.plans.common import registry
 
+@pytest.fixture(params=["sf0.001", "odd"])
+def folder(data_root, request):
+    return f"{data_root}/{request.param}"
+
+
 TEXT_KEYS = ["product_title", "category", "sub_category", "brand", "product_type"]
 
 
@@ -45,9 +51,9 @@ def _feed_lines(small):
     return [r["line"] for r in pq.read_table(f"{small}/product_feed.parquet").to_pylist()]
 
 
-def test_feed_parsing_matches_python(spark, small):
-    expected = sorted(json.dumps(r, sort_keys=True) for _, r in _parse_feed(spark, _feed_lines(small)))
-    got = sorted(json.dumps(r.asDict(), sort_keys=True) for r in catalog_jobs.jsonl_scan_defaults(spark, small).collect())
+def test_feed_parsing_matches_python(spark, folder):
+    expected = sorted(json.dumps(r, sort_keys=True) for _, r in _parse_feed(spark, _feed_lines(folder)))
+    got = sorted(json.dumps(r.asDict(), sort_keys=True) for r in catalog_jobs.jsonl_scan_defaults(spark, folder).collect())
     assert got == expected
 
 
@@ -60,11 +66,11 @@ def _feed_products(spark, small):
     return {pid: row for pid, (_, row) in best.items()}
 
 
-def test_enrich_matches_python(spark, small):
-    products = _feed_products(spark, small)
+def test_enrich_matches_python(spark, folder):
+    products = _feed_products(spark, folder)
     attrs = ["product_title", "category", "sub_category", "brand", "sale_price", "market_price", "product_type"]
     expected = []
-    for r in pq.read_table(f"{small}/reviews.parquet").to_pylist():
+    for r in pq.read_table(f"{folder}/reviews.parquet").to_pylist():
         p = products.get(r["product_id"])
         if p is None:
             continue
@@ -73,11 +79,11 @@ def test_enrich_matches_python(spark, small):
             e[a] = p[a]
         e["star_rating"] = p["rating"]
         expected.append(json.dumps(e, sort_keys=True))
-    got = [json.dumps(r.asDict(), sort_keys=True) for r in review_jobs.enrich_with_product(spark, small).collect()]
+    got = [json.dumps(r.asDict(), sort_keys=True) for r in review_jobs.enrich_with_product(spark, folder).collect()]
     assert sorted(got) == sorted(expected)
 
 
-def test_price_diff_matches_python(spark, small):
+def test_price_diff_matches_python(spark, folder):
     import re
 
     def lenient_int(t):
@@ -95,7 +101,7 @@ def test_price_diff_matches_python(spark, small):
         return float(t)
 
     raw = {}
-    for r in pq.read_table(f"{small}/catalog_raw.parquet").to_pylist():
+    for r in pq.read_table(f"{folder}/catalog_raw.parquet").to_pylist():
         pid = lenient_int(r["index"])
         if pid is None:
             continue
@@ -103,17 +109,17 @@ def test_price_diff_matches_python(spark, small):
         key = lambda p: (p[0] is None, p[0] or 0.0, p[1] is None, p[1] or 0.0)
         if pid not in raw or key(pair) < key(raw[pid]):
             raw[pid] = pair
-    feed = _feed_products(spark, small)
+    feed = _feed_products(spark, folder)
     expected = sorted(
         (pid, rs, rm, feed[pid]["sale_price"], feed[pid]["market_price"])
         for pid, (rs, rm) in raw.items()
         if pid in feed and (rs, rm) != (feed[pid]["sale_price"], feed[pid]["market_price"])
     )
-    got = sorted(tuple(r) for r in catalog_jobs.catalog_feed_price_diff(spark, small).collect())
+    got = sorted(tuple(r) for r in catalog_jobs.catalog_feed_price_diff(spark, folder).collect())
     assert got == expected
 
 
-def test_brace_text_matches_python(spark, small):
+def test_brace_text_matches_python(spark, folder):
     def show(v):
         if v is None:
             return "null"
@@ -121,28 +127,28 @@ def test_brace_text_matches_python(spark, small):
             return _java_double(spark, v)
         return str(v)
 
-    rows = pq.read_table(f"{small}/reviews.parquet").to_pylist()
+    rows = pq.read_table(f"{folder}/reviews.parquet").to_pylist()
     expected = sorted("{" + ",".join(show(v) for v in r.values()) + "}" for r in rows)
-    got = sorted(r["line"] for r in review_jobs.render_reviews_text(spark, small).collect())
+    got = sorted(r["line"] for r in review_jobs.render_reviews_text(spark, folder).collect())
     assert got == expected
 
 
-def test_migration_keeps_latest_id_bytes(spark, small):
-    migrated = topic_jobs.migrate_topic_to_latest_schema(spark, small)
-    original = spark.read.parquet(f"{small}/review_messages.parquet").where(F.col("topic") == "shop-reviews-framed")
+def test_migration_keeps_latest_id_bytes(spark, folder):
+    migrated = topic_jobs.migrate_topic_to_latest_schema(spark, folder)
+    original = spark.read.parquet(f"{folder}/review_messages.parquet").where(F.col("topic") == "shop-reviews-framed")
     joined = migrated.join(original.select("partition", "offset", F.col("value").alias("old")), ["partition", "offset"])
     latest = joined.where(F.substring("old", 2, 4) == F.unhex(F.lit("0000000C")))
     assert latest.count() > 0
     assert latest.where(F.col("value") != F.col("old")).count() == 0
     assert migrated.where(F.substring("value", 1, 5) != F.unhex(F.lit("000000000C"))).count() == 0
-    reg = registry(spark, small)
+    reg = registry(spark, folder)
     back = pl.framed_decode(migrated, reg.schemas_by_id(), reg.latest("shop-reviews-framed-value").schema_json)
     assert back.count() == migrated.count()
 
 
-def test_built_reviews_follow_the_domains(spark, small):
-    rows = review_jobs.build_reviews(spark, small)
-    n = spark.read.parquet(f"{small}/reviews.parquet").count()
+def test_built_reviews_follow_the_domains(spark, folder):
+    rows = review_jobs.build_reviews(spark, folder)
+    n = spark.read.parquet(f"{folder}/reviews.parquet").count()
     assert rows.count() == n
     stats = rows.agg(
         F.min("customer_id"), F.max("customer_id"), F.min("helpful_votes"), F.max("total_votes"),
@@ -152,11 +158,11 @@ def test_built_reviews_follow_the_domains(spark, small):
     assert stats[4] == 4 and 0.2 * n < stats[5] < 0.45 * n
     dates = rows.select("review_date").where(~F.col("review_date").rlike(r"^202[0-2]-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])$"))
     assert dates.count() == 0
-    feed_ids = {r for r in _feed_products(spark, small)}
+    feed_ids = {r for r in _feed_products(spark, folder)}
     assert {r[0] for r in rows.select("product_id").distinct().collect()} <= feed_ids
 
 
-def test_item_array_matches_python(spark, small):
+def test_item_array_matches_python(spark, folder):
     import re
 
     def price(text):
@@ -164,17 +170,17 @@ def test_item_array_matches_python(spark, small):
         ok = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t)
         return float(t) if ok else None
 
-    rows = pq.read_table(f"{small}/pos_products.parquet").to_pylist()
+    rows = pq.read_table(f"{folder}/pos_products.parquet").to_pylist()
     expected = sorted((str(r["ItemCode"]), r["ItemDescription"], price(r["ItemPrice"]), r["ItemQty"]) for r in rows)
-    got = sorted(tuple(r) for r in catalog_jobs.json_array_scan(spark, small).collect())
+    got = sorted(tuple(r) for r in catalog_jobs.json_array_scan(spark, folder).collect())
     assert got == expected
 
 
-def test_csv_export_keeps_single_line_rows(spark, small):
-    rows = pq.read_table(f"{small}/catalog_raw.parquet").to_pylist()
+def test_csv_export_keeps_single_line_rows(spark, folder):
+    rows = pq.read_table(f"{folder}/catalog_raw.parquet").to_pylist()
     cols = ["index", "product", "category", "sub_category", "brand", "sale_price", "market_price", "type", "rating", "description"]
     single = [tuple(r[c] or None for c in cols) for r in rows if not any("\n" in (r[c] or "") or "\r" in (r[c] or "") for c in cols)]
-    got = [tuple(v or None for v in r) for r in catalog_jobs.csv_scan(spark, small).collect()]
+    got = [tuple(v or None for v in r) for r in catalog_jobs.csv_scan(spark, folder).collect()]
     remaining = list(got)
     for row in single:
         assert row in remaining
