@@ -21,10 +21,12 @@ def _cases():
                 yield pytest.param(fn, sql, id=name)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job, sql", list(_cases()))
-def test_job_matches_reference_sql(spark, small, job, sql):
-    rows = job(spark, small).collect()
-    expected = duck_for(small).sql(sql).fetchall()
+def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+    tables = f"{data_root}/{folder}"
+    rows = job(spark, tables).collect()
+    expected = duck_for(tables).sql(sql).fetchall()
     assert same_rows(rows, expected)
 
 
