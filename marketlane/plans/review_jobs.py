@@ -172,7 +172,8 @@ def approx_price_quantiles_by_category(spark: SparkSession, tables_dir: str) ->
 
 def enrich_with_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews with the product feed's nine attributes copied on by product id."""
-    products = text_files.feed_products(table(spark, tables_dir, "product_feed"))
+    # The parsed feed is saved once, so measuring it and broadcasting it do not parse it twice.
+    products = checkpoint(text_files.feed_products(table(spark, tables_dir, "product_feed")))
     return rv.enrich_with_product(_reviews(spark, tables_dir), products)
 
 
