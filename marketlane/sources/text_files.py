@@ -86,7 +86,7 @@ def parse_product_lines(lines: DataFrame, line_col: str = "line", price_default:
     """
     line = F.col(line_col)
     parsed = F.from_json(line, FEED_SCHEMA, {"mode": "PERMISSIVE"})
-    rating_is_number = line.rlike(r'"rating"\s*:\s*-?[0-9.]')
+    rating_is_number = F.col("_line").rlike(r'"rating"\s*:\s*-?[0-9.]')
     rec = lines.select(line.alias("_line"), parsed.alias("p")).where(
         F.col("p").isNotNull() & F.col("p.product_id").isNotNull() & F.col("_line").rlike(r'"product_id"\s*:\s*-?[0-9]')
     )
@@ -101,7 +101,7 @@ def parse_product_lines(lines: DataFrame, line_col: str = "line", price_default:
         F.coalesce("p.sale_price", F.lit(price_default)).alias("sale_price"),
         F.coalesce("p.market_price", F.lit(price_default)).alias("market_price"),
         "p.product_type",
-        F.when(F.col("_line").rlike(r'"rating"\s*:\s*-?[0-9.]'), rating.try_cast("double").cast("string"))
+        F.when(rating_is_number, rating.try_cast("double").cast("string"))
         .otherwise(rating)
         .alias("rating"),
     ).where(F.col("product_id").isNotNull())
