@@ -215,7 +215,8 @@ def delivery_mix_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_items_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten items with the highest revenue over distinct lines that have a header."""
     headers, lines, products, _ = _tables(spark, tables_dir)
-    with_header = lines.dropDuplicates(["invoice_key", "line_no"]).join(
-        headers.select("invoice_key").distinct(), "invoice_key", "left_semi"
+    # Semi-join first: the de-duplication then reuses the join's partitioning by invoice_key.
+    with_header = lines.join(headers.select("invoice_key"), "invoice_key", "left_semi").dropDuplicates(
+        ["invoice_key", "line_no"]
     )
     return inv.top_items_by_revenue(inv.line_values(with_header, products), k=10)
