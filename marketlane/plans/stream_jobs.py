@@ -170,7 +170,8 @@ def stream_raw_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded raw reviews streamed to the console (20 rows of each batch printed); every row with its batch number."""
+    """Decoded raw reviews streamed to the console (20 rows of each batch printed);
+    every row with its batch number."""
     out = run_dir(spark, "console_rows")
     sinks.run_to_end(_decoded_raw_stream(spark, tables_dir), sinks.console_writer(out), run_dir(spark, "ckpt"))
     rows = sinks.read_batches(spark, out, batch_col="batch_id")
