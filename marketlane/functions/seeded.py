@@ -20,7 +20,9 @@ def seeded_hash(seed: int, name: str, row_id: str | Column) -> Column:
 def seeded_int(seed: int, name: str, row_id: str | Column, lo: int, hi: int) -> Column:
     """Uniform integer in ``lo..hi`` (inclusive)."""
     span = int(hi) - int(lo) + 1
-    return (F.pmod(seeded_hash(seed, name, row_id), F.lit(span)) + F.lit(int(lo))).cast("int" if abs(hi) < 2**31 and abs(lo) < 2**31 else "long")
+    fits_int = abs(int(hi)) < 2**31 and abs(int(lo)) < 2**31
+    value = F.pmod(seeded_hash(seed, name, row_id), F.lit(span)) + F.lit(int(lo))
+    return value.cast("int" if fits_int else "long")
 
 
 def seeded_index(seed: int, name: str, row_id: str | Column, n: int | Column) -> Column:

@@ -24,6 +24,7 @@ HOME_DELIVERY = "HOME-DELIVERY"
 # Delivery address fields and invoice line fields, in their declared order.
 ADDRESS_FIELDS = ["AddressLine", "City", "State", "PinCode", "ContactNumber"]
 LINE_FIELDS = ["ItemCode", "ItemDescription", "ItemPrice", "ItemQty", "TotalValue"]
+LINES_TYPE = "array<struct<ItemCode:string,ItemDescription:string,ItemPrice:double,ItemQty:int,TotalValue:double>>"
 # Invoice fields in the declared (and JSON) order.
 INVOICE_FIELDS = [
     "InvoiceNumber", "CreatedTime", "StoreID", "PosID", "CashierID", "CustomerType",
@@ -142,7 +143,7 @@ def assemble_invoices(
             "TotalAmount": F.coalesce("TotalAmount", F.lit(0.0)),
             "InvoiceLineItems": F.coalesce(
                 "InvoiceLineItems",
-                F.array().cast("array<struct<ItemCode:string,ItemDescription:string,ItemPrice:double,ItemQty:int,TotalValue:double>>"),
+                F.array().cast(LINES_TYPE),
             ),
         }
     )
