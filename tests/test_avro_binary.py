@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -222,3 +223,35 @@ def test_empty_batch_and_sliced_arrays():
     cur = Cursor(enc_full.slice(1, 4))
     cols, ok, _ = decode_records(cur, cur.valid.copy(), schema)
     assert ok.all() and cols["marketplace"].to_pylist() == ["UK", "US", "UK", "US"]
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.binary(max_size=60), min_size=1, max_size=30), st.integers(min_value=0, max_value=255))
+def test_random_bytes_never_crash_and_accepted_rows_round_trip(blobs, flip):
+    schema = parse_record_schema(REVIEW)
+    golden = bytes.fromhex(_encode_hex(REVIEW, GOLDEN_REVIEW))
+    # Made-up corrupted payloads: random bytes plus one-byte mutations of a valid record.
+    mutated = [golden[:i] + bytes([flip]) + golden[i + 1 :] for i in range(0, len(golden), 7)]
+    values = pa.array(blobs + mutated + [golden], type=pa.binary())
+    cur = Cursor(values)
+    cols, ok, bad = decode_records(cur, cur.valid.copy(), schema)
+    assert not (ok & bad).any() and (ok | bad).all()
+    if ok.any():
+        rows = [i for i in range(len(values)) if ok[i]]
+        kept = [cols[f.name].take(pa.array(rows)) for f in schema.fields]
+        # Varints may be non-minimal on the wire, so compare values, not bytes.
+        again = Cursor(encode_records(kept, schema))
+        back, ok2, _ = decode_records(again, again.valid.copy(), schema)
+        assert ok2.all()
+        # Strings are compared as bytes: like Spark's own Avro reader, the decoder
+        # copies string bytes without validating them as UTF-8.
+        for f, arr in zip(schema.fields, kept):
+            a, b = back[f.name], arr
+            if f.type == "string":
+                a, b = a.cast(pa.binary()), b.cast(pa.binary())
+            if f.type == "double":
+                assert a.is_null().to_pylist() == b.is_null().to_pylist()
+                x, y = pc.fill_null(a, 0.0).to_numpy(), pc.fill_null(b, 0.0).to_numpy()
+                assert np.array_equal(x, y, equal_nan=True)
+                continue
+            assert a.to_pylist() == b.to_pylist()
