@@ -9,7 +9,8 @@ time across a whole Arrow batch with NumPy, never row by row:
 * decoding keeps one read position per row and advances every row through the
   writer's fields together, checking bounds as it goes.  A row whose bytes run
   short, use an unknown union branch or leave bytes over is flagged, not
-  guessed at.
+  guessed at.  String bytes are copied as they are, without UTF-8
+  validation, as Spark's own Avro reader does.
 """
 
 from __future__ import annotations
