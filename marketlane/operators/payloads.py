@@ -293,12 +293,14 @@ def framed_decode(
         reader = reader.narrowed([f for f in fields if reader.field(f) is not None])
     # Ids whose schema cannot be read as the reader are known, but their
     # records are rejected as bad bodies (None marks them for the kernel).
+    # An id whose schema this codec cannot parse (say, a nested record under
+    # another subject) is treated the same way.
     usable: dict[int, str | None] = {}
     for sid, text in schemas_by_id.items():
         try:
             check_resolvable(parse_record_schema(text), reader)
             usable[int(sid)] = text
-        except ValueError:
+        except (ValueError, KeyError, TypeError):
             usable[int(sid)] = None
     return _decode(df, value_col, keep, usable, reader, True, on_error, on_error != "fail")
 

@@ -190,3 +190,10 @@ def test_snapshot_decodes_like_the_jvm_avro_library(spark, small):
             assert (None if v is None else float(v)) == row["sale_price"]
             checked += 1
     assert checked > 100
+
+
+def test_unparseable_registry_entries_do_not_block_decoding(spark):
+    df = pl.framed_encode(_reviews(spark), REVIEW, 7)
+    nested = json.dumps({"type": "record", "name": "N", "fields": [{"name": "m", "type": {"type": "map", "values": "int"}}]})
+    out = pl.framed_decode(df, {7: REVIEW, 40: nested}, REVIEW_V2).collect()
+    assert len(out) == 3 and all(r["marketplace"] for r in out)
