@@ -48,3 +48,25 @@ def test_invoice_assembly_shuffles_only_by_invoice(spark, small):
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and all("invoice_key" in s for s in shuffles)
     assert plan.count("BroadcastHashJoin") >= 2
+
+
+PYTHON_NODES = ("MapInArrow", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
+
+
+def test_jobs_without_payloads_stay_in_the_jvm(spark, small):
+    import contextlib
+    import io
+
+    from marketlane.plans import catalog_jobs, invoice_jobs
+
+    jobs = [
+        review_jobs.profit_by_marketplace, review_jobs.review_stats_by_product, review_jobs.enrich_with_product,
+        review_jobs.discount_outliers_by_brand, review_jobs.render_reviews_text, review_jobs.seeded_columns,
+        catalog_jobs.clean_catalog, catalog_jobs.catalog_feed_price_diff, catalog_jobs.lenient_cast,
+        invoice_jobs.build_invoices, invoice_jobs.build_invoices_drawn_lines, invoice_jobs.json_encode,
+        invoice_jobs.top_items_by_revenue, topic_jobs.dedup_redelivered_messages, topic_jobs.late_message_audit,
+    ]
+    for job in jobs:
+        with contextlib.redirect_stdout(io.StringIO()):
+            plan = _plan(job(spark, small))
+        assert not any(node in plan for node in PYTHON_NODES), job.__name__
