@@ -171,7 +171,12 @@ def same_schema(a: str, b: str) -> bool:
 
 
 def check_resolvable(writer: RecordSchema, reader: RecordSchema) -> None:
-    """Raise if data written under ``writer`` cannot be read as ``reader``."""
+    """Raise if data written under ``writer`` cannot be read as ``reader``.
+
+    A reader field needs a writer field of the same name and a promotable
+    type, or a default.  A nullable writer field may feed a required reader
+    field; a null written there decodes to null.
+    """
     for rf in reader.fields:
         wf = writer.field(rf.name)
         if wf is None:
@@ -182,6 +187,3 @@ def check_resolvable(writer: RecordSchema, reader: RecordSchema) -> None:
             continue
         if wf.type != rf.type and rf.type not in PROMOTIONS.get(wf.type, set()):
             raise ValueError(f"field {rf.name!r}: writer type {wf.type} cannot be read as {rf.type}")
-        if wf.nullable and not rf.nullable:
-            # Allowed by Avro only if no null is ever written; checked per row on decode.
-            pass
