@@ -14,32 +14,37 @@ from pyspark.sql import SparkSession
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
-# Spark contexts whose checkpoint folder has been pointed at the shared folder.
+# The shared folder chosen for each Spark context.
 _checkpoint_set: dict[int, str] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for job state: ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and streaming checkpoints below it, so a
-    lost executor never takes job state with it.  When the setting is absent
-    and Spark runs in local mode, a fresh temporary folder is used instead
-    (and set as the checkpoint folder); on a cluster the setting is required.
+    lost executor never takes job state with it.  Without the setting, the
+    Spark context's checkpoint folder is used if the application set one.
+    In local mode with neither, a fresh temporary folder becomes the
+    checkpoint folder; on a cluster the setting is required.
     """
-    value = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    known = _checkpoint_set.get(id(sc))
+    if known:
+        return known
+    value = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
+    current = sc.getCheckpointDir()
     if value:
         value = value.rstrip("/")
-        if _checkpoint_set.get(id(spark.sparkContext)) != value:
-            spark.sparkContext.setCheckpointDir(f"{value}/rdd")
-            _checkpoint_set[id(spark.sparkContext)] = value
-        return value
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+        if current is None:
+            sc.setCheckpointDir(f"{value}/rdd")
+    elif current:
+        value = current.rstrip("/")
+    elif (sc.master or "").startswith("local"):
+        value = tempfile.mkdtemp(prefix="marketlane-")
+        sc.setCheckpointDir(f"{value}/rdd")
+    else:
         raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder shared by all executors")
-    value = tempfile.mkdtemp(prefix="marketlane-")
-    spark.conf.set(_CHECKPOINT_KEY, value)
-    spark.sparkContext.setCheckpointDir(f"{value}/rdd")
-    _checkpoint_set[id(spark.sparkContext)] = value
+    _checkpoint_set[id(sc)] = value
     return value
 
 
