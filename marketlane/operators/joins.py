@@ -43,3 +43,46 @@ def dense_index(dim: DataFrame, order_by: list[str], name: str = "_idx", max_row
     keyed = dim.withColumn("_order", F.struct(*[F.col(c) for c in order_by]))
     numbered = with_position(keyed, "_order", pos_col=name)
     return numbered.withColumn(name, F.col(name) - 1).drop("_order")
+
+
+def salted_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    buckets: int = 32,
+    sample_fraction: float = 0.01,
+    hot_share: float = 0.01,
+    max_hot_keys: int = 1000,
+) -> DataFrame:
+    """Join facts to a dimension too large to broadcast, splitting hot keys.
+
+    Keys holding at least ``hot_share`` of a sample of the facts are hot (at
+    most ``max_hot_keys`` of them, a bounded list).  Fact rows of a hot key
+    are spread over ``buckets`` salts by their position, so even identical
+    copies spread, and only the hot keys' dimension rows are repeated once
+    per salt; every other key joins on salt 0.  Each fact row still meets
+    exactly the dimension rows of its key, so inner and left joins keep their
+    meaning.
+    """
+    sample = facts.select(key).sample(fraction=sample_fraction, seed=17)
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = max(1, sample.count())
+    hot = [
+        r[0]
+        for r in counts.where(F.col("_n") >= hot_share * total)
+        .where(F.col(key).isNotNull())
+        .orderBy(F.col("_n").desc())
+        .limit(max_hot_keys)
+        .collect()
+    ]
+    if not hot:
+        return facts.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    salted_facts = facts.withColumn(
+        "_salt",
+        F.when(is_hot, F.pmod(F.monotonically_increasing_id(), F.lit(buckets))).otherwise(F.lit(0)).cast("long"),
+    )
+    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.withColumn("_salt", F.explode(salts)).withColumn("_salt", F.col("_salt").cast("long"))
+    return salted_facts.join(salted_dim, [key, "_salt"], how).drop("_salt")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marketlane.functions.columns import discount_pct, is_calendar_date, margin, render_braces
-from marketlane.operators.joins import sized_broadcast
+from marketlane.operators.joins import BROADCAST_MAX_ROWS, salted_join, sized_broadcast
 
 # Review fields in the declared record order.
 REVIEW_COLUMNS = [
@@ -157,17 +157,24 @@ def approx_price_quartiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def enrich_with_product(reviews: DataFrame, products: DataFrame) -> DataFrame:
+def enrich_with_product(
+    reviews: DataFrame, products: DataFrame, broadcast_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Copy the catalog attributes onto each review by product id (inner join).
 
     The product dimension is fixed-size; it is broadcast after its size is
-    checked, so the hot product needs no shuffle at all.
+    checked (at most ``broadcast_rows`` rows), so the hot product needs no
+    shuffle at all.  A larger dimension is joined with a salted shuffle join
+    that splits hot products over several tasks.
     """
     dim = products.select(
         "product_id", *[F.col(src).alias(f"_p_{dst}") for dst, src in PRODUCT_ATTRIBUTES.items()]
     )
-    dim, _ = sized_broadcast(dim)
-    joined = reviews.join(dim, "product_id", "inner")
+    hinted, _ = sized_broadcast(dim, max_rows=broadcast_rows)
+    if hinted is not dim:
+        joined = reviews.join(hinted, "product_id", "inner")
+    else:
+        joined = salted_join(reviews, dim, "product_id", "inner")
     cols = [F.col(f"_p_{c}").alias(c) if c in PRODUCT_ATTRIBUTES else F.col(c) for c in REVIEW_COLUMNS]
     return joined.select(*cols)
 

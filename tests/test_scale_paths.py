@@ -96,3 +96,29 @@ def test_broadcast_respects_the_byte_bound(spark):
     assert n == 50
     assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_salted_join_matches_the_plain_join(spark):
+    from marketlane.operators.joins import salted_join
+
+    # A third of the facts are identical copies of one hot key.
+    rows = [(7, "copy")] * 3000 + [(k % 500, f"r{k}") for k in range(6000)] + [(None, "no key")]
+    facts = spark.createDataFrame(rows, "k int, v string")
+    dim = spark.createDataFrame([(k, f"d{k}") for k in range(0, 500, 2)], "k int, d string")
+    for how in ("inner", "left"):
+        plain = sorted(facts.join(dim, "k", how).collect(), key=str)
+        salted = salted_join(facts, dim, "k", how, buckets=8, sample_fraction=0.2)
+        assert sorted(salted.collect(), key=str) == plain
+    spread = salted_join(facts, dim, "k", "inner", buckets=8, sample_fraction=0.2)
+    assert "_salt" not in spread.columns
+
+
+def test_enrich_without_broadcast_is_the_same(spark, small):
+    from marketlane.operators import reviews as rv
+    from marketlane.sources import text_files
+
+    reviews = spark.read.parquet(f"{small}/reviews.parquet")
+    products = text_files.feed_products(spark.read.parquet(f"{small}/product_feed.parquet"))
+    a = sorted(rv.enrich_with_product(reviews, products).collect(), key=str)
+    b = sorted(rv.enrich_with_product(reviews, products, broadcast_rows=0).collect(), key=str)
+    assert a == b
