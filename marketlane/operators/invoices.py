@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from marketlane.functions.columns import epoch_millis, price_text_to_double, strip_text
 from marketlane.functions.seeded import seeded_hash, seeded_int
-from marketlane.operators.joins import dense_index, sized_broadcast
+from marketlane.operators.joins import dense_index, dimension_join, sized_broadcast
 from marketlane.session import checkpoint
 
 # Tax rates applied to the taxable amount: CGST, SGST and CESS.
@@ -51,17 +51,23 @@ def line_total(price: str | Column = "ItemPrice", qty: str | Column = "ItemQty")
 
 
 def line_values(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines joined to their item (unknown codes dropped), with price and value."""
-    item_dim, _ = sized_broadcast(items(products))
-    joined = lines.join(item_dim, lines["ItemCode"] == item_dim["_code"], "inner")
+    """Lines joined to their item (unknown codes dropped), with price and value.
+
+    The item list is broadcast when measured small enough; otherwise the
+    join is salted, so one very popular item does not land in one task.
+    """
+    item_dim = items(products).select(
+        F.col("_code").alias("ItemCode"), F.col("ItemCode").alias("_code_text"), "ItemDescription", "ItemPrice"
+    )
+    joined = dimension_join(lines, item_dim, "ItemCode", "inner")
     return joined.select(
-        lines["invoice_key"],
-        lines["line_no"],
-        item_dim["ItemCode"],
-        item_dim["ItemDescription"],
-        item_dim["ItemPrice"],
-        lines["ItemQty"],
-        line_total(item_dim["ItemPrice"], lines["ItemQty"]),
+        "invoice_key",
+        "line_no",
+        F.col("_code_text").alias("ItemCode"),
+        "ItemDescription",
+        "ItemPrice",
+        "ItemQty",
+        line_total("ItemPrice", "ItemQty"),
     )
 
 
@@ -102,17 +108,14 @@ def attach_delivery_address(headers: DataFrame, addresses: DataFrame) -> DataFra
     """Add ``DeliveryAddress`` for home deliveries (any case, outer spaces ignored).
 
     Other rows, a null type, a null key or a key without an address get null.
-    The address book is fixed-size and broadcast after a size check.
+    The address book is broadcast when measured small enough, else joined
+    with a salted shuffle join.
     """
-    book = addresses.select(
-        F.col("address_key").alias("_akey"),
-        F.struct(*ADDRESS_FIELDS).alias("_address"),
-    )
-    book, _ = sized_broadcast(book)
-    joined = headers.join(book, headers["address_key"] == book["_akey"], "left")
+    book = addresses.select("address_key", F.struct(*ADDRESS_FIELDS).alias("_address"))
+    joined = dimension_join(headers, book, "address_key", "left")
     return joined.withColumn(
         "DeliveryAddress", F.when(is_home_delivery("DeliveryType"), F.col("_address"))
-    ).drop("_akey", "_address")
+    ).drop("_address")
 
 
 def stamp_invoice(headers: DataFrame) -> DataFrame:

@@ -86,3 +86,12 @@ def salted_join(
     salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     salted_dim = dim.withColumn("_salt", F.explode(salts)).withColumn("_salt", F.col("_salt").cast("long"))
     return salted_facts.join(salted_dim, [key, "_salt"], how).drop("_salt")
+
+
+def dimension_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join facts to a dimension on ``key``: a broadcast join when the
+    dimension is measured small enough, otherwise a salted shuffle join."""
+    hinted, _ = sized_broadcast(dim, max_rows=max_rows)
+    if hinted is not dim:
+        return facts.join(hinted, key, how)
+    return salted_join(facts, dim, key, how)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marketlane.functions.columns import discount_pct, is_calendar_date, margin, render_braces
-from marketlane.operators.joins import BROADCAST_MAX_ROWS, salted_join, sized_broadcast
+from marketlane.operators.joins import BROADCAST_MAX_ROWS, dimension_join
 
 # Review fields in the declared record order.
 REVIEW_COLUMNS = [
@@ -170,11 +170,7 @@ def enrich_with_product(
     dim = products.select(
         "product_id", *[F.col(src).alias(f"_p_{dst}") for dst, src in PRODUCT_ATTRIBUTES.items()]
     )
-    hinted, _ = sized_broadcast(dim, max_rows=broadcast_rows)
-    if hinted is not dim:
-        joined = reviews.join(hinted, "product_id", "inner")
-    else:
-        joined = salted_join(reviews, dim, "product_id", "inner")
+    joined = dimension_join(reviews, dim, "product_id", "inner", max_rows=broadcast_rows)
     cols = [F.col(f"_p_{c}").alias(c) if c in PRODUCT_ATTRIBUTES else F.col(c) for c in REVIEW_COLUMNS]
     return joined.select(*cols)
 

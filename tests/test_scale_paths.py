@@ -122,3 +122,13 @@ def test_enrich_without_broadcast_is_the_same(spark, small):
     a = sorted(rv.enrich_with_product(reviews, products).collect(), key=str)
     b = sorted(rv.enrich_with_product(reviews, products, broadcast_rows=0).collect(), key=str)
     assert a == b
+
+
+def test_dimension_join_fallback_keeps_left_rows(spark, small):
+    from marketlane.operators.joins import dimension_join
+
+    headers = spark.read.parquet(f"{small}/pos_headers.parquet").select("invoice_key", "address_key")
+    book = spark.read.parquet(f"{small}/delivery_addresses.parquet").select("address_key", "City")
+    a = sorted(dimension_join(headers, book, "address_key", "left").collect(), key=str)
+    b = sorted(dimension_join(headers, book, "address_key", "left", max_rows=0).collect(), key=str)
+    assert a == b and len(a) == headers.count()
