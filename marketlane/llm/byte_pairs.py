@@ -8,7 +8,6 @@ ones.  Ranks and encoded common words reach the expressions as constant tables.
 from __future__ import annotations
 
 import base64
-import zlib
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +23,8 @@ SPLIT_PATTERN = (
 )
 # Documents searched for common words, and common words whose ids are kept ready.
 # Both only save time: every other word is encoded where it stands.
-SEARCHED_DOCS = 40_000
-COMMON_WORDS = 300_000
+SEARCHED_DOCS = 60_000
+COMMON_WORDS = 600_000
 # Constant maps are cut into this many parts, since a lookup reads a map from its start.
 _PARTS = 1 << 17
 
@@ -39,30 +38,39 @@ class Vocabulary:
 
     def ranks(self, spark: SparkSession) -> Column:
         """Constant map from token to rank."""
-        return _constant_map(spark, self.tokens.items(), pa.binary(), pa.int32())
+        return _constant_map(
+            spark.createDataFrame(pa.table({"key": pa.array(list(self.tokens), pa.binary()), "value": pa.array(list(self.tokens.values()), pa.int32())}))
+        )
 
     def pieces(self, spark: SparkSession) -> Column:
         """Constant array of the tokens by rank, as hexadecimal text."""
         by_rank = [""] * (max(self.tokens.values()) + 1)
         for token, rank in self.tokens.items():
             by_rank[rank] = token.hex()
-        return _constant(spark, by_rank, pa.list_(pa.string()))
+        return spark.createDataFrame(pa.table({"pieces": pa.array([by_rank], pa.list_(pa.string()))})).scalar()
+
 
+def _constant_map(entries: DataFrame) -> Column:
+    """A map from ``key`` to ``value`` that Spark works out once and every row can read.
 
-def _constant(spark: SparkSession, value: list, kind: pa.DataType) -> Column:
-    return spark.createDataFrame(pa.table({"value": pa.array([value], kind)})).scalar()
+    The keys are distinct and bounded in number.  The map comes as an array of parts.
+    """
+    given = entries.select(_part("key").alias("part"), F.struct("key", "value").alias("entry"))
+    empty = entries.sparkSession.range(_PARTS).select(F.col("id").alias("part"), F.lit(None).alias("entry"))
+    parts = given.union(empty).groupBy("part").agg(F.collect_list("entry").alias("entries"))
+    ordered = F.array_sort(F.collect_list(F.struct("part", "entries")))
+    return parts.agg(ordered.alias("parts")).select(
+        F.transform("parts", lambda part: F.map_from_entries(part["entries"]))
+    ).scalar()
 
 
-def _constant_map(spark: SparkSession, entries, key: pa.DataType, value: pa.DataType) -> Column:
-    parts: list[list] = [[] for _ in range(_PARTS)]
-    for token, found in entries:
-        parts[zlib.crc32(token if isinstance(token, bytes) else token.encode()) % _PARTS].append((token, found))
-    return _constant(spark, parts, pa.list_(pa.map_(key, value)))
+def _part(key: Column | str) -> Column:
+    return F.xxhash64(key).bitwiseAND(F.lit(_PARTS - 1))
 
 
 def _look_up(table: Column, key: Column) -> Column:
     """The value of a key in a constant map, or null."""
-    return F.element_at(F.element_at(table, (F.crc32(key) % _PARTS + 1).cast("int")), key)
+    return F.element_at(F.get(table, _part(key).cast("int")), key)
 
 
 def _let(value: Column, body) -> Column:
@@ -123,12 +131,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         saved(common.select("word"))
         .repartition(spark.sparkContext.defaultParallelism)
         .withColumn("_ranks", vocabulary.ranks(spark))
-        .select("word", _let(F.col("_ranks"), lambda ranks: _encode_word(F.col("word").cast("binary"), ranks)).alias("ids"))
-        .toArrow()
-    )
-    known = _constant_map(
-        spark, zip(ready["word"].to_pylist(), ready["ids"].to_pylist(), strict=True), pa.string(), pa.list_(pa.int32())
+        .select(
+            F.col("word").alias("key"),
+            _let(F.col("_ranks"), lambda ranks: _encode_word(F.col("word").cast("binary"), ranks)).alias("value"),
+        )
     )
+    known = _constant_map(saved(ready))
 
     def whole(ranks: Column, known: Column) -> Column:
         return F.flatten(
