@@ -73,7 +73,7 @@ def _model(totals: dict[str, int], tables: list[pa.Table]) -> Model:
     seen = {word: n for word, n in seen.items() if n.sum() >= LEAST_SEEN}
     hashes = W.split_words(pa.array(list(seen), pa.string()), W.ASCII_NON_LETTER).hashes
     order = np.argsort(hashes)
-    table = np.array(list(seen.values())).reshape(-1, len(languages))[order]
+    table = np.array(list(seen.values())).reshape(len(seen), len(languages))[order]
     return Model(
         languages,
         hashes[order],
