@@ -330,7 +330,7 @@ def resolve_columns(
         if wf is not None:
             arr = columns[rf.name]
             if arr.type != target:
-                arr = pc.cast(arr, target)
+                arr = pc.cast(arr, target, safe=False)  # a long above 2**53 may lose digits as a double
         elif rf.default is None:
             arr = pa.nulls(n, target)
         else:

@@ -181,6 +181,7 @@ def _decode_kernel(
     framed: bool,
     on_error: str,
     extras: bool,
+    required: set[str],
 ):
     def run(batches):
         reader = parse_record_schema(reader_json)
@@ -209,7 +210,12 @@ def _decode_kernel(
                 sel = todo & (ids == sid)
                 if not sel.any():
                     continue
-                cols, ok, bad = decode_records(cur, sel, writer, wanted)
+                # A field that the writer may leave out but the reader needs must have a value.
+                needed = [f.name for f in writer.fields if f.nullable and f.name in required]
+                cols, ok, bad = decode_records(cur, sel, writer, wanted.union(needed))
+                for name in needed:
+                    bad |= ok & cols[name].is_null().to_numpy(zero_copy_only=False)
+                ok &= ~bad
                 code[bad] = _BODY
                 resolved = resolve_columns(cols, ok, writer, reader)
                 mask = pa.array(ok)
@@ -230,8 +236,9 @@ def _decode_kernel(
     return run
 
 
-def _decode(df, value_col, keep, writers, reader: RecordSchema, framed, on_error, extras) -> DataFrame:
+def _decode(df, value_col, keep, writers, reader: RecordSchema, framed, on_error, extras, whole=None) -> DataFrame:
     keep = list(keep)
+    required = {f.name for f in (whole or reader).fields if not f.nullable}
     fields = [df.schema[k] for k in keep] + [
         T.StructField(f.name, f.spark_field().dataType, True) for f in reader.fields
     ]
@@ -240,7 +247,7 @@ def _decode(df, value_col, keep, writers, reader: RecordSchema, framed, on_error
     context = [c for c in ("topic", "partition", "offset") if c in df.columns and on_error == "fail"]
     staged = df.select(*[F.col(c) for c in dict.fromkeys(keep + context + [value_col])])
     ship_package(df.sparkSession)
-    kernel = _decode_kernel(value_col, keep, writers, reader.to_json(), framed, on_error, extras)
+    kernel = _decode_kernel(value_col, keep, writers, reader.to_json(), framed, on_error, extras, required)
     return staged.mapInArrow(kernel, T.StructType(fields))
 
 
@@ -281,14 +288,14 @@ def framed_decode(
     the Spark driver.  Every message is resolved onto ``reader_json`` (normally the
     subject's latest version): fields match by name and a field the writer
     lacks takes the reader default.  ``fields`` narrows the reader to those
-    names (the record is still decoded once, whole).
+    names; whether a record is well-formed never depends on them.
 
     With ``on_error="fail"`` the first malformed non-null value fails the job
     with a message naming the problem; with ``"flag"`` the output gains
     ``schema_id`` and ``reject_reason`` (null for good rows, else one of
     ``null_value``, ``bad_magic``, ``short``, ``unknown_id``, ``bad_body``).
     """
-    reader = parse_record_schema(reader_json)
+    whole = reader = parse_record_schema(reader_json)
     if fields is not None:
         reader = reader.narrowed([f for f in fields if reader.field(f) is not None])
     # Ids whose schema cannot be read as the reader are known, but their
@@ -298,11 +305,11 @@ def framed_decode(
     usable: dict[int, str | None] = {}
     for sid, text in schemas_by_id.items():
         try:
-            check_resolvable(parse_record_schema(text), reader)
+            check_resolvable(parse_record_schema(text), whole)
             usable[int(sid)] = text
         except (ValueError, KeyError, TypeError):
             usable[int(sid)] = None
-    return _decode(df, value_col, keep, usable, reader, True, on_error, on_error != "fail")
+    return _decode(df, value_col, keep, usable, reader, True, on_error, on_error != "fail", whole)
 
 
 def framed_extract_fields(

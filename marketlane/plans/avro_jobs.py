@@ -25,9 +25,7 @@ DEFAULT_FILES = 4
 AVRO_SCAN_SQL = "SELECT * FROM reviews"
 AVRO_SINK_SQL = AVRO_SCAN_SQL
 AVRO_SINK_DECLARED_SQL = AVRO_SCAN_SQL
-COMPACT_OUTPUT_SQL = AVRO_SCAN_SQL
 JSONL_SINK_SQL = AVRO_SCAN_SQL
-REWRITE_REVIEWS_AVRO_SQL = AVRO_SCAN_SQL
 AVRO_SCAN_BY_SUBJECT_SQL = "SELECT *, CAST(NULL AS VARCHAR) AS review_source FROM reviews"
 CONFORM_TO_SCHEMA_SQL = AVRO_SCAN_BY_SUBJECT_SQL
 PROFIT_TO_AVRO_SQL = """
@@ -74,41 +72,6 @@ def avro_sink_declared(spark: SparkSession, tables_dir: str) -> DataFrame:
     return avro_files.avro_scan(spark, folder, declared)
 
 
-def compact_output(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reviews collapsed into as few container files as their size allows, read back.
-
-    That is one file up to ``ROWS_PER_FILE`` rows (every table given here),
-    then one more per ``ROWS_PER_FILE`` rows, so no single task writes an
-    unbounded table.
-    """
-    folder = run_dir(spark, "reviews_compact")
-    reviews = _reviews(spark, tables_dir)
-    avro_files.avro_sink(reviews, folder, mode="overwrite", files=file_count(spark, reviews, at_least=1))
-    return avro_files.avro_scan(spark, folder)
-
-
-def rewrite_reviews_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compact reviews into one container file, then read them back two ways.
-
-    The file carries the schema derived from the table.  Beyond
-    ``ROWS_PER_FILE`` rows the output is split into one file per that many
-    rows, so no single task writes an unbounded table.  It is read back
-    through the declared schema (the result) and through the subject's latest
-    schema, which is checked to resolve on the stored records (one row is
-    read; the full result is not scanned twice).
-    """
-    reg = registry(spark, tables_dir)
-    folder = run_dir(spark, "reviews_rewrite")
-    reviews = _reviews(spark, tables_dir)
-    avro_files.avro_sink(reviews, folder, mode="overwrite", files=file_count(spark, reviews, at_least=1))
-    by_file = avro_files.avro_scan(spark, folder, declared_review_schema(reg))
-    by_subject = avro_files.avro_scan_by_subject(spark, folder, reg, FRAMED_REVIEW_TOPIC, "kafka")
-    if not set(by_file.columns) <= set(by_subject.columns):
-        raise RuntimeError("the subject's latest schema lost fields of the declared schema")
-    by_subject.take(1)
-    return by_file
-
-
 def profit_to_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store profit per marketplace as one container file under the profit schema.
 

@@ -102,18 +102,21 @@ def _raw_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "catalog_raw")
 
 
-def clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_catalog(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Clean the raw catalog, audit its nulls and export it as one sorted JSON-lines file.
 
-    Prints the total and null counts and the rows with a masked null, writes
-    the sorted rows as a single file (replacing the folder) and returns the
-    rows read back from that file.
+    Prints the total and null counts.  All rows with a masked null go to the table
+    ``<out>_with_null``, of which the first are shown.  The sorted rows are written to
+    ``out`` (by default a new folder below the shared one) as a single file, replacing
+    the folder, and read back from it.
     """
     clean = cat.clean_catalog(_raw_catalog(spark, tables_dir))
     audit = cat.null_audit_counts(clean).first()
     print(f"clean catalog rows: {audit['total_count']}, rows with a masked null: {audit['null_count']}")
-    cat.filter_any_null(clean).show(truncate=False)
-    out = run_dir(spark, "clean_catalog")
+    out = out or run_dir(spark, "clean_catalog")
+    with_null = f"{out.rstrip('/')}_with_null"
+    cat.filter_any_null(clean).write.mode("overwrite").parquet(with_null)
+    spark.read.schema(clean.schema).parquet(with_null).show(truncate=False)
     text_files.jsonl_sink(cat.sort_by_key(clean), out, files=1, mode="overwrite")
     return spark.read.schema(CLEAN_SCHEMA).json(out)
 

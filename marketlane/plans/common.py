@@ -24,6 +24,8 @@ PROFIT_SUBJECT = subject_for(PROFIT_TOPIC)
 SHOPPER_SUBJECT = "shop-shoppers-value"
 # The declared review schema is the first version of the framed review subject.
 DECLARED_REVIEW_VERSION = 1
+# Review fields that the text readers return unless told otherwise.
+SIX_FIELDS = ["marketplace", "customer_id", "review_id", "product_id", "product_title", "category"]
 # Default seed of the random builders.
 DEFAULT_SEED = 42
 # Rows per container file when a job stores a table as files.

@@ -16,6 +16,7 @@ from marketlane.operators import invoices as inv
 from marketlane.operators import payloads as pl
 from marketlane.operators.reviews import profit_by_marketplace
 from marketlane.plans.common import (
+    SIX_FIELDS,
     FRAMED_REVIEW_TOPIC,
     PROFIT_SUBJECT,
     PROFIT_TOPIC,
@@ -64,10 +65,12 @@ def _review_files(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
     return folder, declared
 
 
-def _message_table(spark: SparkSession, tables_dir: str) -> str:
-    folder = run_dir(spark, "message_table")
-    topics.stage_topic(table(spark, tables_dir, "review_messages"), folder)
-    return folder
+def _messages(spark: SparkSession, tables_dir: str, name: str, topic: str) -> DataFrame:
+    """One topic of a message table as a stream, a file per micro-batch.
+
+    The path is a pattern because a file stream takes a single file only as one.
+    """
+    return topics.stream_topic(spark, topic, f"{tables_dir.rstrip('/')}/{name}.parque[t]", max_files_per_trigger=1)
 
 
 def stream_avro_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,9 +83,8 @@ def stream_avro_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The framed review topic streamed from its earliest offset; every message once."""
-    folder = _message_table(spark, tables_dir)
     out = run_dir(spark, "stream_messages")
-    stream = topics.stream_topic(spark, FRAMED_REVIEW_TOPIC, folder, max_files_per_trigger=1)
+    stream = _messages(spark, tables_dir, "review_messages", FRAMED_REVIEW_TOPIC)
     sinks.run_to_end(stream, sinks.batch_table_writer(out), run_dir(spark, "ckpt"))
     return sinks.read_batches(spark, out).select(*topics.MESSAGE_COLUMNS)
 
@@ -157,8 +159,7 @@ def stream_topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _decoded_raw_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     reg = registry(spark, tables_dir)
-    folder = _message_table(spark, tables_dir)
-    stream = topics.stream_topic(spark, RAW_REVIEW_TOPIC, folder, max_files_per_trigger=1)
+    stream = _messages(spark, tables_dir, "review_messages", RAW_REVIEW_TOPIC)
     return pl.avro_decode(stream, reg.latest(RAW_REVIEW_SUBJECT).schema_json)
 
 
@@ -169,35 +170,34 @@ def stream_raw_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_batches(spark, out)
 
 
-def stream_console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded raw reviews streamed to the console (20 rows of each batch printed);
-    every row with its batch number."""
-    out = run_dir(spark, "console_rows")
-    sinks.run_to_end(_decoded_raw_stream(spark, tables_dir), sinks.console_writer(out), run_dir(spark, "ckpt"))
-    rows = sinks.read_batches(spark, out, batch_col="batch_id")
-    return rows.select("batch_id", *[c for c in rows.columns if c != "batch_id"])
-
-
-def stream_framed_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_framed_topic(spark: SparkSession, tables_dir: str, messages: str = "framed_reviews") -> DataFrame:
     """The framed review topic streamed into rows of the subject's latest schema.
 
-    Each batch is printed; a malformed non-null message stops the query with
-    an error naming it.
+    ``messages`` names the message table.  Each batch is shown; a malformed non-null
+    message stops the query with an error naming it.
     """
     reg = registry(spark, tables_dir)
-    folder = _message_table(spark, tables_dir)
-    stream = topics.stream_topic(spark, FRAMED_REVIEW_TOPIC, folder, max_files_per_trigger=1)
+    stream = _messages(spark, tables_dir, messages, FRAMED_REVIEW_TOPIC)
     decoded = pl.framed_decode(stream, reg.schemas_by_id(), reg.latest(REVIEW_SUBJECT).schema_json)
     out = run_dir(spark, "framed_rows")
     sinks.run_to_end(decoded, sinks.console_writer(out), run_dir(spark, "ckpt"))
     return sinks.read_batches(spark, out)
 
 
+def stream_framed_topic_fields(spark: SparkSession, tables_dir: str, messages: str = "framed_reviews") -> DataFrame:
+    """Six review fields of each framed message as text, streamed; each batch is shown."""
+    reg = registry(spark, tables_dir)
+    stream = _messages(spark, tables_dir, messages, FRAMED_REVIEW_TOPIC)
+    fields = pl.framed_extract_fields(stream, reg.schemas_by_id(), reg.latest(REVIEW_SUBJECT).schema_json, SIX_FIELDS)
+    out = run_dir(spark, "framed_fields")
+    sinks.run_to_end(fields, sinks.console_writer(out), run_dir(spark, "ckpt"))
+    return sinks.read_batches(spark, out)
+
+
 def stream_decode_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The framed topic streamed: good rows to one table, malformed messages to a quarantine table."""
     reg = registry(spark, tables_dir)
-    folder = _message_table(spark, tables_dir)
-    stream = topics.stream_topic(spark, FRAMED_REVIEW_TOPIC, folder, max_files_per_trigger=1)
+    stream = _messages(spark, tables_dir, "review_messages", FRAMED_REVIEW_TOPIC)
     flagged = pl.framed_decode(
         stream, reg.schemas_by_id(), reg.latest(REVIEW_SUBJECT).schema_json,
         keep=["partition", "offset", "value"], on_error="flag",

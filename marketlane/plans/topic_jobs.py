@@ -17,6 +17,7 @@ from marketlane.operators import payloads as pl
 from marketlane.operators import reviews as rv
 from marketlane.operators.conform import conform_to_schema
 from marketlane.plans.common import (
+    SIX_FIELDS,
     DEFAULT_SEED,
     FRAMED_REVIEW_TOPIC,
     PROFIT_SUBJECT,
@@ -34,7 +35,6 @@ from marketlane.sources import topics
 from marketlane.sources.registry import SchemaRegistry, subject_for
 
 # The review fields read as text by default, in output order.
-SIX_FIELDS = ["marketplace", "customer_id", "review_id", "product_id", "product_title", "category"]
 
 TOPIC_SCAN_SQL = """
 SELECT topic, "partition", "offset", "key", "value", "timestamp", timestampType
@@ -111,58 +111,50 @@ def topic_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _framed(spark, tables_dir)
 
 
-def read_framed_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_framed_topic(spark: SparkSession, tables_dir: str, messages: str = "framed_reviews") -> DataFrame:
     """The framed review topic as typed rows of the subject's latest schema.
 
-    Each message is decoded with the schema its own id names.  The first
+    ``messages`` names the message table.  Each message is decoded with the schema its
+    own id names.  The first
     malformed non-null value fails the job with a message naming the defect
     and the message's partition and offset.
     """
     reg = registry(spark, tables_dir)
-    decoded = pl.framed_decode(_framed(spark, tables_dir), reg.schemas_by_id(), _latest_review(reg))
+    decoded = pl.framed_decode(topics.topic_scan(table(spark, tables_dir, messages), FRAMED_REVIEW_TOPIC), reg.schemas_by_id(), _latest_review(reg))
     return decoded
 
 
-def read_framed_topic_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_framed_topic_fields(spark: SparkSession, tables_dir: str, messages: str = "framed_reviews") -> DataFrame:
     """Six review fields of each framed message as text, decoding each message once."""
     reg = registry(spark, tables_dir)
-    return pl.framed_extract_fields(_framed(spark, tables_dir), reg.schemas_by_id(), _latest_review(reg), SIX_FIELDS)
+    return pl.framed_extract_fields(topics.topic_scan(table(spark, tables_dir, messages), FRAMED_REVIEW_TOPIC), reg.schemas_by_id(), _latest_review(reg), SIX_FIELDS)
 
 
-def framed_extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+def framed_extract_fields(spark: SparkSession, tables_dir: str, messages: str = "framed_reviews") -> DataFrame:
     """``customer_id``, ``review_source`` and a name no schema has, as text."""
     reg = registry(spark, tables_dir)
     names = ["customer_id", "review_source", "no_such_field"]
-    return pl.framed_extract_fields(_framed(spark, tables_dir), reg.schemas_by_id(), _latest_review(reg), names)
+    return pl.framed_extract_fields(topics.topic_scan(table(spark, tables_dir, messages), FRAMED_REVIEW_TOPIC), reg.schemas_by_id(), _latest_review(reg), names)
 
 
-def _quarantine_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decode_with_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Decode the framed review topic, setting malformed messages aside.
+
+    Every message lands in exactly one part of the table written to ``out`` (by default a
+    new folder below the shared one): ``rejected=false`` holds the typed rows, which are
+    returned, and ``rejected=true`` the others with ``partition``, ``offset``,
+    ``reject_reason`` and the raw ``value``.  The topic is decoded once.
+    """
     reg = registry(spark, tables_dir)
     flagged = pl.framed_decode(
         _framed(spark, tables_dir), reg.schemas_by_id(), _latest_review(reg),
         keep=["partition", "offset", "value"], on_error="flag",
     )
-    # Raw bytes are only needed for the quarantine, so good rows drop them before saving.
-    return checkpoint(flagged.withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value"))))
-
-
-def _good_rows(flagged: DataFrame) -> DataFrame:
-    return flagged.where(F.col("reject_reason").isNull()).drop("value", "schema_id", "reject_reason")
-
-
-def decode_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode the framed review topic, routing malformed messages to a quarantine table.
-
-    Every message lands in exactly one output: the typed rows (returned) or
-    the quarantine table (``partition, offset, reason, value``) written below
-    the shared folder.  The decode runs once; both outputs read its saved result.
-    """
-    flagged = _quarantine_split(spark, tables_dir)
-    quarantine = flagged.where(F.col("reject_reason").isNotNull()).select(
-        "partition", "offset", F.col("reject_reason").alias("reason"), "value"
-    )
-    quarantine.write.parquet(f"{run_dir(spark, 'review_quarantine')}/rejected")
-    return _good_rows(flagged)
+    rejected = F.col("reject_reason").isNotNull()
+    out = out or run_dir(spark, "review_quarantine")
+    flagged.withColumns({"value": F.when(rejected, F.col("value")), "rejected": rejected}).write.partitionBy("rejected").parquet(out)
+    stored = spark.read.schema(flagged.schema.add("rejected", "boolean")).parquet(out)
+    return stored.where("not rejected").drop("value", "schema_id", "reject_reason", "rejected")
 
 
 def topic_schema_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,7 +304,7 @@ def migrate_topic_to_latest_schema(spark: SparkSession, tables_dir: str) -> Data
     """
     reg = registry(spark, tables_dir)
     latest = reg.latest(REVIEW_SUBJECT)
-    good = _good_rows(_quarantine_split(spark, tables_dir))
+    good = decode_with_quarantine(spark, tables_dir)
     migrated = pl.framed_encode(good, latest.schema_json, latest.schema_id, keep=["partition", "offset"])
     folder = run_dir(spark, "migrated_topic")
     topics.topic_sink(migrated.select("value"), f"{FRAMED_REVIEW_TOPIC}-v{latest.version}", folder)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,8 +23,7 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs write intermediate tables and streaming checkpoints below it, so a
     lost executor never takes job state with it.  Without the setting, the
     Spark context's checkpoint folder is used if the application set one.
-    In local mode with neither, a fresh temporary folder becomes the
-    checkpoint folder; on a cluster the setting is required.
+    One of the two is required.
     """
     sc = spark.sparkContext
     known = _checkpoint_set.get(id(sc))
@@ -39,9 +37,6 @@ def shared_dir(spark: SparkSession) -> str:
             sc.setCheckpointDir(f"{value}/rdd")
     elif current:
         value = current.rstrip("/")
-    elif (sc.master or "").startswith("local"):
-        value = tempfile.mkdtemp(prefix="marketlane-")
-        sc.setCheckpointDir(f"{value}/rdd")
     else:
         raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder shared by all executors")
     _checkpoint_set[id(sc)] = value
@@ -49,11 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the shared folder for one run of one job."""
-    path = f"{shared_dir(spark)}/marketlane/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A new path below the shared folder for one run of one job; Spark creates it."""
+    return f"{shared_dir(spark)}/marketlane/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -15,15 +15,16 @@ CATALOG_COLUMNS = [
 ]
 
 
-def csv_sink(df: DataFrame, path: str, files: int = 1, mode: str = "errorifexists") -> None:
+def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a table as header CSV, quoting where needed and doubling inner quotes.
 
+    Each part file has a header of its own.
+
     Values are written verbatim: Spark's CSV writer trims outer white space
     unless told not to, which would change padded text such as ``" 123 "``.
     """
     (
-        df.coalesce(files)
-        .write.mode(mode)
+        df.write.mode(mode)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

@@ -30,7 +30,7 @@ def new_run() -> str:
 
 def write_batch(df: DataFrame, path: str, batch_id: int, run: str) -> None:
     """Write one micro-batch once, as a new folder."""
-    df.write.mode("errorifexists").parquet(f"{path}/batch={batch_id}/run={run}")
+    df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{path}/batch={batch_id}/run={run}")
 
 
 def batch_table_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None) -> BatchFn:
@@ -59,16 +59,15 @@ def console_writer(path: str | None = None, rows: int = 20) -> BatchFn:
 def batch_folders(spark: SparkSession, path: str) -> list[str]:
     """One complete run folder per batch below ``path`` (the first run by name).
 
-    Runs are found from the file listing alone; a run whose write never
-    committed has no data files and is never chosen.
+    A run is complete when Spark has left its success marker, so what a crash cut short
+    is never read.  Only the markers are listed, one per batch and run.
     """
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*/run=*/_SUCCESS")
+    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
     chosen: dict[int, str] = {}
-    for f in spark.read.parquet(path).inputFiles():
-        m = _BATCH_RUN.search(f)
-        if m:
-            batch, run = int(m.group(1)), m.group(2)
-            if batch not in chosen or run < chosen[batch]:
-                chosen[batch] = run
+    for f in files or []:
+        batch, run = _BATCH_RUN.search(f.getPath().toString()).groups()
+        chosen[int(batch)] = min(run, chosen.get(int(batch), run))
     return [f"{path}/batch={b}/run={r}" for b, r in sorted(chosen.items())]
 
 
