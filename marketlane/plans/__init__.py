@@ -15,6 +15,6 @@ def jobs() -> dict[str, Callable]:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            if list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]:
+            if list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]:
                 found[name] = fn
     return found

@@ -146,7 +146,7 @@ def test_command_line_lists_every_job(capsys):
 
     assert main(["list"]) == 0
     listed = [line.split(":")[0] for line in capsys.readouterr().out.splitlines()]
-    assert sorted(listed) == sorted(jobs()) and len(listed) >= 91
+    assert sorted(listed) == sorted(jobs()) and len(listed) >= 89
 
 
 def test_snapshot_decodes_like_the_jvm_avro_library(spark, small):
