@@ -102,27 +102,26 @@ def _raw_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "catalog_raw")
 
 
-def clean_catalog(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the raw catalog, audit its nulls and export it as one sorted JSON-lines file.
 
-    Prints the total and null counts.  All rows with a masked null go to the table
-    ``<out>_with_null``, of which the first are shown.  The sorted rows are written to
-    ``out`` (by default a new folder below the shared one) as a single file, replacing
-    the folder, and read back from it.
+    Prints the total and null counts.  All rows with a masked null go to a table beside
+    the export, of which the first are shown.  The sorted rows are written to a new folder
+    as a single file and read back from it.
     """
     clean = cat.clean_catalog(_raw_catalog(spark, tables_dir))
     audit = cat.null_audit_counts(clean).first()
     print(f"clean catalog rows: {audit['total_count']}, rows with a masked null: {audit['null_count']}")
-    out = out or run_dir(spark, "clean_catalog")
-    with_null = f"{out.rstrip('/')}_with_null"
-    cat.filter_any_null(clean).write.mode("overwrite").parquet(with_null)
+    out = run_dir(spark, "clean_catalog")
+    with_null = f"{out}_with_null"
+    cat.filter_any_null(clean).write.parquet(with_null)
     spark.read.schema(clean.schema).parquet(with_null).show(truncate=False)
     text_files.jsonl_sink(cat.sort_by_key(clean), out, files=1, mode="overwrite")
     return spark.read.schema(CLEAN_SCHEMA).json(out)
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the raw catalog as one header CSV file, then read it back line by line."""
+    """Export the raw catalog as header CSV, then read it back line by line."""
     out = run_dir(spark, "catalog_csv")
     text_files.csv_sink(_raw_catalog(spark, tables_dir).select(*text_files.CATALOG_COLUMNS), out, mode="overwrite")
     return text_files.csv_scan(spark, out)
