@@ -14,5 +14,5 @@ def saved(df: DataFrame) -> DataFrame:
     also when executors are lost, and reads only the columns it needs.
     """
     path = run_dir(df.sparkSession, "llm")
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
