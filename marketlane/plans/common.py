@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlane.session import read_table
+from marketlane.session import read_table, run_dir
 from marketlane.sources.registry import SchemaRegistry, subject_for
 
 # Topics the review and invoice producers publish to.
@@ -37,6 +37,13 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once below the shared folder and read it from there."""
+    folder = run_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def registry(spark: SparkSession, tables_dir: str) -> SchemaRegistry:
     """The schema registry snapshot stored with the tables."""
     return SchemaRegistry.from_table(table(spark, tables_dir, "schema_versions"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlane.operators import invoices as inv
 from marketlane.operators.sampling import sample_join as draw_dimension_row
-from marketlane.plans.common import DEFAULT_SEED, INVOICE_TOPIC, table
+from marketlane.plans.common import DEFAULT_SEED, INVOICE_TOPIC, stored, table
 from marketlane.session import run_dir
 from marketlane.sources import topics
 
@@ -184,8 +184,11 @@ def json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invoices_to_json_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish invoices as JSON messages keyed by store, appended to the invoice topic."""
-    messages = inv.invoices_json(_invoices(spark, tables_dir))
+    """Publish invoices as JSON messages keyed by store, appended to the invoice topic.
+
+    The invoices are assembled once; the topic and the result come from the stored messages.
+    """
+    messages = stored(inv.invoices_json(_invoices(spark, tables_dir)), "invoice_messages")
     folder = run_dir(spark, "invoice_topic")
     topics.topic_sink(messages.select("key", "value"), INVOICE_TOPIC, folder)
     return messages

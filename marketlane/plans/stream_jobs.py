@@ -40,6 +40,8 @@ from marketlane.streaming import sinks
 STREAM_FILES = 6
 # Micro-batches the restart jobs let through before stopping the query.
 BATCHES_BEFORE_STOP = 2
+# Invoice keys per folder of the nested lines that the invoice stream joins.
+KEYS_PER_RANGE = 1_000_000
 
 STREAM_AVRO_FILES_SQL = "SELECT * FROM reviews"
 STREAM_RUNNING_PROFIT_SQL = """
@@ -261,8 +263,8 @@ def changelog_latest_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_invoices_to_json_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice headers streamed in arrival order, each assembled and published as JSON.
 
-    Lines are nested once into a static table that every micro-batch joins;
-    a repeated header yields the same message again.
+    Lines are nested once and stored by ranges of the invoice key; a micro-batch reads
+    only the ranges that its keys fall in.  A repeated header yields the same message again.
     """
     headers = table(spark, tables_dir, "pos_headers")
     staged = f"{run_dir(spark, 'header_files')}/headers"
@@ -270,14 +272,20 @@ def stream_invoices_to_json_topic(spark: SparkSession, tables_dir: str) -> DataF
     in_arrival_order = with_row_id(headers).repartitionByRange(files, "row_id").sortWithinPartitions("row_id")
     in_arrival_order.drop("row_id").write.parquet(staged)
     values = inv.line_values(table(spark, tables_dir, "pos_lines"), table(spark, tables_dir, "pos_products"))
-    totals = checkpoint(inv.invoice_totals(values))
+    key_range = F.floor(F.col("invoice_key") / KEYS_PER_RANGE)
+    nested = inv.invoice_totals(values).withColumn("key_range", key_range)
+    by_range = run_dir(spark, "nested_lines")
+    nested.repartitionByRange("invoice_key").write.partitionBy("key_range").parquet(by_range)
+    totals = spark.read.schema(nested.schema).parquet(by_range)
     addresses = table(spark, tables_dir, "delivery_addresses")
     stream = spark.readStream.schema(headers.schema).option("maxFilesPerTrigger", 1).parquet(staged)
     out = run_dir(spark, "invoice_topic")
     run = sinks.new_run()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        invoices = inv.assemble_invoices(batch, None, addresses, totals=totals)
+        ranges = [row[0] for row in batch.select(key_range).distinct().collect()]
+        lines = totals.where(F.col("key_range").isin(ranges)).drop("key_range")
+        invoices = inv.assemble_invoices(batch, None, addresses, totals=lines)
         sinks.write_batch(inv.invoices_json(invoices), out, batch_id, run)
 
     sinks.run_to_end(stream, publish, run_dir(spark, "ckpt"))

@@ -27,6 +27,7 @@ from marketlane.plans.common import (
     REVIEW_SUBJECT,
     declared_review_schema,
     registry,
+    stored,
     table,
 )
 from marketlane.plans.review_jobs import build_review_rows
@@ -300,12 +301,14 @@ def migrate_topic_to_latest_schema(spark: SparkSession, tables_dir: str) -> Data
     """Re-encode every well-formed framed review under the subject's latest schema id.
 
     The re-encoded messages are appended to a new topic; messages already
-    under the latest id come out byte for byte the same.
+    under the latest id come out byte for byte the same.  Each message is encoded
+    once; the topic and the result come from the stored messages.
     """
     reg = registry(spark, tables_dir)
     latest = reg.latest(REVIEW_SUBJECT)
     good = decode_with_quarantine(spark, tables_dir)
-    migrated = pl.framed_encode(good, latest.schema_json, latest.schema_id, keep=["partition", "offset"])
+    encoded = pl.framed_encode(good, latest.schema_json, latest.schema_id, keep=["partition", "offset"])
+    migrated = stored(encoded, "migrated_messages")
     folder = run_dir(spark, "migrated_topic")
     topics.topic_sink(migrated.select("value"), f"{FRAMED_REVIEW_TOPIC}-v{latest.version}", folder)
     return migrated

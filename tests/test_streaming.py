@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlane.sources.avro_files import avro_sink, stream_avro_files
 from marketlane.functions.avro_schema import derive_record_schema
-from marketlane.plans import stream_jobs
+from marketlane.plans import invoice_jobs, stream_jobs
 from marketlane.session import run_dir
 from marketlane.streaming import profit as sp
 from marketlane.streaming import sinks
@@ -107,3 +107,13 @@ def test_profit_changelog_can_be_keyed(spark):
     writer(spark.createDataFrame([("US", 1.5), ("UK", 2.0)], "marketplace string, profit double"), 0)
     got = sorted((bytes(r["key"]).decode(), r["offset"]) for r in read_message_table(spark, out, "profit").collect())
     assert got == [("UK", 0), ("US", 0)]
+
+
+def test_streamed_invoices_equal_the_batch_ones(spark, small, monkeypatch):
+    # Small ranges, so that the nested lines lie in several folders.
+    monkeypatch.setattr(stream_jobs, "KEYS_PER_RANGE", 200)
+    streamed = {tuple(r) for r in stream_jobs.stream_invoices_to_json_topic(spark, small).collect()}
+    batch = [tuple(r) for r in invoice_jobs.invoices_to_json_topic(spark, small).collect()]
+    assert len(batch) > 200
+    assert streamed == set(batch)
+    assert any(b'"ItemCode"' in value for _, _, value in batch)
