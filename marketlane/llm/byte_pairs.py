@@ -27,6 +27,11 @@ SEARCHED_DOCS = 60_000
 COMMON_WORDS = 300_000
 # Constant maps are cut into this many parts, since a lookup reads a map from its start.
 _PARTS = 1 << 17
+# Stands for a pair that is no token, above all ranks.
+_NO_RANK = (1 << 31) - 1
+# Bytes of a long word that are folded at once, and from one such window to the next.  The
+# distance has many divisors, so that windows over a repeated character meet at its tokens.
+_WINDOW, _STRIDE = 1440, 960
 
 
 class Vocabulary:
@@ -78,35 +83,103 @@ def _let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _encode_word(word: Column, ranks: Column) -> Column:
-    """Token ids of one word, given as binary."""
+def _mark(rank: Column, start: Column) -> Column:
+    """A rank and a position in one number that sorts by rank, then by position."""
+    return F.shiftleft(F.coalesce(rank, F.lit(_NO_RANK)).cast("long"), 31).bitwiseOR(start.cast("long"))
+
+
+def _low(number: Column) -> Column:
+    """The lower of the two values that a long holds."""
+    return number.bitwiseAND(F.lit(_NO_RANK)).cast("int")
+
+
+def _piece_rank(word: Column, start: Column, end: Column, ranks: Column) -> Column:
+    """Rank of the bytes from ``start`` up to ``end``, null if they are no token or an end is null."""
+    return _look_up(ranks, F.substring(word, start, end - start))
+
+
+def _fold(word: Column, ranks: Column) -> Column:
+    """Start and end, in one long, of each token of a word, given as binary.
+
+    The folded array has one mark for each piece: where it starts, and the rank that it
+    has together with the next piece.  Its last mark is the end of the word.  So the
+    smallest mark is the leftmost of the pairs to merge first.
+    """
     size = F.octet_length(word)
-    pieces = F.transform(F.sequence(F.lit(1), size), lambda i: F.substring(word, i, F.lit(1)))
-    pairs = F.transform(F.sequence(F.lit(1), size), lambda i: _look_up(ranks, F.substring(word, i, F.lit(2))))
-    # The last entry stands for the last byte alone, which has no partner.
-    start = F.struct(pieces.alias("pieces"), F.slice(pairs, F.lit(1), size - 1).alias("pairs"))
-
-    def merge(state: Column, at: Column) -> Column:
-        pieces, pairs, count = state["pieces"], state["pairs"], F.size(state["pieces"])
-
-        def joined(new: Column) -> Column:
-            before = F.when(at > 1, F.array(_look_up(ranks, F.concat(F.get(pieces, at - 2), new)))).otherwise(F.array())
-            after = F.when(at + 1 < count, F.array(_look_up(ranks, F.concat(new, F.get(pieces, at + 1))))).otherwise(F.array())
-            return F.struct(
-                F.concat(F.slice(pieces, F.lit(1), at - 1), F.array(new), F.slice(pieces, at + 2, count)).alias("pieces"),
-                F.concat(F.slice(pairs, F.lit(1), F.greatest(at - 2, F.lit(0))), before, after, F.slice(pairs, at + 2, count)).alias("pairs"),
-            )
-
-        return _let(F.concat(F.get(pieces, at - 1), F.get(pieces, at)), joined)
-
-    def step(state: Column, _: Column) -> Column:
-        lowest = F.array_min(state["pairs"])
-        return F.when(lowest.isNull(), state).otherwise(
-            _let(F.array_position(state["pairs"], lowest).cast("int"), lambda at: merge(state, at))
+    bytes_ = F.transform(
+        F.sequence(F.lit(1), size + 1),
+        lambda i: _mark(F.when(i < size, _look_up(ranks, F.substring(word, i, F.lit(2)))), i),
+    )
+
+    def merge(marks: Column, at: Column) -> Column:
+        # Only the merged piece and the one before it have a new partner.
+        return F.transform(
+            F.filter(marks, lambda _, i: i != at),
+            lambda mark, i: F.when(
+                (i == at - 1) | (i == at - 2),
+                _mark(_piece_rank(word, _low(mark), _low(F.get(marks, i + 3)), ranks), _low(mark)),
+            ).otherwise(mark),
+        )
+
+    def step(marks: Column, _: Column) -> Column:
+        return _let(
+            F.array_min(marks),
+            lambda first: F.when(first >= F.lit(_NO_RANK << 31), marks).otherwise(
+                _let(F.array_position(marks, first).cast("int"), lambda at: merge(marks, at))
+            ),
         )
 
-    merged = F.aggregate(F.sequence(F.lit(1), size), start, step)
-    return F.transform(merged["pieces"], lambda piece: _look_up(ranks, piece))
+    return _let(
+        F.aggregate(F.sequence(F.lit(1), size), bytes_, step),
+        lambda marks: F.transform(
+            F.slice(marks, F.lit(1), F.size(marks) - 1), lambda mark, i: _mark(_low(mark), _low(F.get(marks, i + 1)))
+        ),
+    )
+
+
+def _fold_long(word: Column, ranks: Column) -> Column:
+    """As ``_fold``, for words longer than a window.
+
+    Overlapping windows are folded on their own and joined at a token that both have.
+    Then each two neighbours are neighbours in a fold too, which makes the whole the
+    same as one fold.  Where two windows share no token, the whole word is folded.
+    """
+    last = F.floor((F.octet_length(word) - 1 - (_WINDOW - _STRIDE)) / F.lit(_STRIDE)).cast("int")
+    shift = F.lit(_STRIDE * ((1 << 31) + 1)).cast("long")
+    windows = F.transform(
+        F.sequence(F.lit(0), last),
+        lambda k: F.transform(
+            _fold(F.substring(word, k * _STRIDE + 1, F.lit(_WINDOW)), ranks), lambda token: token + shift * k
+        ),
+    )
+
+    def join(windows: Column) -> Column:
+        joints = F.transform(
+            F.sequence(F.lit(1), last), lambda k: F.array_min(F.array_intersect(F.get(windows, k - 1), F.get(windows, k)))
+        )
+        return _let(
+            joints,
+            lambda joints: F.when(F.exists(joints, lambda joint: joint.isNull()), _fold(word, ranks)).otherwise(
+                F.flatten(
+                    F.transform(
+                        windows,
+                        lambda tokens, k: F.filter(
+                            tokens,
+                            lambda token: F.coalesce(token >= F.get(joints, k - 1), F.lit(True))
+                            & F.coalesce(token < F.get(joints, k), F.lit(True)),
+                        ),
+                    )
+                )
+            ),
+        )
+
+    return _let(windows, join)
+
+
+def _encode_word(word: Column, ranks: Column) -> Column:
+    """Token ids of one word, given as binary."""
+    tokens = F.when(F.octet_length(word) <= _WINDOW, _fold(word, ranks)).otherwise(_fold_long(word, ranks))
+    return F.transform(tokens, lambda token: _piece_rank(word, F.shiftright(token, 31).cast("int"), _low(token), ranks))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -114,7 +187,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The text is split by ``SPLIT_PATTERN`` and each match encoded on its own, without
     special tokens.  Null text is encoded as empty.  An existing column ``ids`` is
-    replaced.  The time for a single word grows with the square of its length.
+    replaced.  The time for a word grows with its length, but for rare words without a
+    token that two overlapping windows agree on: there it grows with the square.
     """
     spark = docs.sparkSession
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0))

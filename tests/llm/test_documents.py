@@ -149,6 +149,9 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark):
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=words.tokens, special_tokens={})
     texts = [None, "", "  a \n\n b\t", "it's I'LL we'd", "日本語 😀😀 ٣٤ ½　x  y\x85", "ab" * 300, "<|endoftext|>", "Grüße à tous " * 50]
+    # Single words that are longer than what is folded at once.
+    rng = random.Random(7)
+    texts += ["x" * 9000, "-" * 3001, "日本語" * 600, "".join(rng.choices("aeinrst", k=4000)), "ció" * 700]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for row in decode(encode(docs, words), words).collect():
         assert row.ids == library.encode_ordinary(row.text or "")
