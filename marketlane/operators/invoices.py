@@ -255,3 +255,37 @@ def top_items_by_revenue(values: DataFrame, k: int = 10) -> DataFrame:
     top = per_item.orderBy(F.col("revenue").desc(), F.col("ItemCode").asc()).limit(k)
     w = Window.orderBy(F.col("revenue").desc(), F.col("ItemCode").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "ItemCode", "revenue", "units")
+
+
+def items_bought_together(lines: DataFrame, headers: DataFrame, items: DataFrame) -> DataFrame:
+    """Support, confidence and lift of each pair of items that some invoice holds both of.
+
+    Only lines with a known header and item count, each item once per invoice.  An invoice
+    holds at most as many items as the item list has, so its pairs are bounded too.
+    """
+    held = (
+        lines.join(headers.select("invoice_key"), "invoice_key", "left_semi")
+        .join(items.select("ItemCode"), "ItemCode", "left_semi")
+        .select("invoice_key", F.col("ItemCode").cast("long").alias("item"))
+        .distinct()
+    )
+    n = held.select(F.count_distinct("invoice_key")).first()[0]
+    single = held.groupBy("item").count()
+    pairs = (
+        held.withColumnRenamed("item", "item_a")
+        .join(held.withColumnRenamed("item", "item_b"), "invoice_key")
+        .where("item_a < item_b")
+        .groupBy("item_a", "item_b")
+        .agg(F.count("*").alias("invoices"))
+    )
+    counted = pairs.join(single.toDF("item_a", "n_a"), "item_a").join(single.toDF("item_b", "n_b"), "item_b")
+    both = F.col("invoices")
+    return counted.select(
+        "item_a",
+        "item_b",
+        "invoices",
+        (both / F.lit(n)).alias("support"),
+        (both / F.col("n_a")).alias("confidence_ab"),
+        (both / F.col("n_b")).alias("confidence_ba"),
+        ((both / F.lit(n)) / ((F.col("n_a") / F.lit(n)) * (F.col("n_b") / F.lit(n)))).alias("lift"),
+    )

@@ -7,9 +7,10 @@ failing under ANSI mode), keeps an id range, renames and masks columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlane.functions.columns import lenient_double
 from marketlane.operators import catalog as cat
 from marketlane.plans.common import table
 from marketlane.session import run_dir
@@ -203,3 +204,33 @@ def catalog_feed_price_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = raw_best.join(feed, "product_id", "inner")
     same = F.col("raw_sale").eqNullSafe(F.col("feed_sale")) & F.col("raw_market").eqNullSafe(F.col("feed_market"))
     return both.where(~same).select("product_id", "raw_sale", "raw_market", "feed_sale", "feed_market")
+
+
+# Columns that both sources have, by their names in the result.
+_TEXTS = ["product_title", "category", "sub_category", "brand", "product_type"]
+_NUMBERS = ["sale_price", "market_price", "rating"]
+
+
+def build_product_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per product of the raw catalog or the feed, the feed's values first.
+
+    Text loses spaces at its ends; empty text and absent keys count as missing.  Where a
+    source has several values for a product, the smallest counts.
+    """
+    catalog = cat.rename_columns(cat.lenient_cast(table(spark, tables_dir, "catalog_raw")))
+    lines = table(spark, tables_dir, "product_feed").where(F.col("line").rlike(r"(?s)^\s*\{.*\}\s*$"))
+    feed = text_files.parse_product_lines(lines, price_default=None).withColumn("rating", lenient_double("rating"))
+
+    def values(rows: DataFrame, source: str) -> DataFrame:
+        texts = [F.nullif(F.trim(c), F.lit("")).alias(c) for c in [*_TEXTS, "description"]]
+        return rows.where("product_id is not null").select("product_id", F.lit(source).alias("source"), *texts, *_NUMBERS)
+
+    both = values(feed.withColumn("description", F.lit(None).cast("string")), "feed").unionByName(values(catalog, "catalog"))
+
+    def least(column: str, source: str) -> Column:
+        return F.min(F.when(F.col("source") == source, F.col(column)))
+
+    best = [F.coalesce(least(c, "feed"), least(c, "catalog")).alias(c) for c in [*_TEXTS, *_NUMBERS, "description"]]
+    return both.groupBy("product_id").agg(*best).select(
+        "product_id", *_TEXTS[:4], "sale_price", "market_price", "product_type", "rating", "description"
+    )

@@ -223,3 +223,23 @@ def top_items_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
         ["invoice_key", "line_no"]
     )
     return inv.top_items_by_revenue(inv.line_values(with_header, products), k=10)
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (
+  SELECT DISTINCT invoice_key, ItemCode AS item FROM pos_lines
+  WHERE invoice_key IN (SELECT invoice_key FROM pos_headers) AND ItemCode IN (SELECT ItemCode FROM pos_products)),
+one AS (SELECT item, COUNT(*) AS c FROM held GROUP BY item),
+n AS (SELECT COUNT(DISTINCT invoice_key) AS n FROM held),
+two AS (SELECT a.item AS a, b.item AS b, COUNT(*) AS c
+        FROM held a JOIN held b ON a.invoice_key = b.invoice_key AND a.item < b.item GROUP BY ALL)
+SELECT a, b, two.c, two.c / n, two.c / x.c, two.c / y.c, (two.c / n) / ((x.c / n) * (y.c / n))
+FROM two, n, one x, one y WHERE x.item = a AND y.item = b
+"""
+
+
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of items that share an invoice, and how much more often than chance."""
+    return inv.items_bought_together(
+        table(spark, tables_dir, "pos_lines"), table(spark, tables_dir, "pos_headers"), table(spark, tables_dir, "pos_products")
+    )
