@@ -289,3 +289,24 @@ def items_bought_together(lines: DataFrame, headers: DataFrame, items: DataFrame
         (both / F.col("n_b")).alias("confidence_ba"),
         ((both / F.lit(n)) / ((F.col("n_a") / F.lit(n)) * (F.col("n_b") / F.lit(n)))).alias("lift"),
     )
+
+
+# What a sales row takes from an invoice message, and from each of its lines.
+_SALE_SCHEMA = (
+    "InvoiceNumber string, CreatedTime bigint, StoreID string, PosID string, CustomerType string, PaymentMethod string, "
+    "DeliveryType string, DeliveryAddress struct<City: string, State: string, PinCode: string>, "
+    "InvoiceLineItems array<struct<ItemCode: string, ItemDescription: string, ItemPrice: double, ItemQty: int, TotalValue: double>>"
+)
+
+
+def flatten_invoices(messages: DataFrame) -> DataFrame:
+    """One row per sold line of the JSON invoices in ``value``; works on streams too.
+
+    ``line_index`` counts the lines of an invoice from 1.  Keys that the JSON lacks give null.
+    """
+    invoice = messages.select(F.from_json(F.col("value").cast("string"), _SALE_SCHEMA).alias("i")).select("i.*")
+    lines = invoice.select("*", F.posexplode("InvoiceLineItems").alias("pos", "line"))
+    return lines.select(
+        "InvoiceNumber", (F.col("pos") + 1).alias("line_index"), "CreatedTime", "StoreID", "PosID", "CustomerType",
+        "PaymentMethod", "DeliveryType", "DeliveryAddress.*", "line.*",
+    )

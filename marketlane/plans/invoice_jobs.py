@@ -183,14 +183,14 @@ def json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inv.invoices_json(_invoices(spark, tables_dir)).select("InvoiceNumber", "value")
 
 
-def invoices_to_json_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def invoices_to_json_topic(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Publish invoices as JSON messages keyed by store, appended to the invoice topic.
 
-    The invoices are assembled once; the topic and the result come from the stored messages.
+    The topic is kept in the message table ``out``, by default a new one.  The invoices are
+    assembled once; the topic and the result come from the stored messages.
     """
     messages = stored(inv.invoices_json(_invoices(spark, tables_dir)), "invoice_messages")
-    folder = run_dir(spark, "invoice_topic")
-    topics.topic_sink(messages.select("key", "value"), INVOICE_TOPIC, folder)
+    topics.topic_sink(messages.select("key", "value"), INVOICE_TOPIC, out or run_dir(spark, "invoice_topic"))
     return messages
 
 

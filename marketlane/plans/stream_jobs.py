@@ -18,6 +18,7 @@ from marketlane.operators.reviews import profit_by_marketplace
 from marketlane.plans.common import (
     SIX_FIELDS,
     FRAMED_REVIEW_TOPIC,
+    INVOICE_TOPIC,
     PROFIT_SUBJECT,
     PROFIT_TOPIC,
     RAW_REVIEW_SUBJECT,
@@ -28,6 +29,7 @@ from marketlane.plans.common import (
     registry,
     table,
 )
+from marketlane.plans.invoice_jobs import invoices_to_json_topic
 from marketlane.session import checkpoint, run_dir
 from marketlane.sources import topics
 from marketlane.sources.row_ids import with_row_id
@@ -290,3 +292,28 @@ def stream_invoices_to_json_topic(spark: SparkSession, tables_dir: str) -> DataF
 
     sinks.run_to_end(stream, publish, run_dir(spark, "ckpt"))
     return sinks.read_batches(spark, out).select("InvoiceNumber", "key", "value")
+
+
+def flatten_invoice_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The JSON invoice topic streamed into a sales table with one row per sold line."""
+    folder = run_dir(spark, "invoice_topic")
+    invoices_to_json_topic(spark, tables_dir, folder)
+    return stream_sales(spark, folder, run_dir(spark, "sales"))
+
+
+def stream_sales(spark: SparkSession, topic_path: str, out: str) -> DataFrame:
+    """Add the new invoices of a message table to the sales table below ``out``, and return it.
+
+    Progress is kept beside the table, so a later call goes on where the last one stopped
+    and no line is written twice.
+    """
+    messages = topics.stream_topic(spark, INVOICE_TOPIC, topic_path)
+    query = (
+        inv.flatten_invoices(messages)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{out}/progress")
+        .trigger(availableNow=True)
+        .start(f"{out}/rows")
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/rows")

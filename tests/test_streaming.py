@@ -1,5 +1,7 @@
 """Streams: running profit emits updated totals, and a restart counts nothing twice."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,3 +119,20 @@ def test_streamed_invoices_equal_the_batch_ones(spark, small, monkeypatch):
     assert len(batch) > 200
     assert streamed == set(batch)
     assert any(b'"ItemCode"' in value for _, _, value in batch)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_sales_have_the_lines_of_each_invoice_and_are_written_once(spark, data_root, tmp_path, folder):
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "sales")
+    messages = invoice_jobs.invoices_to_json_topic(spark, f"{data_root}/{folder}", topic)
+    expected = []
+    for message in messages.collect():
+        invoice = json.loads(bytes(message.value))
+        address = invoice.get("DeliveryAddress", {})
+        for i, line in enumerate(invoice.get("InvoiceLineItems", []), 1):
+            expected.append((invoice.get("InvoiceNumber"), i, invoice.get("StoreID"), address.get("City"), address.get("PinCode"), line.get("ItemCode"), line.get("TotalValue")))
+    for _ in range(2):
+        rows = stream_jobs.stream_sales(spark, topic, out)
+    got = [tuple(r) for r in rows.select("InvoiceNumber", "line_index", "StoreID", "City", "PinCode", "ItemCode", "TotalValue").collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+    assert len(rows.columns) == 16
