@@ -171,14 +171,13 @@ def _search(docs: DataFrame, windows: list[_Windows], items: list[str]) -> DataF
                 marks = np.zeros(len(split.hashes) + 1, dtype=np.int64)
                 np.add.at(marks, spans[:, 0], 1)
                 np.add.at(marks, spans[:, 1], -1)
+                inside = np.cumsum(marks)[:-1] > 0  # a span never leaves its document
                 for i in np.unique(row[spans[:, 0]]).tolist():
                     low, high = split.rows[i], split.rows[i + 1]
-                    own = marks[low : high + 1].copy()
-                    own[-1] = 0
-                    covered = np.cumsum(own) > 0
+                    covered = inside[low:high].copy()
                     for span in hits[i]:
                         covered[span["start"] : span["end"]] = True
-                    edges = np.flatnonzero(np.diff(np.r_[False, covered[:-1], False])).reshape(-1, 2)
+                    edges = np.flatnonzero(np.diff(np.r_[False, covered, False])).reshape(-1, 2)
                     hits[i] = [{"start": a, "end": b} for a, b in edges.tolist()]
                 for i, item in np.unique(np.column_stack([row[spans[:, 0]], found]), axis=0).tolist():
                     named[i].append(ids[item])

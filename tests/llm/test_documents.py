@@ -87,6 +87,14 @@ def test_benchmark_overlap_matches_brute_force(spark, monkeypatch, block_rows):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+def test_benchmark_text_at_both_ends_of_neighbouring_documents(spark):
+    item = " ".join(f"w{i}" for i in range(10))
+    rows = [(1, item), (2, item), (3, f"{item} other words {item}"), (4, f"{item} more")]
+    result = find_benchmark_text(_frame(spark, rows).coalesce(1), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    got = {r.doc_id: [(h.start, h.end) for h in r.hits] for r in result.collect()}
+    assert got == {1: [(0, 10)], 2: [(0, 10)], 3: [(0, 10), (12, 22)], 4: [(0, 10)]}
+
+
 def _edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
