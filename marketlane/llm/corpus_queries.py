@@ -65,10 +65,14 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document an earlier one already has in a run of 50 or more."""
+    """How many words of each document an earlier one already has in a run of 50 or more.
+
+    The digest is that of the kept words joined by single spaces.
+    """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    joined = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return remove_repeated_passages(docs).select(
-        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", F.sha2(joined, 256).alias("kept_sha256")
     )
 
 

@@ -7,6 +7,7 @@ parts repeated at the level before, and the search ends when none is left.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ from marketlane.session import ship_package
 
 # Words a window at the first level has at least.
 SHORTEST_LEVEL = 20
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -30,11 +32,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     ASCII white space.  A window is ``window`` consecutive words of one document;
     it is judged on the texts as given, not on what is left of them.
 
-    Returns all rows and columns of ``docs`` with ``text`` replaced by the kept
-    words joined by single spaces, and ``n_words`` and ``n_removed`` (long) added
-    (replaced if they exist).  Null texts have no words and come back empty.  Rows
-    with a null id keep all words and are no source for others.  Rows that share
-    an id don't count against each other.
+    Returns all rows and columns of ``docs``, with ``n_words`` and ``n_removed``
+    (long) added (replaced if they exist).  Dropped words go from ``text`` with the
+    white space between them; all else stays as it is, line breaks and indentation
+    too.  Null texts have no words and stay null.  Rows with a null id
+    keep all words and are no source for others.  Rows that share an id don't count
+    against each other.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -167,20 +170,27 @@ def _flagged(docs: DataFrame, window: int, tables: list) -> DataFrame:
 
 
 def _kept(texts: pa.Array, blocks: pa.Array, window: int) -> tuple[pa.Array, pa.Array, pa.Array]:
-    """The words left of each text, how many it had and how many went."""
+    """What is left of each text, how many words it had and how many went."""
     out, counts, removed = [], [], []
     for text, marks in zip(texts.cast(pa.large_binary()), blocks, strict=True):
-        found = (text.as_py() or b"").split()
-        counts.append(len(found))
-        if marks.is_valid:
-            starts = np.zeros(len(found) + 64 + window, dtype=np.int64)
-            for mark in marks.as_py():
-                bits = np.array([mark["bits"]], dtype=np.int64).view(np.uint8)
-                at = 64 * mark["block"]
-                starts[at : at + 64] = np.unpackbits(bits, bitorder="little")[: len(starts) - at]
-            covered = np.cumsum(starts)
-            covered[window:] -= covered[:-window].copy()
-            found = [w for w, gone in zip(found, covered[: len(found)].tolist(), strict=True) if not gone]
-        removed.append(counts[-1] - len(found))
-        out.append(b" ".join(found))
+        text = text.as_py()
+        if not marks.is_valid:
+            out.append(text)
+            counts.append(len((text or b"").split()))
+            removed.append(0)
+            continue
+        words = np.array([word.span() for word in _WORD.finditer(text)])
+        starts = np.zeros(len(words) + 64 + window, dtype=np.int64)
+        for mark in marks.as_py():
+            bits = np.array([mark["bits"]], dtype=np.int64).view(np.uint8)
+            at = 64 * mark["block"]
+            starts[at : at + 64] = np.unpackbits(bits, bitorder="little")[: len(starts) - at]
+        covered = np.cumsum(starts)
+        covered[window:] -= covered[:-window].copy()
+        gone = covered[: len(words)] > 0
+        edges = np.flatnonzero(np.diff(np.r_[False, gone, False])).reshape(-1, 2)
+        cuts = [0, *np.column_stack([words[edges[:, 0], 0], words[edges[:, 1] - 1, 1]]).ravel().tolist(), len(text)]
+        out.append(b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True)))
+        counts.append(len(words))
+        removed.append(int(gone.sum()))
     return pa.array(out, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())

@@ -53,12 +53,22 @@ def test_repeated_passages_match_brute_force(spark):
             if first[tuple(w[p : p + 50])] < i:
                 gone.update(range(p, p + 50))
         expected.append((i, len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone)))
-    got = [(r.doc_id, r.n_words, r.n_removed, r.text) for r in remove_repeated_passages(_frame(spark, rows)).collect()]
+    result = remove_repeated_passages(_frame(spark, rows)).collect()
+    got = [(r.doc_id, r.n_words, r.n_removed, " ".join(re.findall(r"[^\x20\x09-\x0D]+", r.text or ""))) for r in result]
     assert sorted(got, key=str) == sorted(expected, key=str)
+    whole = [(r.doc_id, r.text) for r in result if not r.n_removed]
+    assert set(whole) <= set(rows) and any("\n" in (text or "") for _, text in whole)
     assert sum(r[2] > 0 for r in got) > 5
     assert remove_repeated_passages(_frame(spark, rows).limit(0)).count() == 0
 
 
+def test_white_space_outside_removed_passages_stays(spark):
+    passage = "\n".join(f"w{i}  é" for i in range(30))
+    rows = [(1, f"\tdef f():\n\n    return  1\n{passage}\n"), (2, f" a\n\n{passage}\n\n\tb  c\n"), (3, f"{passage}\t"), (4, f"x\n{passage}")]
+    got = {r.doc_id: r.text for r in remove_repeated_passages(_frame(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: " a\n\n\n\n\tb  c\n", 3: "\t", 4: "x\n"}
+
+
 @pytest.mark.parametrize("block_rows", [20_000, 2])
 def test_benchmark_overlap_matches_brute_force(spark, monkeypatch, block_rows):
     monkeypatch.setattr("marketlane.llm.benchmark_overlap.BLOCK_ROWS", block_rows)
