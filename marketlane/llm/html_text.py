@@ -33,12 +33,16 @@ IMPLIED_ENDS = {
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
     "option": ({"option"}, {"select", "datalist"}),
-    "tr": ({"tr", "td", "th", "caption"}, {"table"}),
-    "td": ({"td", "th"}, {"table", "tr"}),
-    "th": ({"td", "th"}, {"table", "tr"}),
-    **dict.fromkeys(_ROW_GROUP, (_ROW_GROUP | {"tr", "td", "th", "caption"}, {"table"})),
+    "tr": ({"tr", "td", "th", "caption", "colgroup"}, {"table"}),
+    "td": ({"td", "th", "caption", "colgroup"}, {"table", "tr"}),
+    "th": ({"td", "th", "caption", "colgroup"}, {"table", "tr"}),
+    **dict.fromkeys(_ROW_GROUP, (_ROW_GROUP | {"tr", "td", "th", "caption", "colgroup"}, {"table"})),
     "body": ({"head"}, set()),
 }
+# Elements that can stand in a head; any other one, or text, ends it.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
+# Elements in which a slash at the end of a tag closes it; elsewhere it means nothing.
+SELF_CLOSING = {"svg", "math"}
 MAX_DEPTH = 200
 
 
@@ -75,6 +79,10 @@ class TreeBuilder(HTMLParser):
             self._end(*IMPLIED_ENDS[tag])
         if tag in BLOCKS:
             self._end({"p"}, {"table", "td", "th", "li", "div", "button", "object"})
+        if tag not in IN_HEAD:
+            self._end_head()
+        if tag in ("td", "th") and self.open[-1].tag in {"table", *_ROW_GROUP}:
+            self.handle_starttag("tr", [])
         node = Node(tag, dict(attrs))
         self.open[-1].children.append(node)
         # Deeper elements become children of the deepest allowed one, so that nothing is lost.
@@ -82,15 +90,25 @@ class TreeBuilder(HTMLParser):
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
+        before = self.open[-1]
         self.handle_starttag(tag, attrs)
+        if tag not in VOID and self.open[-1] is not before and any(node.tag in SELF_CLOSING for node in self.open):
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in ("html", "body"):
             self._end({tag}, {"table"} if tag != "table" else set(), nearest=True)
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         self.open[-1].children.append(data)
 
+    def _end_head(self) -> None:
+        """Close the head if what follows would stand directly in it."""
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def _end(self, tags: set[str], limits: set[str], nearest: bool = False) -> None:
         """Close the outermost or nearest open element of ``tags`` inside the nearest of ``limits``."""
         found = None
@@ -225,6 +243,15 @@ def _rows(node: Node) -> Iterator[Node]:
                 yield from _rows(child)
 
 
+def _outside(node: Node) -> Iterator[Node | str]:
+    """What a table holds beside its rows, also inside row groups."""
+    for child in node.children:
+        if isinstance(child, str) or child.tag not in {"tr", *_ROW_GROUP}:
+            yield child
+        elif child.tag in _ROW_GROUP and child.visible():
+            yield from _outside(child)
+
+
 def _width(text: str) -> int:
     """Columns a text takes in a fixed-width font."""
     return len(text) if text.isascii() else sum(2 if east_asian_width(c) in "WF" else 1 for c in text)
@@ -233,7 +260,7 @@ def _width(text: str) -> int:
 def _table(node: Node) -> list[str]:
     """A table with its columns aligned; text outside the cells comes first."""
     outside = Node("div", {})
-    outside.children = [c for c in node.children if isinstance(c, str) or c.tag not in {"tr", *_ROW_GROUP}]
+    outside.children = list(_outside(node))
     grid = []
     for row in _rows(node):
         cells = []

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlane.llm.html_text import html_to_text, render_pages
@@ -78,6 +79,24 @@ def test_pages_keep_their_layout(spark):
     assert [r.text for r in render_pages(pages).orderBy("page_id").collect()] == ["", "", "a"]
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<head><title>T</title><p>Text", "Text"),
+        ("<html><head><meta charset=utf-8><style>p {}</style>\nText <b>bold</b>", "Text bold"),
+        ("<head><title>T</title></head><body>Text", "Text"),
+        ("<table><thead><th>A<th>B</thead><tbody><tr><td>1<td>2</table>", "A  B\n1  2"),
+        ("<table><td>1<td>2<tr><td>3<td>4</table>", "1  2\n3  4"),
+        ("<table><colgroup><col><tr><td>1<td>22<tr><td>333<td>4</table>", "1    22\n333  4"),
+        ("<table><tbody><div>Note</div><tr><td>1</table>", "Note\n1"),
+        ("<div>a <svg/>b <svg><path/><g/></svg>c</div>d", "a b c\nd"),
+        ("<div/>a<p hidden/>b<p>c", "a\n\nc"),
+    ],
+)
+def test_pages_may_omit_tags(page, text):
+    assert html_to_text(page) == text
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def record(name, kind, hour, headers, body=None, url="http://www.Site.example/a/?b=2&a=1&utm_source=x#top"):
         return (name, kind, url, hour * 3600, 200 if kind == "response" else 304, headers, body)
