@@ -1,4 +1,7 @@
-"""Near-duplicate vectors: spherical k-means cells, compared block by block."""
+"""Near-duplicate vectors: spherical k-means cells, compared block by block.
+
+Two cells are left out only if the angles between and within them rule out a link.
+"""
 
 from __future__ import annotations
 
@@ -17,10 +20,9 @@ from marketlane.session import ship_package
 
 # Rows the cell centres are fitted on; all rows are then placed and compared.
 FIT_ROWS = 20_000
-# Vectors a cell should hold, most cells there are, and nearest cells each vector joins.
+# Vectors a cell should hold, and most cells there are.
 CELL_ROWS = 1_000
 MOST_CELLS = 2_048
-CELLS_PER_VECTOR = 4
 # Vectors of one cell that a task holds on either side of a comparison.
 BLOCK_ROWS = 2_000
 
@@ -29,8 +31,9 @@ def link_near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     """Link vectors that point almost the same way, and group the linked ones.
 
     ``vectors`` has ``vec_id`` (long) and ``embedding`` (array of float or double).
-    Two vectors are compared, in double precision, if they share one of their
-    nearest cells; vectors of different lengths never link.  Returns one row per row
+    All links are found, in double precision; where the vectors form no clusters that
+    takes time that grows with the square of their number.  Vectors of different
+    lengths never link.  Returns one row per row
     of ``vectors``: ``vec_id``, ``n_links`` (other ids with a cosine of at least
     ``cosine``), ``component_id`` (smallest id reachable by links, itself included)
     and ``kept`` (true for that smallest one).
@@ -105,57 +108,64 @@ def _links(single: DataFrame, cosine: float) -> DataFrame:
     spark = single.sparkSession
     cells = min(MOST_CELLS, max(1, math.ceil(single.count() / CELL_ROWS)))
     sample = single.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id")).limit(FIT_ROWS).toArrow()
-    centres = spark.sparkContext.broadcast(fit_cells(_unit(sample["embedding"].combine_chunks()), cells))
+    centres = fit_cells(_unit(sample["embedding"].combine_chunks()), cells)
+    shared = spark.sparkContext.broadcast(centres)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        most = min(CELLS_PER_VECTOR, len(centres.value))
         for batch in batches:
             if batch.num_rows:
-                near = np.argsort(-(_unit(batch.column("embedding")) @ centres.value.T), axis=1, kind="stable")[:, :most]
-                cells = pa.array(np.sort(near, axis=1).astype(np.int32).tolist(), pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, cells], names=[*batch.schema.names, "cells"])
-
-    placed = single.select("vec_id", "copies", "embedding").mapInArrow(
-        place, f"vec_id long, copies long, embedding {single.schema['embedding'].dataType.simpleString()}, cells array<int>"
+                near = _unit(batch.column("embedding")) @ shared.value.T
+                cell = near.argmax(axis=1)
+                angle = np.arccos(np.clip(near[np.arange(len(cell)), cell], -1, 1))
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.array(cell.astype(np.int32)), pa.array(angle)], names=[*batch.schema.names, "cell", "angle"]
+                )
+
+    placed = saved(
+        single.select("vec_id", "copies", "embedding").mapInArrow(
+            place, f"vec_id long, copies long, embedding {single.schema['embedding'].dataType.simpleString()}, cell int, angle double"
+        )
     )
-    placed = saved(placed)
-    in_cells = placed.withColumn("cell", F.explode("cells"))
-    # Cells that hold too many vectors for one task are cut into blocks, each pair of which meets.
-    blocks = in_cells.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    # Cells that hold too many vectors for one task are cut into blocks.
+    found = placed.groupBy("cell").agg(F.max("angle").alias("reach"), F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    found = found.orderBy("cell").toArrow()  # at most MOST_CELLS rows
+    meets = spark.createDataFrame(_meetings(found, centres, cosine), "cell int, first int, blocks int, others array<int>")
     paired = (
-        in_cells.join(F.broadcast(blocks), "cell")  # at most MOST_CELLS rows
-        .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("cell", "low", "high", "block", "vec_id", "copies", "cells", "embedding")
+        placed.join(F.broadcast(meets), "cell")
+        .withColumn("block", F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode("others"))
+        .select(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "vec_id", "copies", "embedding")
     )
 
     def compare(group: pa.Table) -> pa.Table:
         return _compare(group, cosine)
 
-    return paired.groupBy("cell", "low", "high").applyInArrow(compare, "vec_id long, n_links long, lead long")
+    return paired.groupBy("low", "high").applyInArrow(compare, "vec_id long, n_links long, lead long")
+
+
+def _meetings(found: pa.Table, centres: np.ndarray, cosine: float) -> list[tuple[int, int, int, list[int]]]:
+    """For each cell its first block, its number of blocks, and all blocks that may hold links to it."""
+    cell, reach, blocks = (found[name].to_numpy() for name in ("cell", "reach", "blocks"))
+    first = np.cumsum(blocks) - blocks
+    owner = np.repeat(np.arange(len(cell)), blocks)
+    # Angles obey the triangle inequality; the margin is far above their rounding errors.
+    apart = np.arccos(np.clip(centres[cell] @ centres[cell].T, -1, 1))
+    near = apart <= reach[:, None] + reach + math.acos(max(-1.0, min(1.0, cosine))) + 1e-6
+    return [(int(c), int(first[i]), int(blocks[i]), np.flatnonzero(near[i][owner]).tolist()) for i, c in enumerate(cell)]
 
 
 def _compare(group: pa.Table, cosine: float) -> pa.Table:
-    """All links between two blocks of one cell, or within one block."""
+    """All links between two blocks, or within one block."""
     group = group.combine_chunks()
-    cell, low, high = (group[name][0].as_py() for name in ("cell", "low", "high"))
+    low, high = (group[name][0].as_py() for name in ("low", "high"))
     ids, copies = group["vec_id"].to_numpy(), group["copies"].to_numpy()
     units = _unit(group["embedding"].combine_chunks())
-    cells = group["cells"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     block = group["block"].to_numpy()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     a, b = np.nonzero(units[left] @ units[right].T >= cosine)
     a, b = left[a], right[b]
     if low == high:
         a, b = a[a < b], b[a < b]
-    # Vectors that share several cells count as linked in the first of them.
-    shared = np.full(len(a), np.iinfo(np.int32).max)
-    for i in range(cells.shape[1]):
-        for j in range(cells.shape[1]):
-            same = cells[a, i] == cells[b, j]
-            shared[same] = np.minimum(shared[same], cells[a[same], i])
-    a, b = a[shared == cell], b[shared == cell]
     links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
     lead = ids.copy()
     while True:

@@ -159,6 +159,20 @@ def test_vector_links_match_brute_force(spark, monkeypatch):
     assert got == expected | {i: (0, i) for i, _ in odd}
 
 
+def test_vector_links_do_not_depend_on_the_number_of_cells(spark, monkeypatch):
+    monkeypatch.setattr("marketlane.llm.near_vectors.CELL_ROWS", 30)
+    monkeypatch.setattr("marketlane.llm.near_vectors.FIT_ROWS", 60)
+    rng = np.random.default_rng(8)
+    base, other = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.normal(size=(2, 700, 64)))
+    vectors = np.concatenate([base, base + other * 0.46])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    got = {r.vec_id: r.n_links for r in link_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert expected.sum() > 1000
+    assert got == dict(enumerate(expected.tolist()))
+
+
 def test_tokens_equal_the_library_and_decode_to_the_text(spark):
     tiktoken = pytest.importorskip("tiktoken")
     from marketlane.llm.byte_pairs import Vocabulary, decode, encode
