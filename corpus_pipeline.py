@@ -20,8 +20,13 @@ from marketlane.session import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects; null and empty texts are scored too."""
+    """Drop documents that the quality classifier rejects; null and empty texts are scored too.
+
+    All documents stay if there are no labels of both good and bad ones to learn from.
+    """
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
+    if not len(model.feature):
+        return docs
     return score_quality(docs, model).where(F.col("score") >= GOOD_QUALITY).select(docs.columns)
 
 

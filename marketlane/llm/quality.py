@@ -64,8 +64,8 @@ def statistics(texts: pa.Array) -> np.ndarray:
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Model:
     """Learn from at most ``rows`` documents that ``labels`` marks as ``quality`` 0 or 1.
 
-    Only the statistics of the sample come to the driver.  Without labels every
-    text scores 0.5.
+    Only the statistics of the sample come to the driver.  Without labels of both
+    kinds every text scores 0.5.
     """
     ship_package(docs.sparkSession)
 
@@ -78,7 +78,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Mod
                 )
 
     sample = labelled_sample(docs, labels, "quality", rows).mapInArrow(run, "doc_id long, label int, x array<double>").toArrow()
-    if not sample.num_rows:
+    if len(sample["label"].unique()) < 2:
         return Model(np.zeros((0, 1), int), np.zeros((0, 1)), np.zeros((0, 1)), 0.0)
     sample = sample.sort_by("doc_id").combine_chunks()
     x = sample["x"].combine_chunks().flatten().to_numpy().reshape(sample.num_rows, -1)

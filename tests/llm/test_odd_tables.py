@@ -76,3 +76,10 @@ def test_pipeline_stages_accept_odd_and_empty_tables(spark, tmp_path, empty):
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert len(tokens) == (0 if empty else 27)
     assert all(row.round_trip for row in tokens)
+
+
+@pytest.mark.parametrize("labels", ["doc_id < 0", "quality = 0"])
+def test_all_documents_stay_without_quality_labels_to_learn_from(spark, tmp_path, labels):
+    _labels(spark, False).where(labels).write.parquet(str(tmp_path / "labels.parquet"))
+    docs = _documents(spark, False)
+    assert corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)).count() == docs.count() == 27
