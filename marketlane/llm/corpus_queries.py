@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlane.llm.benchmark_overlap import find_benchmark_text
 from marketlane.llm.byte_pairs import Vocabulary, decode, encode
+from marketlane.llm.digest_index import DigestIndex, text_digests
 from marketlane.llm.html_text import render_pages
 from marketlane.llm.languages import detect_language, fit_languages
 from marketlane.llm.near_copies import near_copy_groups
@@ -21,13 +22,19 @@ from marketlane.llm.near_vectors import link_near_vectors
 from marketlane.llm.quality import fit_quality, score_quality
 from marketlane.llm.repeated_passages import remove_repeated_passages
 from marketlane.llm.toxicity import fit_toxicity, score_toxicity
-from marketlane.session import read_table
+from marketlane.session import read_table, run_dir
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 # Scores from which a text counts as good, or as toxic.
 GOOD_QUALITY = 0.7
 TOXIC = 0.5
 
+EXACT_COPIES_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def _held_out(parts: int, part: int) -> Column:
     """Whether a document is in the part that no classifier learns from."""
@@ -121,3 +128,18 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
     )
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document the one with the same text and the largest id, which stays.
+
+    The documents are added to a new index of digests in two loads, the larger ids first.
+    """
+    digests = text_digests(read_table(spark, tables_dir, "documents"))
+    path = run_dir(spark, "digest_index")
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    index = DigestIndex(spark, table, path, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    newer = F.coalesce(F.col("doc_id") > F.lit(digests.agg(F.avg("doc_id")).first()[0]), F.lit(False))
+    index.add(digests.where(newer))
+    index.add(digests.where(~newer))
+    return index.match(digests).withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
