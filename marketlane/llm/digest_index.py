@@ -51,7 +51,9 @@ class DigestIndex:
         Of new rows with equal text the largest ``doc_id`` stays; a text that the index
         already knows keeps its row from the earlier load.
         """
-        found = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
+        # Saved, as the optimizer would otherwise move the join before the grouping, where a
+        # text with very many copies meets in one task.
+        found = saved(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
         new = found.join(self.rows().hint("merge"), "digest", "left_anti")
         new.repartition(self.buckets, "digest").write.insertInto(self.table)
 
