@@ -7,6 +7,8 @@ most of them – is combined inside each task before anything is shuffled.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -20,6 +22,8 @@ REVIEW_COLUMNS = [
     "sub_category", "brand", "sale_price", "market_price", "product_type", "star_rating",
     "helpful_votes", "total_votes", "verified_purchase", "review_date",
 ]
+# Size of a customer sketch as a power of two; estimates are off by about 0.8% on average.
+SKETCH_BITS = 14
 # Review fields copied from the product catalog (review name -> catalog name).
 PRODUCT_ATTRIBUTES = {
     "product_title": "product_title", "category": "category", "sub_category": "sub_category",
@@ -178,3 +182,28 @@ def enrich_with_product(
 def render_reviews_text(df: DataFrame) -> DataFrame:
     """Each review as ``{v1,...,v16}`` text, as the review producer prints it."""
     return df.select(render_braces(REVIEW_COLUMNS).alias("line"))
+
+
+def daily_customers(reviews: DataFrame) -> DataFrame:
+    """A summary of the customers of each day: ``day`` and ``customers``, a sketch of their ids.
+
+    Summaries can be merged in any order, and merging the same customers again changes
+    nothing.  Reviews without a real calendar date are left out.
+    """
+    dated = reviews.where(is_calendar_date("review_date") & F.col("customer_id").isNotNull())
+    return dated.groupBy(F.to_date("review_date").alias("day")).agg(
+        F.hll_sketch_agg("customer_id", F.lit(SKETCH_BITS)).alias("customers")
+    )
+
+
+def customers_by_period(summaries: DataFrame, periods: list[tuple[dt.date, dt.date]]) -> DataFrame:
+    """Estimated different customers from the first to the last day of each period.
+
+    Returns ``first_day``, ``last_day`` and ``customers``, which is 0 if there are none.
+    """
+    listed = summaries.sparkSession.createDataFrame(sorted(set(periods)), "first_day date, last_day date")
+    days = listed.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+    merged = F.hll_sketch_estimate(F.hll_union_agg("customers"))
+    return days.join(summaries, "day", "left").groupBy("first_day", "last_day").agg(
+        F.coalesce(merged, F.lit(0)).cast("double").alias("customers")
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlane.functions.columns import lenient_double
 from marketlane.operators import catalog as cat
+from marketlane.operators.feed_drift import schema_drift
 from marketlane.plans.common import table
 from marketlane.session import run_dir
 from marketlane.sources import text_files
@@ -206,6 +207,11 @@ def catalog_feed_price_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.where(~same).select("product_id", "raw_sale", "raw_market", "feed_sale", "feed_market")
 
 
+# Keys of a feed record and the JSON type of each.
+FEED_RECORD = {
+    "product_id": "number", "product_title": "string", "category": "string", "sub_category": "string", "brand": "string",
+    "sale_price": "number", "market_price": "number", "product_type": "string", "rating": "number",
+}
 # Columns that both sources have, by their names in the result.
 _TEXTS = ["product_title", "category", "sub_category", "brand", "product_type"]
 _NUMBERS = ["sale_price", "market_price", "rating"]
@@ -234,3 +240,8 @@ def build_product_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.groupBy("product_id").agg(*best).select(
         "product_id", *_TEXTS[:4], "sale_price", "market_price", "product_type", "rating", "description"
     )
+
+
+def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys and value types of the product feed that its known record doesn't have."""
+    return schema_drift(table(spark, tables_dir, "product_feed"), FEED_RECORD)

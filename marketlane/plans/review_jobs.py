@@ -3,6 +3,8 @@ random review builder."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from marketlane.operators.catalog import preview as show_preview
 from marketlane.operators.catalog import project_columns as keep_columns
 from marketlane.operators.conform import conform_to_schema
 from marketlane.operators.joins import dense_index, sized_broadcast
+from marketlane.operators.ranks import product_rank as rank_products
 from marketlane.operators.sampling import seeded_columns as add_seeded_columns
 from marketlane.plans.common import (
     DEFAULT_SEED,
@@ -261,3 +264,32 @@ def build_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_FILE))
     avro_sink_declared(rows, folder, declared, files=files, mode="overwrite")
     return avro_scan(spark, folder, declared)
+
+
+def calendar_periods(first_year: int, last_year: int) -> list[tuple[dt.date, dt.date]]:
+    """First and last day of every month, quarter and year, and of all years together."""
+    periods = [(dt.date(first_year, 1, 1), dt.date(last_year, 12, 31))]
+    for year in range(first_year, last_year + 1):
+        for months in (1, 3, 12):
+            for month in range(1, 13, months):
+                end = dt.date(year + (month + months > 12), (month + months - 1) % 12 + 1, 1)
+                periods.append((dt.date(year, month, 1), end - dt.timedelta(days=1)))
+    return periods
+
+
+def distinct_customers_any_period(
+    spark: SparkSession, tables_dir: str, out: str | None = None, periods: list[tuple[dt.date, dt.date]] | None = None
+) -> DataFrame:
+    """Estimated different customers of each period, answered from stored daily summaries.
+
+    The summaries lie below ``out`` (by default a new folder).  A later call adds those of its
+    reviews; customers that a day already has change nothing.
+    """
+    out = out or run_dir(spark, "daily_customers")
+    rv.daily_customers(table(spark, tables_dir, "reviews")).write.mode("append").parquet(out)
+    return rv.customers_by_period(spark.read.parquet(out), periods or calendar_periods(2020, 2022))
+
+
+def product_rank(spark: SparkSession, tables_dir: str, damping: float = 0.85) -> DataFrame:
+    """Products ranked by how strongly shared customers link them to others."""
+    return rank_products(table(spark, tables_dir, "reviews"), damping)

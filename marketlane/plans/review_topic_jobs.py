@@ -103,12 +103,13 @@ def _load_new_reviews(spark: SparkSession, tables_dir: str, out: str) -> None:
     framed = pl.framed_decode(
         _topic(spark, tables_dir, FRAMED_REVIEW_TOPIC), reg.schemas_by_id(), latest, keep=kept, on_error="flag"
     )
+    # Read as written, where every field may be null.
     raw = pl.avro_decode(
-        _topic(spark, tables_dir, RAW_REVIEW_TOPIC), reg.latest(RAW_REVIEW_SUBJECT).schema_json, latest, keep=kept, on_error="flag"
+        _topic(spark, tables_dir, RAW_REVIEW_TOPIC), reg.latest(RAW_REVIEW_SUBJECT).schema_json, keep=kept, on_error="flag"
     ).withColumn(
         "reject_reason", F.when(F.col("value").isNull(), "null_value").when(F.col("reject_reason").isNotNull(), "bad_body")
     )
-    read = stored(framed.unionByName(raw).withColumn("content", _content()).drop("key", "schema_id"), "read_reviews")
+    read = stored(framed.unionByName(raw, allowMissingColumns=True).withColumn("content", _content()).drop("key", "schema_id"), "read_reviews")
 
     good = read.where("reject_reason is null").drop("reject_reason", "value")
     first = good.groupBy("topic", "content").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("first"))

@@ -71,6 +71,12 @@ def batch_folders(spark: SparkSession, path: str) -> list[str]:
     return [f"{path}/batch={b}/run={r}" for b, r in sorted(chosen.items())]
 
 
+def read_batch_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The rows of the last batch before ``batch_id`` below ``path``; None if there is none."""
+    earlier = [f for f in batch_folders(spark, path) if int(f.split("/batch=")[-1].split("/")[0]) < batch_id]
+    return spark.read.parquet(earlier[-1]) if earlier else None
+
+
 def read_batches(spark: SparkSession, path: str, batch_col: str | None = None) -> DataFrame:
     """All rows written by a batch sink, one run per batch; ``batch_col`` keeps the batch number."""
     df = spark.read.option("basePath", path).parquet(*batch_folders(spark, path)).drop("run")
@@ -79,6 +85,17 @@ def read_batches(spark: SparkSession, path: str, batch_col: str | None = None) -
     return df.drop("batch")
 
 
+def read_state(spark: SparkSession, checkpoint: str, operator: str, store: str = "default") -> DataFrame:
+    """What a stateful operator of a stopped query holds: ``key`` and ``value`` of each state row.
+
+    ``operator`` is its name in the query's state metadata.  Reading changes nothing, so
+    the query can go on later.
+    """
+    known = spark.read.format("state-metadata").load(checkpoint).where(F.col("operatorName") == operator)
+    number = known.select("operatorId").first()[0]
+    return spark.read.format("statestore").option("operatorId", number).option("storeName", store).load(checkpoint)
+
+
 def start(
     stream: DataFrame,
     sink: BatchFn,
