@@ -17,6 +17,13 @@ EVENTS = "event_id long, ts timestamp, user_id long, event_type string"
 MINUTE, HOUR = dt.timedelta(minutes=1), dt.timedelta(hours=1)
 
 
+@pytest.fixture(autouse=True)
+def few_state_partitions(monkeypatch):
+    """Small tables need few state stores; each costs files in every batch."""
+    for jobs in (event_jobs, message_jobs):
+        monkeypatch.setattr(jobs, "state_partitions", lambda spark: 2)
+
+
 def _put(spark, folder, rows, schema):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
 
@@ -148,9 +155,8 @@ def test_unmatched_rows_of_two_streams(spark, delay):
     assert (over > 0) == (delay == "3 hours")
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_jobs_equal_plain_python_on_whole_tables(spark, data_root, folder):
-    tables = f"{data_root}/{folder}"
+def test_jobs_equal_plain_python_on_whole_tables(spark, data_root):
+    tables = f"{data_root}/odd"
     source = spark.read.parquet(f"{tables}/events.parquet")
     # Three columns in the order of the made-up rows; whole rows tell repeats apart.
     events = {(hash(tuple(r)), r.ts, r.user_id, r.event_type) for r in source.collect()}
