@@ -7,6 +7,7 @@ and scratch tables go below the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlane.session import read_table, run_dir
@@ -49,6 +50,16 @@ def registry(spark: SparkSession, tables_dir: str) -> SchemaRegistry:
     return SchemaRegistry.from_table(table(spark, tables_dir, "schema_versions"))
 
 
+def lasting_registry(spark: SparkSession, tables_dir: str, folder: str) -> SchemaRegistry:
+    """The registry that earlier runs saved in ``folder``, or the snapshot if there is none."""
+    try:
+        return SchemaRegistry.load(spark, f"{folder}/*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return registry(spark, tables_dir)
+
+
 def declared_review_schema(reg: SchemaRegistry) -> str:
     """The declared review schema: version 1 of the framed review subject."""
     return reg.version(REVIEW_SUBJECT, DECLARED_REVIEW_VERSION).schema_json

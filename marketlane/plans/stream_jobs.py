@@ -77,6 +77,16 @@ def _messages(spark: SparkSession, tables_dir: str, name: str, topic: str) -> Da
     return topics.stream_topic(spark, topic, f"{tables_dir.rstrip('/')}/{name}.parque[t]", max_files_per_trigger=1)
 
 
+def _take_in(stream: DataFrame, out: str, show: bool = False) -> DataFrame:
+    """Write what a stream has now to ``out/rows``, and return all rows there.
+
+    Progress lies in ``out/progress``, so a later call takes in only what came since.
+    """
+    writer = sinks.console_writer if show else sinks.batch_table_writer
+    sinks.run_to_end(stream, writer(f"{out}/rows"), f"{out}/progress")
+    return sinks.read_batches(stream.sparkSession, f"{out}/rows")
+
+
 def stream_avro_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review container files streamed one file per micro-batch; all rows once."""
     folder, declared = _review_files(spark, tables_dir)
@@ -85,12 +95,13 @@ def stream_avro_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_batches(spark, out)
 
 
-def stream_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The framed review topic streamed from its earliest offset; every message once."""
-    out = run_dir(spark, "stream_messages")
+def stream_topic(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The framed review topic streamed from its earliest offset; every message once.
+
+    Rows and progress lie below ``out`` (by default a new folder), from where a later call goes on.
+    """
     stream = _messages(spark, tables_dir, "review_messages", FRAMED_REVIEW_TOPIC)
-    sinks.run_to_end(stream, sinks.batch_table_writer(out), run_dir(spark, "ckpt"))
-    return sinks.read_batches(spark, out).select(*topics.MESSAGE_COLUMNS)
+    return _take_in(stream, out or run_dir(spark, "stream_messages")).select(*topics.MESSAGE_COLUMNS)
 
 
 def _profit_changelog(spark: SparkSession, folder: str, declared: str, ckpt: str, out: str) -> None:
@@ -167,46 +178,53 @@ def _decoded_raw_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pl.avro_decode(stream, reg.latest(RAW_REVIEW_SUBJECT).schema_json)
 
 
-def stream_raw_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw review topic streamed and decoded; each batch printed, all rows returned."""
-    out = run_dir(spark, "raw_rows")
-    sinks.run_to_end(_decoded_raw_stream(spark, tables_dir), sinks.console_writer(out), run_dir(spark, "ckpt"))
-    return sinks.read_batches(spark, out)
+def stream_raw_topic(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The raw review topic streamed and decoded; each batch printed, all rows returned.
+
+    Rows and progress lie below ``out`` (by default a new folder), from where a later call goes on.
+    """
+    return _take_in(_decoded_raw_stream(spark, tables_dir), out or run_dir(spark, "raw_rows"), show=True)
 
 
-def stream_framed_topic(spark: SparkSession, tables_dir: str, messages: str = "framed_reviews") -> DataFrame:
+def stream_framed_topic(
+    spark: SparkSession, tables_dir: str, messages: str = "framed_reviews", out: str | None = None
+) -> DataFrame:
     """The framed review topic streamed into rows of the subject's latest schema.
 
     ``messages`` names the message table.  Each batch is shown; a malformed non-null
-    message stops the query with an error naming it.
+    message stops the query with an error naming it.  Rows and progress lie below ``out``
+    (by default a new folder); a later call with the same folder reads only new messages.
     """
     reg = registry(spark, tables_dir)
     stream = _messages(spark, tables_dir, messages, FRAMED_REVIEW_TOPIC)
     decoded = pl.framed_decode(stream, reg.schemas_by_id(), reg.latest(REVIEW_SUBJECT).schema_json)
-    out = run_dir(spark, "framed_rows")
-    sinks.run_to_end(decoded, sinks.console_writer(out), run_dir(spark, "ckpt"))
-    return sinks.read_batches(spark, out)
+    return _take_in(decoded, out or run_dir(spark, "framed_rows"), show=True)
 
 
-def stream_framed_topic_fields(spark: SparkSession, tables_dir: str, messages: str = "framed_reviews") -> DataFrame:
-    """Six review fields of each framed message as text, streamed; each batch is shown."""
+def stream_framed_topic_fields(
+    spark: SparkSession, tables_dir: str, messages: str = "framed_reviews", out: str | None = None
+) -> DataFrame:
+    """Six review fields of each framed message as text, streamed as in :func:`stream_framed_topic`."""
     reg = registry(spark, tables_dir)
     stream = _messages(spark, tables_dir, messages, FRAMED_REVIEW_TOPIC)
     fields = pl.framed_extract_fields(stream, reg.schemas_by_id(), reg.latest(REVIEW_SUBJECT).schema_json, SIX_FIELDS)
-    out = run_dir(spark, "framed_fields")
-    sinks.run_to_end(fields, sinks.console_writer(out), run_dir(spark, "ckpt"))
-    return sinks.read_batches(spark, out)
+    return _take_in(fields, out or run_dir(spark, "framed_fields"), show=True)
+
 
+def stream_decode_with_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The framed topic streamed: good rows to one table, malformed messages to a quarantine table.
 
-def stream_decode_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The framed topic streamed: good rows to one table, malformed messages to a quarantine table."""
+    Both tables and the progress lie below ``out`` (by default a new folder), from where a
+    later call goes on.
+    """
+    out = out or run_dir(spark, "decoded_topic")
     reg = registry(spark, tables_dir)
     stream = _messages(spark, tables_dir, "review_messages", FRAMED_REVIEW_TOPIC)
     flagged = pl.framed_decode(
         stream, reg.schemas_by_id(), reg.latest(REVIEW_SUBJECT).schema_json,
         keep=["partition", "offset", "value"], on_error="flag",
     )
-    good_out, bad_out = run_dir(spark, "good_rows"), run_dir(spark, "quarantine")
+    good_out, bad_out = f"{out}/rows", f"{out}/quarantine"
     run = sinks.new_run()
 
     def route(batch: DataFrame, batch_id: int) -> None:
@@ -220,7 +238,7 @@ def stream_decode_with_quarantine(spark: SparkSession, tables_dir: str) -> DataF
         sinks.write_batch(good, good_out, batch_id, run)
         saved.unpersist()
 
-    sinks.run_to_end(flagged, route, run_dir(spark, "ckpt"))
+    sinks.run_to_end(flagged, route, f"{out}/progress")
     return sinks.read_batches(spark, good_out)
 
 

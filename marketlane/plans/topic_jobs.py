@@ -8,10 +8,11 @@ Topics are read from the message snapshot stored with the tables
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlane.functions.avro_schema import check_resolvable, parse_record_schema
+from marketlane.functions.avro_schema import check_resolvable
 from marketlane.operators import messages as msg
 from marketlane.operators import payloads as pl
 from marketlane.operators import reviews as rv
@@ -26,6 +27,7 @@ from marketlane.plans.common import (
     RAW_REVIEW_TOPIC,
     REVIEW_SUBJECT,
     declared_review_schema,
+    lasting_registry,
     registry,
     stored,
     table,
@@ -34,6 +36,7 @@ from marketlane.plans.review_jobs import build_review_rows
 from marketlane.session import checkpoint, run_dir
 from marketlane.sources import topics
 from marketlane.sources.registry import SchemaRegistry, subject_for
+from marketlane.streaming.sinks import new_run
 
 # The review fields read as text by default, in output order.
 
@@ -185,11 +188,8 @@ def _raw_writer(reg: SchemaRegistry) -> str:
 
 def flatten_struct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw review messages decoded to a ``data`` struct, then flattened to its 16 fields."""
-    reg = registry(spark, tables_dir)
-    decoded = pl.avro_decode(_raw(spark, tables_dir), _raw_writer(reg), keep=["value"])
-    fields = parse_record_schema(_raw_writer(reg)).field_names
-    packed = decoded.select(F.when(F.col("value").isNotNull(), F.struct(*fields)).alias("data"))
-    return pl.flatten_struct(packed, "data")
+    writer = _raw_writer(registry(spark, tables_dir))
+    return pl.flatten_struct(pl.pack_struct(pl.avro_decode(_raw(spark, tables_dir), writer), "data"), "data")
 
 
 def profit_from_raw_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,54 +245,70 @@ def topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.read_topic(spark, "copied-messages", folder).select("key", "value")
 
 
-def _publish_raw(spark: SparkSession, reviews: DataFrame, topic: str) -> tuple[str, str]:
-    """Publish reviews keyed by customer id as raw derived-schema records; returns (folder, schema)."""
+def _publish(messages: DataFrame, topic: str, folder: str) -> DataFrame:
+    """Append messages to a new or existing topic in ``folder``, and return the whole topic."""
+    spark = messages.sparkSession
+    try:
+        last = topics.read_topic(spark, topic, folder).agg(F.max("offset")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    topics.topic_sink(messages, topic, folder, sequence=0 if last is None else last + 1)
+    return topics.read_topic(spark, topic, folder)
+
+
+def _publish_raw(reviews: DataFrame, topic: str, folder: str) -> tuple[DataFrame, str]:
+    """Publish reviews keyed by customer id as raw derived-schema records; returns (topic, schema)."""
     encoded = pl.avro_encode(reviews.withColumn("_key", F.col("customer_id")), keep=["_key"])
-    schema = pl.payload_schema(encoded)
-    folder = run_dir(spark, "raw_topic")
-    topics.topic_sink(pl.keyed_messages(encoded, "_key"), topic, folder)
-    return folder, schema
+    return _publish(pl.keyed_messages(encoded, "_key"), topic, folder), pl.payload_schema(encoded)
 
 
-def _read_raw(spark: SparkSession, folder: str, topic: str, writer_json: str) -> DataFrame:
-    messages = topics.read_topic(spark, topic, folder)
+def _decode_raw(messages: DataFrame, writer_json: str) -> DataFrame:
     decoded = pl.avro_decode(messages.withColumn("_key", F.col("key").cast("string")), writer_json, keep=["_key"])
     return decoded.withColumnRenamed("_key", "key")
 
 
-def raw_topic_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish reviews as keyed raw messages, read the topic back and decode it."""
-    topic = "reviews-raw-roundtrip"
-    folder, schema = _publish_raw(spark, _reviews(spark, tables_dir), topic)
-    return _read_raw(spark, folder, topic, schema)
+def raw_topic_roundtrip(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Publish reviews as keyed raw messages, read the topic back and decode it.
+
+    The topic lies in ``out`` (by default a new folder); messages already there stay.
+    """
+    messages, schema = _publish_raw(_reviews(spark, tables_dir), "reviews-raw-roundtrip", out or run_dir(spark, "raw_topic"))
+    return _decode_raw(messages, schema)
 
 
-def raw_topic_registered(spark: SparkSession, tables_dir: str) -> DataFrame:
+def raw_topic_registered(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The raw round trip, with the written schema registered under the topic's subject.
 
     The reader takes the subject's latest schema from the registry, which is
-    the schema the writer really used; payloads stay unframed.
+    the schema the writer really used; payloads stay unframed.  Below ``out`` (by default a
+    new folder), ``messages`` has the topic and ``schemas`` the registry, where later runs
+    find the schema and register an equal one under the same id.
     """
-    reg = registry(spark, tables_dir)
+    out = out or run_dir(spark, "registered_topic")
     topic = "reviews-raw-registered"
-    folder, schema = _publish_raw(spark, _reviews(spark, tables_dir), topic)
+    messages, schema = _publish_raw(_reviews(spark, tables_dir), topic, f"{out}/messages")
+    reg = lasting_registry(spark, tables_dir, f"{out}/schemas")
     reg.register(subject_for(topic), schema)
-    return _read_raw(spark, folder, topic, reg.latest(subject_for(topic)).schema_json)
+    reg.save(spark, f"{out}/schemas/{new_run()}")
+    reg = SchemaRegistry.load(spark, f"{out}/schemas/*")
+    return _decode_raw(messages, reg.latest(subject_for(topic)).schema_json)
 
 
-def profit_to_framed_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def profit_to_framed_topic(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Publish profit per marketplace as unkeyed framed messages under the profit schema.
 
     A marketplace without a priced review fails the job (profit is
-    required).  Output: each message read back with its decoded values.
+    required).  Output: each message read back with its decoded values.  The topic lies in
+    ``out`` (by default a new folder); messages already there stay.
     """
     reg = registry(spark, tables_dir)
     schema = reg.latest(PROFIT_SUBJECT).schema_json
     schema_id = reg.register(PROFIT_SUBJECT, schema)
     profit = conform_to_schema(rv.profit_by_marketplace(_reviews(spark, tables_dir)), schema)
-    folder = run_dir(spark, "profit_topic")
-    topics.topic_sink(pl.framed_encode(profit, schema, schema_id).select("value"), PROFIT_TOPIC, folder)
-    published = topics.read_topic(spark, PROFIT_TOPIC, folder)
+    messages = pl.framed_encode(profit, schema, schema_id).select("value")
+    published = _publish(messages, PROFIT_TOPIC, out or run_dir(spark, "profit_topic"))
     decoded = pl.framed_decode(published, {schema_id: schema}, schema, keep=["key", "value"])
     return decoded.select("marketplace", "profit", "key", "value")
 
