@@ -142,6 +142,23 @@ def test_near_copies_form_groups_and_others_stay(spark):
     assert near_copy_groups(_frame(spark, rows).limit(0)).count() == 0
 
 
+def test_copies_with_many_edits_are_found(spark):
+    """Of texts with a tenth to a fifth of their words edited, short ones included, nearly all are found."""
+    rng = random.Random(12)
+    rows = []
+    for i in range(400):
+        size, share = rng.choice([20, 60, 300]), rng.choice([0.1, 0.15, 0.19])
+        text = [f"v{rng.randrange(99_999)}" for _ in range(size)]
+        copy = list(text)
+        for at in rng.sample(range(size), int(size * share)):
+            copy[at] = rng.choice(["", "new", f"{copy[at]} new", "other"])
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(copy))]
+    groups = {r.doc_id: r.group_id for r in near_copy_groups(_frame(spark, rows)).collect()}
+    edited = sum(groups[2 * i + 1] == 2 * i for i in range(400))
+    assert edited >= 0.95 * 400
+    assert all(groups[2 * i] == 2 * i for i in range(400))
+
+
 def test_vector_links_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr("marketlane.llm.near_vectors.BLOCK_ROWS", 40)
     rng = np.random.default_rng(6)
