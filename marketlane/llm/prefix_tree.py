@@ -82,14 +82,15 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     whole = all_ids.join(pieces[-1].select("conv_id", "name"), "conv_id", "left")
     ends = saved(_end_digests(whole))
     nodes = _nodes(pieces, ends, root)
-    silent = ends.where("name is null").select(F.col("conv_id").alias("ends"))
+    silent = ends.where("name is null").select("conv_id").first()  # of those without turns, at most one group
     top = all_ids.sparkSession.range(1 if n_convs else 0).select(
         F.lit(0).cast("long").alias("depth"),
         F.lit(root).cast("long").alias("conv_id"),
         F.lit(None).cast("long").alias("parent"),
         F.lit(n_convs).cast("long").alias("n_convs"),
+        F.lit(silent[0] if silent else None).cast("long").alias("ends"),
     )
-    nodes = nodes.unionByName(top.join(silent, how="left"))  # both have one row at most
+    nodes = nodes.unionByName(top)
     words = turns.select("conv_id", (F.col("position") + 1).alias("depth"), F.regexp_count("text", F.lit(WORD)).alias("words"))
     nodes = nodes.join(words, ["conv_id", "depth"], "left")
     children = nodes.where("depth > 0").groupBy((F.col("depth") - 1).alias("depth"), F.col("parent").alias("conv_id"))
