@@ -8,10 +8,24 @@ from collections.abc import Callable
 
 def jobs() -> dict[str, Callable]:
     """Every job by name, gathered from the job modules of this package."""
-    from marketlane.plans import avro_jobs, catalog_jobs, invoice_jobs, review_jobs, review_topic_jobs, stream_jobs, topic_jobs
+    from marketlane.plans import (
+        avro_jobs,
+        catalog_jobs,
+        event_jobs,
+        invoice_jobs,
+        message_jobs,
+        order_jobs,
+        review_jobs,
+        review_topic_jobs,
+        stream_jobs,
+        topic_jobs,
+    )
 
     found: dict[str, Callable] = {}
-    for module in (catalog_jobs, review_jobs, avro_jobs, topic_jobs, review_topic_jobs, invoice_jobs, stream_jobs):
+    for module in (
+        catalog_jobs, review_jobs, avro_jobs, topic_jobs, review_topic_jobs,
+        invoice_jobs, stream_jobs, order_jobs, event_jobs, message_jobs,
+    ):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
