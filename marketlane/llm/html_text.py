@@ -49,10 +49,11 @@ MAX_DEPTH = 200
 class Node:
     """An element with its attributes, and its children in order: text or nodes."""
 
-    __slots__ = ("tag", "attrs", "children")
+    __slots__ = ("tag", "attrs", "children", "hidden")
 
     def __init__(self, tag: str, attrs: dict[str, str | None]) -> None:
         self.tag, self.attrs, self.children = tag, attrs, []
+        self.hidden = False  # itself or an element around it
 
     def visible(self) -> bool:
         """Whether the element's tag, attributes and inline style let it be seen."""
@@ -84,9 +85,11 @@ class TreeBuilder(HTMLParser):
         if tag in ("td", "th") and self.open[-1].tag in {"table", *_ROW_GROUP}:
             self.handle_starttag("tr", [])
         node = Node(tag, dict(attrs))
+        node.hidden = self.open[-1].hidden or not node.visible()
         self.open[-1].children.append(node)
         # Deeper elements become children of the deepest allowed one, so that nothing is lost.
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
+        # Hidden ones are opened at any depth, as what they hold must stay hidden.
+        if tag not in VOID and (node.hidden or len(self.open) < MAX_DEPTH):
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:

@@ -124,3 +124,11 @@ def test_revisits_take_the_latest_earlier_response(spark):
     }
     assert resolve_revisits(records.limit(0)).count() == 0
     assert records.select(canonical_url(F.col("url"))).distinct().count() == 2
+
+
+def test_hidden_text_stays_hidden_at_any_depth(spark):
+    inner = "<script>var a = 1</script><div hidden><div>deep</div> secret</div><style>p {}</style><p>seen</p>"
+    outer = "<div style='display:none'>" + "<div>" * 300 + "x" + "</div>" * 300 + "buried</div>after"
+    pages = [(1, "<div>" * 300 + inner + "</div>" * 300 + "end"), (2, outer)]
+    result = render_pages(spark.createDataFrame(pages, "page_id long, html string"))
+    assert {row.page_id: row.text.split() for row in result.collect()} == {1: ["seen", "end"], 2: ["after"]}
