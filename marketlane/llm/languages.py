@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlane.llm import words as W
+from marketlane.llm.storage import saved
 from marketlane.session import ship_package
 
-# Documents to learn from at most, and words kept for each language.
+# Documents to learn from at most.
 FIT_ROWS = 20_000
-WORDS_PER_LANGUAGE = 60_000
-# Characters of the longest word part, and times a part must have been seen.
+# Characters of the longest word part, and times a word or part must have been seen.
 LONGEST_PART = 4
 LEAST_SEEN = 3
 UNKNOWN = "und"
@@ -27,62 +27,77 @@ UNKNOWN = "und"
 
 @dataclass
 class Model:
-    """Log frequencies by language: of words by their hash, and of parts by length and text."""
+    """Log frequencies by language, a row for each word and part.
+
+    ``words`` holds hashes, ascending; ``parts`` has the row of each part.
+    """
 
     languages: list[str]
     words: np.ndarray
     word_scores: np.ndarray
-    parts: dict[str, np.ndarray]
+    parts: dict[str, int]
+    part_scores: np.ndarray
     common: int
 
 
 def fit_languages(docs: DataFrame, rows: int = FIT_ROWS) -> Model:
     """Learn from at most ``rows`` documents with a ``text`` and a ``lang``.
 
-    The rows are chosen by a hash of ``doc_id``.  Spark counts their words; the most
-    frequent ``WORDS_PER_LANGUAGE`` of each language come to the driver.
+    The rows are chosen by a hash of ``doc_id``.  Spark counts their words and word
+    parts in one pass over the documents, whatever the number of languages; those seen
+    at least ``LEAST_SEEN`` times come to the driver.
     """
     ship_package(docs.sparkSession)
     usable = docs.where("text is not null and lang is not null")
     chosen = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    counts = (
+    words = saved(
         usable.join(F.broadcast(chosen), "doc_id")  # at most ``rows`` ids
-        .select("lang", F.explode(F.split(F.lower("text"), r"[\x00-\x60\x7B-\x7F]+")).alias("word"))
-        .where("word <> ''")
-        .groupBy("lang", "word")
-        .count()
+        .select("lang", F.explode(F.split(F.lower("text"), r"[\x00-\x60\x7B-\x7F]+")).alias("seen"))
+        .where("seen <> ''")
+        .groupBy("lang", "seen")
+        .agg(F.count("*").alias("n"))
     )
-    totals = dict(counts.groupBy("lang").agg(F.sum("count")).orderBy("lang").collect())
-    tables = [counts.where(F.col("lang") == name).orderBy(F.desc("count"), "word").limit(WORDS_PER_LANGUAGE).toArrow() for name in totals]
-    return _model(totals, tables)
-
-
-def _model(totals: dict[str, int], tables: list[pa.Table]) -> Model:
-    languages = list(totals)
-    seen: dict[str, np.ndarray] = {}
-    parts: dict[str, np.ndarray] = {}
-    for i, table in enumerate(tables):
-        of_parts: Counter[str] = Counter()
-        for word, n in zip(table["word"].to_pylist(), table["count"].to_pylist(), strict=True):
-            seen.setdefault(word, np.zeros(len(languages)))[i] = n
-            for part in _parts(word):
-                of_parts[part] += n
-        for part, n in of_parts.items():
-            parts.setdefault(part, np.zeros(len(languages)))[i] = n
-    sizes = np.array([totals[name] for name in languages], dtype=np.float64)
-    seen = {word: n for word, n in seen.items() if n.sum() >= LEAST_SEEN}
-    hashes = W.split_words(pa.array(list(seen), pa.string()), W.ASCII_NON_LETTER).hashes
+    parts = words.mapInArrow(_count_parts, words.schema).groupBy("lang", "seen").agg(F.sum("n").alias("n"))
+    totals = dict(words.groupBy("lang").agg(F.sum("n")).orderBy("lang").collect())
+    known_words, word_scores = _often_seen(words, totals)
+    known_parts, part_scores = _often_seen(parts, totals)
+    hashes = W.split_words(pa.array(known_words, pa.string()), W.ASCII_NON_LETTER).hashes
     order = np.argsort(hashes)
-    table = np.array(list(seen.values())).reshape(len(seen), len(languages))[order]
     return Model(
-        languages,
+        list(totals),
         hashes[order],
-        np.log((table + 0.5) / (sizes + 1)),
-        {part: np.log((n + 0.5) / (sizes + 1)) for part, n in parts.items() if n.sum() >= LEAST_SEEN},
-        int(sizes.argmax()) if len(sizes) else 0,
+        word_scores[order],
+        {part: i for i, part in enumerate(known_parts)},
+        part_scores,
+        int(np.argmax(list(totals.values()))) if totals else 0,
     )
 
 
+def _count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parts of counted words with their own counts."""
+    for batch in batches:
+        counts: Counter[tuple[str, str]] = Counter()
+        for lang, word, n in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            for part in _parts(word):
+                counts[lang, part] += n
+        lang, part = zip(*counts, strict=True) if counts else ((), ())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(lang, pa.string()), pa.array(part, pa.string()), pa.array(counts.values(), pa.int64())], names=batch.schema.names
+        )
+
+
+def _often_seen(counts: DataFrame, totals: dict[str, int]) -> tuple[list[str], np.ndarray]:
+    """What was seen often enough in all languages together, and its log frequency in each."""
+    by_lang = F.collect_list(F.struct("lang", "n"))  # one entry per language
+    often = counts.groupBy("seen").agg(by_lang.alias("by_lang"), F.sum("n").alias("total")).where(F.col("total") >= LEAST_SEEN)
+    found = often.select("seen", F.explode("by_lang").alias("one")).select("seen", "one.lang", "one.n").toArrow()
+    seen = found["seen"].combine_chunks().dictionary_encode()
+    table = np.zeros((len(seen.dictionary), len(totals)))
+    place = {name: i for i, name in enumerate(totals)}
+    table[seen.indices.to_numpy(), [place[name] for name in found["lang"].to_pylist()]] = found["n"].to_numpy()
+    return seen.dictionary.to_pylist(), np.log((table + 0.5) / (np.array(list(totals.values()), dtype=np.float64) + 1))
+
+
 def _parts(word: str, sizes: tuple[int, ...] = tuple(range(1, LONGEST_PART + 1))) -> list[str]:
     """All runs of so many characters of a word with its ends marked."""
     marked = f"<{word}>"
@@ -94,7 +109,7 @@ def _unseen_word(word: str, model: Model) -> np.ndarray:
     for size in range(LONGEST_PART, 0, -1):
         known = [model.parts[part] for part in _parts(word, (size,)) if part in model.parts]
         if known:
-            return np.mean(known, axis=0)
+            return model.part_scores[known].mean(axis=0)
     return np.zeros(len(model.languages))
 
 

@@ -25,7 +25,7 @@ FIT_ROWS = 12_000
 PASSES = 2
 FEATURE_BITS = 22
 # Learning rate, its smoothing, and the strengths of the absolute and squared penalties.
-ALPHA, BETA, L1, L2 = 1.0, 1.0, 4.0, 0.1
+ALPHA, BETA, L1, L2 = 3.0, 1.0, 4.0, 0.1
 
 
 @dataclass
@@ -62,8 +62,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Mo
         for batch in batches:
             for part in W.slices(batch):
                 row, feature = _features(part.column("text"))
-                for i, label in enumerate(part.column("label").to_pylist()):
-                    texts.append((np.unique(feature[row == i]).astype(np.int32), label))
+                order = np.argsort(row, kind="stable")
+                by_text = np.split(feature[order], np.searchsorted(row[order], np.arange(1, part.num_rows)))
+                for found, label in zip(by_text, part.column("label").to_pylist(), strict=True):
+                    texts.append((np.unique(found).astype(np.int32), label))
         weights, bias = _follow_the_leader(texts)
         kept = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays(
