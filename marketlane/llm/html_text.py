@@ -44,6 +44,8 @@ IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript"
 # Elements in which a slash at the end of a tag closes it; elsewhere it means nothing.
 SELF_CLOSING = {"svg", "math"}
 MAX_DEPTH = 200
+# Rows taken by a table cell that goes down to the end of its table.
+MOST_ROWS = 65_534
 
 
 class Node:
@@ -217,8 +219,7 @@ def _plain(node: Node) -> str:
 def _indented(node: Node) -> list[str]:
     """A list with its marks, or a quotation, set in from the left."""
     out: list[str] = []
-    number = node.attrs.get("start") or ""
-    count = int(number) if number.isascii() and number.isdigit() else 1
+    count = _number(node, "start", 1)
     loose = Node(node.tag, {})
     for child in [*node.children, None]:
         item = isinstance(child, Node) and child.tag in ("li", "dt", "dd")
@@ -264,30 +265,50 @@ def _table(node: Node) -> list[str]:
     """A table with its columns aligned; text outside the cells comes first."""
     outside = Node("div", {})
     outside.children = list(_outside(node))
-    grid = []
+    grid: list[dict[int, list[str]]] = []
+    # Columns that cells of earlier rows still take, and for how many rows.
+    taken: list[tuple[int, int, int]] = []
     for row in _rows(node):
-        cells = []
+        cells: dict[int, list[str]] = {}
+        at, opened = 0, []
         for cell in row.children:
+            wide = high = 1
             if isinstance(cell, Node) and cell.visible():
-                cells.append(_lines(cell) if cell.tag in ("td", "th") else _lines(_wrapped(cell)))
-                span = cell.attrs.get("colspan") or ""
-                cells += [[]] * (min(int(span), 100) - 1 if span.isascii() and span.isdigit() else 0)
+                lines = _lines(cell) if cell.tag in ("td", "th") else _lines(_wrapped(cell))
+                wide = max(1, _number(cell, "colspan", 1))
+                high = _number(cell, "rowspan", 1) or MOST_ROWS
             elif isinstance(cell, str) and cell.strip():
-                cells.append([" ".join(cell.split())])
+                lines = [" ".join(cell.split())]
+            else:
+                continue
+            while after := next((end for start, end, _ in taken if start <= at < end), 0):
+                at = after
+            cells[at] = lines
+            if high > 1:
+                opened.append((at, at + wide, high - 1))
+            at += wide
+        taken = [(start, end, rows - 1) for start, end, rows in taken if rows > 1] + opened
         grid.append(cells)
-    widths = [0] * max(map(len, grid), default=0)
+    # Columns in which no cell starts take no room.
+    widths = dict.fromkeys(sorted({at for cells in grid for at in cells}), 0)
     for cells in grid:
-        for i, lines in enumerate(cells[:-1]):
-            widths[i] = max([widths[i], *map(_width, lines)])
+        for at in list(cells)[:-1]:
+            widths[at] = max([widths[at], *map(_width, cells[at])])
     out = _lines(outside)
     for cells in grid:
-        for k in range(max(map(len, cells), default=0)):
-            texts = [lines[k] if k < len(lines) else "" for lines in cells]
-            padded = [text + " " * (widths[i] - _width(text)) for i, text in enumerate(texts)]
-            out.append("  ".join(padded).rstrip())
+        shown = [(cells.get(at, []), width) for at, width in widths.items() if cells and at <= max(cells)]
+        for k in range(max(map(len, cells.values()), default=0)):
+            texts = [(lines[k] if k < len(lines) else "", width) for lines, width in shown]
+            out.append("  ".join(text + " " * (width - _width(text)) for text, width in texts).rstrip())
     return out
 
 
+def _number(node: Node, name: str, default: int) -> int:
+    """A whole number given as an attribute; longer ones than nine digits do not count."""
+    value = node.attrs.get(name) or ""
+    return int(value) if value.isascii() and value.isdigit() and len(value) < 10 else default
+
+
 def _wrapped(node: Node) -> Node:
     outer = Node("td", {})
     outer.children.append(node)

@@ -89,6 +89,10 @@ def test_pages_keep_their_layout(spark):
         ("<table><td>1<td>2<tr><td>3<td>4</table>", "1  2\n3  4"),
         ("<table><colgroup><col><tr><td>1<td>22<tr><td>333<td>4</table>", "1    22\n333  4"),
         ("<table><tbody><div>Note</div><tr><td>1</table>", "Note\n1"),
+        ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td>f<td>g<td>h</table>", "a  b  c\n   d  e\nf  g  h"),
+        ("<table><tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d</table>", "a  b\n   c\n   d"),
+        ("<table><tr><td colspan=200>a<td>b<tr><td>c<td>d</table>", "a    b\nc  d"),
+        (f"<table><tr><td colspan={'9' * 5000}>a<td>b</table><ol start={'9' * 5000}><li>c</ol>", "a  b\n\n1. c"),
         ("<div>a <svg/>b <svg><path/><g/></svg>c</div>d", "a b c\nd"),
         ("<div/>a<p hidden/>b<p>c", "a\n\nc"),
     ],
