@@ -22,18 +22,25 @@ from marketlane.session import ship_package
 
 # Words a shingle has; shorter windows are one shingle.
 SHINGLE_WORDS = 5
-# Benchmark rows held in memory at once.  A larger benchmark is joined in several blocks.
-BLOCK_ROWS = 20_000
+# Bytes of benchmark text held in memory at once.  A larger benchmark is joined in several blocks.
+BLOCK_BYTES = 4_000_000
+# Item ids put into one batch of results, or those of one document if it has more.
+BATCH_ITEMS = 500_000
 
 FOUND = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 
 
 @dataclass
 class _Windows:
-    """Windows of one length: their words, items, and the shingle that is looked up first."""
+    """Different windows of one length, and the shingle of each that is looked up first.
+
+    Window ``i`` belongs to ``items[first[i]:last[i]]``.
+    """
 
     words: np.ndarray
-    item: np.ndarray
+    items: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
     key: np.ndarray
     key_at: np.ndarray
 
@@ -57,30 +64,31 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10)
         {"n_words": F.lit(0).cast("long"), "hits": F.array().cast(FOUND), "items": F.array().cast("array<string>")}
     )
     for block in _blocks(benchmark):
-        items = block.toArrow()
-        windows = _windows(items["text"].combine_chunks(), window)
-        counts = _shingle_counts(docs, windows)
-        _choose_keys(windows, counts)
-        out = _search(out, windows, items["item_id"].to_pylist())
+        items = block.toArrow().sort_by("item_id")
+        ids = items["item_id"].combine_chunks().dictionary_encode()  # in the order of the ids
+        windows = _windows(items["text"].combine_chunks(), ids.indices.to_numpy(), window)
+        windows = _choose_keys(windows, *_shingle_counts(docs, windows))
+        out = _search(out, windows, ids.dictionary)
     return out
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[DataFrame]:
-    """The usable rows of the benchmark in blocks of about ``BLOCK_ROWS``; at least one."""
+    """The usable rows of the benchmark in blocks of about ``BLOCK_BYTES``; at least one."""
     rows = benchmark.where("item_id is not null and text is not null").select(
         F.col("item_id").cast("string").alias("item_id"), "text"
-    )
-    n = max(1, -(-rows.count() // BLOCK_ROWS))
+    ).distinct()
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n = max(1, -(-size // BLOCK_BYTES))
     for i in range(n):
         yield rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == i)
 
 
-def _windows(texts: pa.Array, window: int) -> list[_Windows]:
-    """All windows of the items, grouped by their length, each wording and item once."""
+def _windows(texts: pa.Array, item_of_text: np.ndarray, window: int) -> list[_Windows]:
+    """All windows of the items, grouped by their length, each wording once."""
     if not len(texts):
         return []
     split = W.split_words(texts, W.ASCII_NON_WORD, fold_case=True)
-    item, size = split.row_of_word(), np.diff(split.rows)
+    item, size = item_of_text[split.row_of_word()], np.diff(split.rows)
     groups = []
     for length in range(1, window + 1):
         if length == window:
@@ -89,8 +97,11 @@ def _windows(texts: pa.Array, window: int) -> list[_Windows]:
             at = split.rows[:-1][size == length]
         if len(at):
             words = split.hashes[at[:, None] + np.arange(length)]
-            both = np.unique(np.column_stack([words, item[at].astype(np.uint64)]), axis=0)
-            groups.append(_Windows(both[:, :-1], both[:, -1].astype(np.int64), np.zeros(0), np.zeros(0)))
+            order = np.lexsort((item[at], *words.T))
+            words, items = words[order], item[at][order].astype(np.int32)
+            first = np.flatnonzero(np.r_[True, (words[1:] != words[:-1]).any(axis=1)])
+            none = np.zeros(0, dtype=np.int64)
+            groups.append(_Windows(words[first], items, first, np.r_[first[1:], len(items)], none, none))
     return groups
 
 
@@ -103,8 +114,8 @@ def _shingles(group: _Windows) -> np.ndarray:
     return flat[starts]
 
 
-def _shingle_counts(docs: DataFrame, windows: list[_Windows]) -> dict[int, int]:
-    """How often the corpus holds each shingle of the benchmark."""
+def _shingle_counts(docs: DataFrame, windows: list[_Windows]) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of the windows that the corpus holds, ascending, and how often it does."""
     wanted: dict[int, np.ndarray] = {}
     for group in windows:
         size = min(SHINGLE_WORDS, group.words.shape[1])
@@ -126,7 +137,9 @@ def _shingle_counts(docs: DataFrame, windows: list[_Windows]) -> dict[int, int]:
             )
 
     rows = docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).toArrow()
-    return dict(zip(rows["shingle"].to_numpy().view(np.uint64).tolist(), rows["n"].to_pylist(), strict=True))
+    seen = rows["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(seen)
+    return seen[order], rows["n"].to_numpy()[order]
 
 
 def _look_up(split: W.Words, keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,20 +156,26 @@ def _look_up(split: W.Words, keys: np.ndarray, size: int) -> tuple[np.ndarray, n
     return at[whole], place[whole]
 
 
-def _choose_keys(windows: list[_Windows], counts: dict[int, int]) -> None:
-    """Give each window its rarest shingle as key and sort the windows by it."""
+def _choose_keys(windows: list[_Windows], seen: np.ndarray, counts: np.ndarray) -> list[_Windows]:
+    """Give each window its rarest shingle as key and sort by it; windows with an unseen one cannot occur and go."""
+    kept = []
     for group in windows:
         shingles = _shingles(group)
-        often = np.array([counts.get(x, 0) for x in shingles.ravel().tolist()]).reshape(shingles.shape)
+        place = np.searchsorted(seen, shingles)
+        often = np.where(np.r_[seen, 0][place] == shingles, np.r_[counts, 0][place], 0)
         at = np.lexsort((shingles, often), axis=1)[:, 0]
-        key = shingles[np.arange(len(at)), at]
+        row = np.arange(len(at))
+        key = shingles[row, at]
         order = np.argsort(key, kind="stable")
-        group.words, group.item, group.key, group.key_at = group.words[order], group.item[order], key[order], at[order]
+        order = order[often[row, at][order] > 0]
+        if len(order):
+            kept.append(_Windows(group.words[order], group.items, group.first[order], group.last[order], key[order], at[order]))
+    return kept
 
 
-def _search(docs: DataFrame, windows: list[_Windows], items: list[str]) -> DataFrame:
+def _search(docs: DataFrame, windows: list[_Windows], ids: pa.Array) -> DataFrame:
     """Add what one block of the benchmark finds to the last three columns."""
-    shared = docs.sparkSession.sparkContext.broadcast((windows, items))
+    shared = docs.sparkSession.sparkContext.broadcast((windows, ids))
     schema, width = docs.schema, len(docs.columns)
     names = docs.columns
 
@@ -167,7 +186,7 @@ def _search(docs: DataFrame, windows: list[_Windows], items: list[str]) -> DataF
                 split = W.split_words(part.column("text"), W.ASCII_NON_WORD, fold_case=True)
                 spans, found = _matches(split, groups)
                 row = split.row_of_word()
-                hits, named = part.column(width - 2).to_pylist(), part.column(width - 1).to_pylist()
+                hits = part.column(width - 2).to_pylist()
                 marks = np.zeros(len(split.hashes) + 1, dtype=np.int64)
                 np.add.at(marks, spans[:, 0], 1)
                 np.add.at(marks, spans[:, 1], -1)
@@ -179,27 +198,47 @@ def _search(docs: DataFrame, windows: list[_Windows], items: list[str]) -> DataF
                         covered[span["start"] : span["end"]] = True
                     edges = np.flatnonzero(np.diff(np.r_[False, covered, False])).reshape(-1, 2)
                     hits[i] = [{"start": a, "end": b} for a, b in edges.tolist()]
-                for i, item in np.unique(np.column_stack([row[spans[:, 0]], found]), axis=0).tolist():
-                    named[i].append(ids[item])
-                named = [sorted(set(x)) for x in named]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        *part.columns[: width - 3],
-                        pa.array(np.diff(split.rows).astype(np.int64)),
-                        pa.array(hits, part.column(width - 2).type),
-                        pa.array(named, part.column(width - 1).type),
-                    ],
-                    names=names,
-                )
+                changed = part.set_column(width - 3, names[-3], pa.array(np.diff(split.rows).astype(np.int64)))
+                changed = changed.set_column(width - 2, names[-2], pa.array(hits, part.column(width - 2).type))
+                at = 0
+                for named in _items(row[spans[:, 0]], found, groups, ids, part.column(width - 1)):
+                    yield changed.slice(at, len(named)).set_column(width - 1, names[-1], named)
+                    at += len(named)
 
     return docs.mapInArrow(run, schema)
 
 
+def _items(row: np.ndarray, found: np.ndarray, groups: list[_Windows], ids: pa.Array, before: pa.Array) -> Iterator[pa.Array]:
+    """Item ids of each document, those of earlier blocks included, in runs of documents.
+
+    ``found`` has the group and the number of the window that was found in each ``row``.
+    """
+    pairs = np.unique(np.column_stack([row, found]), axis=0)
+    cut = np.searchsorted(pairs[:, 0], np.arange(len(before) + 1))
+    named: list[np.ndarray] = []
+    start = total = 0
+    for i in range(len(before)):
+        mine = np.zeros(len(ids) if cut[i] < cut[i + 1] else 0, dtype=bool)
+        for _, group, window in pairs[cut[i] : cut[i + 1]].tolist():
+            of = groups[group]
+            mine[of.items[of.first[window] : of.last[window]]] = True
+        named.append(np.flatnonzero(mine))
+        total += len(named[-1])
+        if total >= BATCH_ITEMS or i == len(before) - 1:
+            offsets = np.r_[0, np.cumsum([len(x) for x in named])].astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(offsets), ids.take(pa.array(np.concatenate(named))))
+            earlier = before.slice(start, len(named))
+            if len(earlier.flatten()):
+                lists = pa.array([sorted({*a, *b}) for a, b in zip(earlier.to_pylist(), lists.to_pylist(), strict=True)], lists.type)
+            yield lists.cast(before.type)
+            named, start, total = [], i + 1, 0
+
+
 def _matches(split: W.Words, groups: list[_Windows]) -> tuple[np.ndarray, np.ndarray]:
-    """Word ranges that equal a window, and the window's item."""
-    spans, items = [np.zeros((0, 2), dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    """Word ranges that equal a window, and the group and number of the window."""
+    spans, found = [np.zeros((0, 2), dtype=np.int64)], [np.zeros((0, 2), dtype=np.int64)]
     row, room = split.row_of_word(), split.room()
-    for group in groups:
+    for number, group in enumerate(groups):
         length = group.words.shape[1]
         keys, first = np.unique(group.key, return_index=True)
         many = np.diff(np.r_[first, len(group.key)])
@@ -217,5 +256,5 @@ def _matches(split: W.Words, groups: list[_Windows]) -> tuple[np.ndarray, np.nda
         for k in range(length):
             same &= split.hashes[np.minimum(start + k, len(split.hashes) - 1)] == group.words[window, k]
         spans.append(np.column_stack([start[same], start[same] + length]))
-        items.append(group.item[window[same]])
-    return np.concatenate(spans), np.concatenate(items)
+        found.append(np.column_stack([np.full(same.sum(), number), window[same]]))
+    return np.concatenate(spans), np.concatenate(found)

@@ -69,9 +69,9 @@ def test_white_space_outside_removed_passages_stays(spark):
     assert got == {1: rows[0][1], 2: " a\n\n\n\n\tb  c\n", 3: "\t", 4: "x\n"}
 
 
-@pytest.mark.parametrize("block_rows", [20_000, 2])
-def test_benchmark_overlap_matches_brute_force(spark, monkeypatch, block_rows):
-    monkeypatch.setattr("marketlane.llm.benchmark_overlap.BLOCK_ROWS", block_rows)
+@pytest.mark.parametrize("block_bytes", [4_000_000, 900])
+def test_benchmark_overlap_matches_brute_force(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr("marketlane.llm.benchmark_overlap.BLOCK_BYTES", block_bytes)
     rows = _made_up(2, 40)
     items = [(1, rows[4][1][10:200].upper()), (2, "w1-w2"), (3, None), (4, "..."), (None, rows[5][1]), (5, rows[7][1]), (5, rows[7][1])]
 
@@ -105,6 +105,14 @@ def test_benchmark_text_at_both_ends_of_neighbouring_documents(spark):
     assert got == {1: [(0, 10)], 2: [(0, 10)], 3: [(0, 10), (12, 22)], 4: [(0, 10)]}
 
 
+def test_items_that_share_a_template(spark):
+    template = " ".join(f"t{i}" for i in range(14))
+    items = spark.range(20_000).selectExpr("id as item_id", f"concat('{template} ', id) as text")
+    docs = spark.range(200).selectExpr("id as doc_id", f"concat('{template} end', id) as text")
+    found = find_benchmark_text(docs, items).selectExpr("n_words", "hits", "size(items) as n", "items[0] as low", "items[19999] as high")
+    assert [tuple(r) for r in found.distinct().collect()] == [(15, [(0, 14)], 20_000, "0", "9999")]
+
+
 def _edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
