@@ -1,6 +1,7 @@
 """Near-duplicate vectors: spherical k-means cells, compared block by block.
 
-Two cells are left out only if the angles between and within them rule out a link.
+Each vector goes to its nearest cells under two independent sets of centres, and is
+compared with the vectors it shares a cell with.
 """
 
 from __future__ import annotations
@@ -20,21 +21,24 @@ from marketlane.session import ship_package
 
 # Rows the cell centres are fitted on; all rows are then placed and compared.
 FIT_ROWS = 20_000
-# Vectors a cell should hold, and most cells there are.
-CELL_ROWS = 1_000
+# Vectors that are nearest to a cell, on average, and most cells of a set.
+CELL_ROWS = 250
 MOST_CELLS = 2_048
+# Cells of each set that a vector goes to.
+NEAREST = 4
 # Vectors of one cell that a task holds on either side of a comparison.
 BLOCK_ROWS = 2_000
 
 
-def link_near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
+def link_near_vectors(vectors: DataFrame, cosine: float = 0.9, exact: bool = False) -> DataFrame:
     """Link vectors that point almost the same way, and group the linked ones.
 
     ``vectors`` has ``vec_id`` (long) and ``embedding`` (array of float or double).
-    All links are found, in double precision; where the vectors form no clusters that
-    takes time that grows with the square of their number.  Vectors of different
-    lengths never link.  Returns one row per row
-    of ``vectors``: ``vec_id``, ``n_links`` (other ids with a cosine of at least
+    Cosines are taken in double precision.  A pair is missed if it shares none of its
+    ``NEAREST`` cells in either set of centres, which is rare for near vectors.  With
+    ``exact`` no pair is missed: vectors go to one cell, and two cells are left out only if
+    the angles between and within them rule out a link, so time may grow with the square of
+    the table.  Vectors of different lengths never link.  Returns one row per row of ``vectors``: ``vec_id``, ``n_links`` (other ids with a cosine of at least
     ``cosine``), ``component_id`` (smallest id reachable by links, itself included)
     and ``kept`` (true for that smallest one).
 
@@ -54,7 +58,7 @@ def link_near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     single = saved(firsts.join(copies, ["key", "check"]).select("key", "check", "copies", "v.*"))
 
     lengths = [row[0] for row in single.select(F.size("embedding")).distinct().collect()]
-    found = [_links(single.where(F.size("embedding") == n), cosine) for n in lengths]
+    found = [_links(single.where(F.size("embedding") == n), cosine, exact) for n in lengths]
     if not found:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     links = saved(reduce(DataFrame.union, found))
@@ -88,9 +92,9 @@ def _unit(embeddings: pa.Array) -> np.ndarray:
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
 
-def fit_cells(units: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
+def fit_cells(units: np.ndarray, cells: int, seed: int = 0, rounds: int = 8) -> np.ndarray:
     """Centres of spherical k-means over unit vectors; they have unit length too."""
-    rng = np.random.default_rng(0)
+    rng = np.random.default_rng(seed)
     centres = units[rng.permutation(len(units))[:cells]]
     for _ in range(rounds):
         nearest = np.concatenate([(units[i : i + 4096] @ centres.T).argmax(axis=1) for i in range(0, len(units), 4096)])
@@ -103,50 +107,74 @@ def fit_cells(units: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
-def _links(single: DataFrame, cosine: float) -> DataFrame:
+def nearest_cells(near: np.ndarray, sets: int) -> np.ndarray:
+    """For each row of cosines to all centres its ``NEAREST`` cells of each set, ascending."""
+    size = near.shape[1] // sets
+    best = [np.argpartition(-near[:, i * size : (i + 1) * size], NEAREST - 1, axis=1)[:, :NEAREST] + i * size for i in range(sets)]
+    return np.sort(np.concatenate(best, axis=1), axis=1)
+
+
+def _links(single: DataFrame, cosine: float, exact: bool) -> DataFrame:
     """For each linked vector and block how many ids it met, and the least id of its set there."""
     spark = single.sparkSession
     cells = min(MOST_CELLS, max(1, math.ceil(single.count() / CELL_ROWS)))
     sample = single.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id")).limit(FIT_ROWS).toArrow()
-    centres = fit_cells(_unit(sample["embedding"].combine_chunks()), cells)
+    units = _unit(sample["embedding"].combine_chunks())
+    cells = min(cells, len(units))
+    if cells <= NEAREST:
+        cells, exact = 1, True  # every vector would go to every cell
+    sets = 1 if exact else 2
+    centres = np.concatenate([fit_cells(units, cells, seed) for seed in range(sets)])
     shared = spark.sparkContext.broadcast(centres)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                near = _unit(batch.column("embedding")) @ shared.value.T
-                cell = near.argmax(axis=1)
-                angle = np.arccos(np.clip(near[np.arange(len(cell)), cell], -1, 1))
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(cell.astype(np.int32)), pa.array(angle)], names=[*batch.schema.names, "cell", "angle"]
-                )
-
+            for at in range(0, batch.num_rows, 1_000):
+                part = batch.slice(at, 1_000)
+                near = _unit(part.column("embedding")) @ shared.value.T
+                placed = near.argmax(axis=1)[:, None] if exact else nearest_cells(near, sets)
+                offsets = np.arange(len(placed) + 1, dtype=np.int32) * placed.shape[1]
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(placed.ravel().astype(np.int32)))
+                angle = np.arccos(np.clip(near.max(axis=1), -1, 1))
+                yield pa.RecordBatch.from_arrays([*part.columns, lists, pa.array(angle)], names=[*part.schema.names, "cells", "angle"])
+
+    embedding = single.schema["embedding"].dataType.simpleString()
     placed = saved(
         single.select("vec_id", "copies", "embedding").mapInArrow(
-            place, f"vec_id long, copies long, embedding {single.schema['embedding'].dataType.simpleString()}, cell int, angle double"
+            place, f"vec_id long, copies long, embedding {embedding}, cells array<int>, angle double"
         )
     )
     # Cells that hold too many vectors for one task are cut into blocks.
-    found = placed.groupBy("cell").agg(F.max("angle").alias("reach"), F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    found = found.orderBy("cell").toArrow()  # at most MOST_CELLS rows
-    meets = spark.createDataFrame(_meetings(found, centres, cosine), "cell int, first int, blocks int, others array<int>")
+    found = placed.select("angle", F.explode("cells").alias("cell")).groupBy("cell")
+    found = found.agg(F.max("angle").alias("reach"), F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    found = found.orderBy("cell").toArrow()  # at most MOST_CELLS rows for each set
+    meets = spark.createDataFrame(_meetings(found, centres, cosine, exact), "cell int, first int, blocks int, others array<int>")
     paired = (
-        placed.join(F.broadcast(meets), "cell")
+        placed.withColumn("cell", F.explode("cells"))
+        .join(F.broadcast(meets), "cell")
         .withColumn("block", F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode("others"))
-        .select(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "vec_id", "copies", "embedding")
+        .select(
+            F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+            "block", "cell", "cells", "vec_id", "copies", "embedding",
+        )
     )
 
     def compare(group: pa.Table) -> pa.Table:
-        return _compare(group, cosine)
+        return _compare(group, cosine, exact)
 
     return paired.groupBy("low", "high").applyInArrow(compare, "vec_id long, n_links long, lead long")
 
 
-def _meetings(found: pa.Table, centres: np.ndarray, cosine: float) -> list[tuple[int, int, int, list[int]]]:
-    """For each cell its first block, its number of blocks, and all blocks that may hold links to it."""
+def _meetings(found: pa.Table, centres: np.ndarray, cosine: float, exact: bool) -> list[tuple[int, int, int, list[int]]]:
+    """For each cell its first block, its number of blocks, and the blocks to compare with it.
+
+    These are its own ones, or with ``exact`` all that may hold links to it.
+    """
     cell, reach, blocks = (found[name].to_numpy() for name in ("cell", "reach", "blocks"))
     first = np.cumsum(blocks) - blocks
+    if not exact:
+        return [(int(c), int(f), int(n), list(range(f, f + n))) for c, f, n in zip(cell, first, blocks, strict=True)]
     owner = np.repeat(np.arange(len(cell)), blocks)
     # Angles obey the triangle inequality; the margin is far above their rounding errors.
     apart = np.arccos(np.clip(centres[cell] @ centres[cell].T, -1, 1))
@@ -154,15 +182,23 @@ def _meetings(found: pa.Table, centres: np.ndarray, cosine: float) -> list[tuple
     return [(int(c), int(first[i]), int(blocks[i]), np.flatnonzero(near[i][owner]).tolist()) for i, c in enumerate(cell)]
 
 
-def _compare(group: pa.Table, cosine: float) -> pa.Table:
-    """All links between two blocks, or within one block."""
+def _compare(group: pa.Table, cosine: float, exact: bool) -> pa.Table:
+    """All links between two blocks, or within one block, that no earlier cell has too."""
     group = group.combine_chunks()
     low, high = (group[name][0].as_py() for name in ("low", "high"))
     ids, copies = group["vec_id"].to_numpy(), group["copies"].to_numpy()
     units = _unit(group["embedding"].combine_chunks())
     block = group["block"].to_numpy()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    a, b = np.nonzero(units[left] @ units[right].T >= cosine)
+    near = units[left] @ units[right].T >= cosine
+    if not exact:
+        cells = group["cells"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        row, column = np.nonzero(cells < group["cell"][0].as_py())
+        known, place = np.unique(cells[row, column], return_inverse=True)
+        earlier = np.zeros((len(ids), len(known)), dtype=np.float32)
+        earlier[row, place] = 1
+        near &= earlier[left] @ earlier[right].T == 0
+    a, b = np.nonzero(near)
     a, b = left[a], right[b]
     if low == high:
         a, b = a[a < b], b[a < b]

@@ -193,9 +193,14 @@ def test_vector_links_do_not_depend_on_the_number_of_cells(spark, monkeypatch):
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     expected = (unit @ unit.T >= 0.9).sum(axis=1) - 1
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    got = {r.vec_id: r.n_links for r in link_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in link_near_vectors(table, exact=True).collect()}
     assert expected.sum() > 1000
     assert got == dict(enumerate(expected.tolist()))
+    # Without that promise some pairs may be missed, but none is made up or counted twice.
+    quick = {r.vec_id: r.n_links for r in link_near_vectors(table).collect()}
+    assert all(quick[i] <= got[i] for i in got)
+    assert sum(quick.values()) >= 0.98 * expected.sum()
 
 
 def test_tokens_equal_the_library_and_decode_to_the_text(spark):
