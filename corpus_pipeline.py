@@ -19,6 +19,16 @@ from marketlane.llm.storage import saved
 from marketlane.session import read_table
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text``, and all other columns in one, so that no result replaces one of them."""
+    return docs.select("doc_id", "text", F.struct(*(name for name in docs.columns if name not in ("doc_id", "text"))).alias("others"))
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Packed rows with the columns of ``docs`` again."""
+    return packed.select("doc_id", "text", "others.*").select(docs.columns)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; null and empty texts are scored too.
 
@@ -27,7 +37,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
     if not len(model.feature):
         return docs
-    return score_quality(docs, model).where(F.col("score") >= GOOD_QUALITY).select(docs.columns)
+    return _unpacked(score_quality(_packed(docs), model).where(F.col("score") >= GOOD_QUALITY), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,19 +49,22 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has; documents of which nothing is left go."""
-    left = remove_repeated_passages(docs).where("n_removed < n_words or n_words = 0")
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Cut passages that an earlier document has; documents of which nothing is left go.
+
+    Null and empty texts stay as they are.
+    """
+    left = _unpacked(remove_repeated_passages(_packed(docs)).where("n_removed < n_words or n_words = 0"), docs)
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a window of a benchmark item."""
-    found = find_benchmark_text(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(F.size("hits") == 0).select(docs.columns)
+    """Drop documents that hold a window of a benchmark item; null and empty texts hold none."""
+    found = find_benchmark_text(_packed(docs), read_table(spark, sf_dir, "benchmark"))
+    return _unpacked(found.where(F.size("hits") == 0), docs)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text again."""
+    """Token ids of each document, and whether they decode to its text again; null text has no tokens."""
     words = vocabulary()
     text = F.coalesce("text", F.lit("")).cast("binary")
     return decode(encode(docs, words), words).select(
