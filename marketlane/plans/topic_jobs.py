@@ -330,15 +330,23 @@ def migrate_topic_to_latest_schema(spark: SparkSession, tables_dir: str) -> Data
     return migrated
 
 
-def schema_compatibility_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+def schema_compatibility_check(
+    spark: SparkSession, tables_dir: str, candidate: str | None = None, out: str | None = None
+) -> DataFrame:
     """Check each subject's latest schema against every earlier version and the topic's data.
 
     For every earlier version the schemas are resolved (reader = latest); the
     framed review messages written under that version's id are then decoded
-    with the latest schema as reader, counting those that read back.  The
-    latest schema is (re)registered only if every check passes.
+    with the latest schema as reader, counting those that read back.
+
+    ``candidate`` is a new schema for the framed reviews, checked as if it were their latest
+    version.  If all schemas can be resolved, the registry with it is saved in ``out`` (by
+    default a new folder), where later runs find it; otherwise nothing is registered.
     """
-    reg = registry(spark, tables_dir)
+    out = out or run_dir(spark, "checked_schemas")
+    reg = lasting_registry(spark, tables_dir, out)
+    if candidate is not None:
+        reg.register(REVIEW_SUBJECT, candidate)  # lasts only if it is saved below
     rows = []
     for subject in reg.subjects():
         latest = reg.latest(subject)
@@ -357,7 +365,9 @@ def schema_compatibility_check(spark: SparkSession, tables_dir: str) -> DataFram
     )
     latest_review = reg.latest(REVIEW_SUBJECT)
     earlier_ids = {e.schema_id: e.schema_json for e in reg.versions(REVIEW_SUBJECT)}
-    flagged = pl.framed_decode(_framed(spark, tables_dir), earlier_ids, latest_review.schema_json, on_error="flag", fields=[])
+    unreadable = {r[2] for r in rows if r[0] == REVIEW_SUBJECT and not r[5]}
+    writers = {i: schema for i, schema in earlier_ids.items() if i not in unreadable}
+    flagged = pl.framed_decode(_framed(spark, tables_dir), writers, latest_review.schema_json, on_error="flag", fields=[])
     per_id = flagged.where(F.col("schema_id").isin(list(earlier_ids))).groupBy(F.col("schema_id").alias("writer_id")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("reject_reason").isNull()).alias("readable"),
@@ -368,8 +378,7 @@ def schema_compatibility_check(spark: SparkSession, tables_dir: str) -> DataFram
         F.coalesce("readable", F.lit(0)).alias("readable"),
     )
     if all(r[5] for r in rows):
-        for subject in reg.subjects():
-            reg.register(subject, reg.latest(subject).schema_json)
+        reg.save(spark, f"{out}/{new_run()}")
     return result
 
 

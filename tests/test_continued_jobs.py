@@ -1,5 +1,6 @@
 """Jobs that go on from earlier runs: streams read only new messages, topics and schemas last."""
 
+import json
 import os
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlane.operators import payloads as pl
 from marketlane.plans import stream_jobs, topic_jobs
-from marketlane.plans.common import RAW_REVIEW_SUBJECT, registry
+from marketlane.plans.common import RAW_REVIEW_SUBJECT, REVIEW_SUBJECT, registry
 from marketlane.session import run_dir
 from marketlane.sources.registry import SchemaRegistry
 
@@ -68,3 +69,26 @@ def test_topics_and_registered_schemas_last(spark, small):
     topic = run_dir(spark, "test_profit")
     once = topic_jobs.profit_to_framed_topic(spark, small, topic).count()
     assert topic_jobs.profit_to_framed_topic(spark, small, topic).count() == 2 * once
+
+
+def test_a_new_schema_is_registered_only_if_it_reads_earlier_messages(spark, small):
+    """Both new schemas are made up for the test: one field more, without and with a default."""
+    out = run_dir(spark, "test_checked_schemas")
+    latest = registry(spark, small).latest(REVIEW_SUBJECT)
+    before = topic_jobs.schema_compatibility_check(spark, small).where(F.col("subject") == REVIEW_SUBJECT).collect()
+
+    def check(field):
+        schema = json.loads(latest.schema_json)
+        schema["fields"].append(field)
+        rows = topic_jobs.schema_compatibility_check(spark, small, json.dumps(schema), out).where(F.col("subject") == REVIEW_SUBJECT).collect()
+        assert {r.reader_version for r in rows} == {latest.version + 1}
+        return {r.writer_version: r for r in rows}
+
+    refused = check({"name": "shop", "type": "string"})
+    assert not any(r.schemas_compatible or r.readable for r in refused.values())
+    assert not os.path.exists(out)
+    accepted = check({"name": "shop", "type": "string", "default": "none"})
+    assert all(r.schemas_compatible for r in accepted.values())
+    assert all(accepted[r.writer_version].readable == r.readable for r in before)
+    assert sum(r.readable for r in accepted.values()) > 0
+    assert SchemaRegistry.load(spark, f"{out}/*").latest(REVIEW_SUBJECT).version == latest.version + 1
