@@ -2,9 +2,10 @@
 
 A sketch keeps the smallest few of a document's word k-mers, in text order, so two
 documents share one when they agree in wording and in its order: that is, when
-few edits lead from one to the other.  A document is compared with the first and the last
-one that have the same sketch, never with all of them, so large groups cost no more per
-document than small ones; a banded alignment of the words decides.
+few edits lead from one to the other.  A document is first compared with the first and the
+last one that have the same sketch, which puts most copies into their groups.  Then all pairs
+that share a sketch and are still in different groups follow, but for those that have too few
+pairs of neighbouring words in common.  A banded alignment of the words decides.
 """
 
 from __future__ import annotations
@@ -30,8 +31,14 @@ SKETCHES = 32
 ORDERS = 4
 # Words to either side of the diagonal in the first alignment; pairs and words aligned at once.
 NARROW_BAND = 24
+# Numbers that stand for pairs of neighbouring words.
+MARKS = 1 << 12
+# Texts of a sketch, about, that are compared with each other in one piece.
+BLOCK_TEXTS = 500
 ALIGNED_PAIRS = 2_000
 ALIGNED_WORDS = 1_000_000
+# Pairs, about, of one task.  Spark would size tasks by bytes, which say little here.
+TASK_PAIRS = 5_000
 
 
 def near_copy_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -53,11 +60,14 @@ def near_copy_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     sketched = saved(_sketch(known))
     # Equal word sequences are one text from here on, however many copies it has.
     texts = saved(
-        sketched.groupBy("key", "check").agg(F.min(F.struct("doc_id", "n_words", "sketches")).alias("t")).select("key", "check", "t.*")
+        sketched.groupBy("key", "check").agg(F.min(F.struct("doc_id", "n_words", "marks", "sketches")).alias("t")).select("key", "check", "t.*")
     )
-    members = texts.select(F.col("doc_id").alias("member"), "n_words", F.explode("sketches").alias("sketch"))
-    links = _linked(known, saved(_pairs_with_ends(members, similarity)), similarity)
-    groups = connected_components(links)
+    shared = saved(_shared_sketches(texts))
+    tried = saved(_pairs_with_ends(shared, similarity))
+    groups = saved(connected_components(_linked(known, tried, similarity)))
+    rest = saved(_pairs_apart(shared, texts, groups, similarity).join(tried, ["a", "b"], "left_anti"))
+    links = _linked(known, rest, similarity)
+    groups = connected_components(links.union(groups.select("node", "component")))
 
     copies = sketched.select("doc_id", "key", "check").join(
         texts.select("key", "check", F.col("doc_id").alias("node")), ["key", "check"]
@@ -85,6 +95,8 @@ def _sketch(docs: DataFrame) -> DataFrame:
                 sizes = np.diff(split.rows)
                 some = np.flatnonzero(sizes)
                 low, high = split.rows[some], split.rows[some + 1]
+                codes = (split.hashes >> np.uint64(32)).astype(np.uint32)
+                marks = [_marks(codes[a:b]) for a, b in zip(low.tolist(), high.tolist(), strict=True)]
                 sketches = [
                     _order_min_hash(split.hashes[a:b], seeds) for a, b in zip(low.tolist(), high.tolist(), strict=True)
                 ]
@@ -94,12 +106,25 @@ def _sketch(docs: DataFrame) -> DataFrame:
                         pa.array(sizes[some].astype(np.int32)),
                         pa.array(W.range_hashes(split.hashes, low, high).view(np.int64)),
                         pa.array(W.range_hashes(W.mix(split.hashes), low, high).view(np.int64)),
+                        pa.array(marks, pa.binary()),
                         pa.array(sketches, pa.list_(pa.int64())),
                     ],
-                    names=["doc_id", "n_words", "key", "check", "sketches"],
+                    names=["doc_id", "n_words", "key", "check", "marks", "sketches"],
                 )
 
-    return docs.mapInArrow(run, "doc_id long, n_words int, key long, check long, sketches array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_words int, key long, check long, marks binary, sketches array<long>")
+
+
+def _marks(codes: np.ndarray) -> bytes:
+    """Which of the numbers below ``MARKS`` stand for neighbouring words of a text, as bits."""
+    found = np.zeros(MARKS, dtype=bool)
+    found[_neighbours(codes) % MARKS] = True
+    return np.packbits(found).tobytes()
+
+
+def _neighbours(codes: np.ndarray) -> np.ndarray:
+    """A number for each two neighbouring words, given as 32-bit numbers."""
+    return (codes[:-1] * np.uint32(0x9E3779B1) + codes[1:]) * np.uint32(0x85EBCA6B) >> np.uint32(16)
 
 
 def _order_min_hash(hashes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -131,24 +156,27 @@ def _near_in_length(similarity: float) -> F.Column:
     return F.least("a_words", "b_words") >= similarity * F.greatest("a_words", "b_words")
 
 
-def _pairs_with_ends(members: DataFrame, similarity: float) -> DataFrame:
-    """Each text paired with the first and the last one of every sketch it has.
+def _shared_sketches(texts: DataFrame) -> DataFrame:
+    """Each text and sketch that another text has too, with the first and the last text there.
 
     A sketch orders its texts by their ids with some bits flipped.  Which bits depends on
     the sketch, so texts that meet in many sketches are compared with different ends there.
     """
+    members = texts.select(F.col("doc_id").alias("member"), "n_words", F.explode("sketches").alias("sketch")).distinct()
     flipped = F.xxhash64(F.pmod("sketch", F.lit(ORDERS)))
     member = F.struct(F.col("member").bitwiseXOR(flipped).alias("place"), "n_words")
     ends = (
         members.groupBy("sketch")
-        .agg(F.min(member).alias("first"), F.max(member).alias("last"))
+        .agg(F.min(member).alias("first"), F.max(member).alias("last"), F.count("*").alias("texts"))
         .where("first.place < last.place")
     )
-    pairs = members.join(saved(ends), "sketch").select(
-        F.col("member").alias("b"),
-        F.col("n_words").alias("b_words"),
-        flipped.alias("flipped"),
-        F.explode(F.array("first", "last")).alias("end"),
+    return members.join(saved(ends), "sketch").withColumn("flipped", flipped)
+
+
+def _pairs_with_ends(shared: DataFrame, similarity: float) -> DataFrame:
+    """Each text paired with the first and the last one of every sketch it has."""
+    pairs = shared.select(
+        F.col("member").alias("b"), F.col("n_words").alias("b_words"), "flipped", F.explode(F.array("first", "last")).alias("end")
     )
     return (
         pairs.select("b", "b_words", F.col("end.place").bitwiseXOR(F.col("flipped")).alias("a"), F.col("end.n_words").alias("a_words"))
@@ -158,11 +186,72 @@ def _pairs_with_ends(members: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def _pairs_apart(shared: DataFrame, texts: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of texts that share a sketch but no group, unless their marks rule a link out.
+
+    The texts of a frequent sketch are cut into blocks, and each two blocks are compared in a
+    place of their own, so no task holds them all.
+    """
+    component = F.coalesce("component", "member").alias("component")
+    placed = shared.join(groups.withColumnRenamed("node", "member"), "member", "left").select("sketch", "member", "texts", component)
+    several = placed.groupBy("sketch").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    blocks = F.ceil(F.col("texts") / BLOCK_TEXTS)
+    block = F.pmod(F.xxhash64("member"), blocks)
+    cells = (
+        placed.join(several.select("sketch"), "sketch")
+        .select("sketch", "member", "component", block.alias("one"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+        .select("member", "component", F.xxhash64("sketch", F.least("one", "other"), F.greatest("one", "other")).alias("cell"))
+        .join(texts.select(F.col("doc_id").alias("member"), "n_words", "marks"), "member")
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _runs(batches, "cell"):
+            a, b = _near_in_marks(cell, similarity)
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long").distinct()
+
+
+def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """The rows of each value of a column by which they are sorted."""
+    begun: list[pa.RecordBatch] = []
+    for batch in batches:
+        values = batch.column(column).to_numpy()
+        starts = np.flatnonzero(values[1:] != values[:-1]) + 1
+        if begun and len(values) and begun[-1].column(column)[0].as_py() != values[0]:
+            starts = np.r_[0, starts]
+        at = 0
+        for start in starts.tolist():
+            yield pa.Table.from_batches([*begun, batch.slice(at, start - at)])
+            begun, at = [], start
+        if at < len(values):
+            begun.append(batch.slice(at))
+    if begun:
+        yield pa.Table.from_batches(begun)
+
+
+def _near_in_marks(texts: pa.Table, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of texts in different groups whose marks allow for few enough edits.
+
+    An edit takes at most two pairs of neighbouring words away and adds at most two.
+    """
+    members, groups, sizes = (texts.column(c).to_numpy() for c in ("member", "component", "n_words"))
+    packed = np.frombuffer(b"".join(texts.column("marks").to_pylist()), np.uint8).reshape(len(members), -1)
+    marks = np.unpackbits(packed, axis=1).astype(np.float32)
+    found = marks.sum(axis=1)
+    most = np.floor((1 - similarity) * np.maximum(sizes[:, None], sizes) + 1e-9)
+    near = np.maximum(found[:, None], found) - marks @ marks.T <= 2 * most
+    near &= np.abs(sizes[:, None] - sizes) <= most
+    a, b = np.nonzero(np.triu(near & (groups[:, None] != groups)))
+    return members[a], members[b]
+
+
 def _linked(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """Those of the saved pairs whose words align well enough."""
     ends = pairs.select(F.xxhash64("a").alias("hash")).union(pairs.select(F.xxhash64("b"))).distinct()
     coded = saved(_word_codes(docs, W.bit_table(saved(ends))))
     both = pairs.join(coded.toDF("b", "b_codes"), "b").join(coded.toDF("a", "a_codes"), "a")
+    both = both.repartition(max(docs.sparkSession.sparkContext.defaultParallelism, pairs.count() // TASK_PAIRS), "a", "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,8 +286,7 @@ def near_in_edits(a: list[np.ndarray], b: list[np.ndarray], similarity: float) -
     longest = np.array([max(len(x), len(y)) for x, y in zip(a, b, strict=True)])
     most = ((1 - similarity) * longest + 1e-9).astype(np.int64)
     near = np.zeros(len(a), dtype=bool)
-    # Each edit changes at most one word of the bag of words.
-    left = np.array([i for i in range(len(a)) if _common(a[i], b[i]) >= longest[i] - most[i]], dtype=np.int64)
+    left = np.array([i for i in range(len(a)) if _may_be_near(a[i], b[i], most[i])], dtype=np.int64)
     for band in (NARROW_BAND, None):
         # A path inside the narrow band proves nearness; only the full band can rule it out.
         left = left[np.argsort(longest[left], kind="stable")]
@@ -214,9 +302,18 @@ def near_in_edits(a: list[np.ndarray], b: list[np.ndarray], similarity: float) -
     return near
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> int:
-    """At least as many as the words that two sequences share, counted with repeats."""
-    return int(np.minimum(np.bincount(a & 1023, minlength=1024), np.bincount(b & 1023, minlength=1024)).sum())
+def _may_be_near(a: np.ndarray, b: np.ndarray, most: int) -> bool:
+    """False only if more than ``most`` edits lead from one word sequence to the other.
+
+    Each edit changes at most one word, and two pairs of neighbouring words.
+    """
+    longest = max(len(a), len(b))
+    return longest - _common(a, b, 1024) <= most and longest - 1 - _common(_neighbours(a), _neighbours(b), MARKS) <= 2 * most
+
+
+def _common(a: np.ndarray, b: np.ndarray, numbers: int) -> int:
+    """At least as many as the codes that two sequences share, counted with repeats."""
+    return int(np.minimum(np.bincount(a % numbers, minlength=numbers), np.bincount(b % numbers, minlength=numbers)).sum())
 
 
 def _banded_distance(a: list[np.ndarray], b: list[np.ndarray], band: int) -> np.ndarray:

@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from marketlane.llm import near_copies
 from marketlane.llm.benchmark_overlap import find_benchmark_text
 from marketlane.llm.components import connected_components
 from marketlane.llm.near_copies import near_copy_groups, near_in_edits
@@ -167,6 +168,24 @@ def test_copies_with_many_edits_are_found(spark):
     assert all(groups[2 * i] == 2 * i for i in range(400))
 
 
+def _templates():
+    """Letters made up for the test: most of the words are the same in all, and each has one near-copy."""
+    rng = random.Random(8)
+    frame = [f"v{rng.randrange(99_999)}" for _ in range(140)]
+    rows = []
+    for i in range(60):
+        own = " ".join(f"w{rng.randrange(99_999)}" for _ in range(60))
+        rows += [(2 * i, " ".join([*frame, own])), (2 * i + 1, " ".join([*frame, own, "regards"]))]
+    return rows
+
+
+def test_near_copies_between_the_ends_of_a_frequent_sketch_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "SKETCHES", 1)
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 10)
+    groups = {r.doc_id: r.group_id for r in near_copy_groups(_frame(spark, _templates())).collect()}
+    assert groups == {i: i - i % 2 for i in range(120)}
+
+
 def test_vector_links_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr("marketlane.llm.near_vectors.BLOCK_ROWS", 40)
     rng = np.random.default_rng(6)
