@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from marketlane.llm import near_copies
 from marketlane.llm.benchmark_overlap import find_benchmark_text
 from marketlane.llm.components import connected_components
@@ -169,7 +170,7 @@ def test_copies_with_many_edits_are_found(spark):
 
 
 def _templates():
-    """Letters made up for the test: most of the words are the same in all, and each has one near-copy."""
+    """Form letters, made up for the test: most words are the same in all, and each has one near-copy."""
     rng = random.Random(8)
     frame = [f"v{rng.randrange(99_999)}" for _ in range(140)]
     rows = []
@@ -186,6 +187,12 @@ def test_near_copies_between_the_ends_of_a_frequent_sketch_are_found(spark, monk
     assert groups == {i: i - i % 2 for i in range(120)}
 
 
+def test_the_pipeline_keeps_one_of_each_near_copy(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "SKETCHES", 1)
+    kept = corpus_pipeline.drop_near_copies(spark, _frame(spark, _templates()), "")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 120, 2))
+
+
 def test_vector_links_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr("marketlane.llm.near_vectors.BLOCK_ROWS", 40)
     rng = np.random.default_rng(6)
