@@ -16,6 +16,7 @@ from marketlane.operators import invoices as inv
 from marketlane.operators import payloads as pl
 from marketlane.operators.reviews import profit_by_marketplace
 from marketlane.plans.common import (
+    BATCH_BYTES,
     SIX_FIELDS,
     FRAMED_REVIEW_TOPIC,
     INVOICE_TOPIC,
@@ -70,11 +71,11 @@ def _review_files(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
 
 
 def _messages(spark: SparkSession, tables_dir: str, name: str, topic: str) -> DataFrame:
-    """One topic of a message table as a stream, a file per micro-batch.
+    """One topic of a message table as a stream, in micro-batches that keep all cores busy.
 
     The path is a pattern because a file stream takes a single file only as one.
     """
-    return topics.stream_topic(spark, topic, f"{tables_dir.rstrip('/')}/{name}.parque[t]", max_files_per_trigger=1)
+    return topics.stream_topic(spark, topic, f"{tables_dir.rstrip('/')}/{name}.parque[t]", max_bytes_per_trigger=BATCH_BYTES)
 
 
 def _take_in(stream: DataFrame, out: str, show: bool = False) -> DataFrame:
