@@ -18,7 +18,7 @@ def many_files(spark, small, tmp_path):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("job", [stream_jobs.stream_raw_topic])
+@pytest.mark.parametrize("job", [stream_jobs.stream_raw_topic, stream_jobs.stream_framed_topic_fields])
 def test_topic_streams_take_small_files_together(spark, many_files, job):
     out = run_dir(spark, "test_batches")
     assert job(spark, many_files, out=out).count() > 0
