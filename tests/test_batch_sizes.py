@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from marketlane.plans import stream_jobs
+from marketlane.plans import message_jobs, stream_jobs
 from marketlane.session import run_dir
 from marketlane.streaming import sinks
 
@@ -18,6 +18,13 @@ def many_files(spark, small, tmp_path):
     return str(tmp_path)
 
 
+def test_unmatched_reviews_take_small_files_together(spark, many_files):
+    out = run_dir(spark, "test_batches")
+    message_jobs.match_topics_in_time(spark, many_files, out)
+    # The second batch, without new messages, moves the time on.
+    assert len(sinks.batch_folders(spark, f"{out}/unmatched")) <= 2
+
+
 @pytest.mark.parametrize("job", [stream_jobs.stream_raw_topic, stream_jobs.stream_framed_topic_fields])
 def test_topic_streams_take_small_files_together(spark, many_files, job):
     out = run_dir(spark, "test_batches")
