@@ -19,7 +19,7 @@ from marketlane.session import checkpoint, run_dir
 from marketlane.sources import avro_files, text_files
 from marketlane.sources.registry import subject_for
 
-# Files the declared-schema sink job writes.
+# Fewest files the declared-schema sink job writes unless told otherwise.
 DEFAULT_FILES = 4
 
 AVRO_SCAN_SQL = "SELECT * FROM reviews"
@@ -64,11 +64,16 @@ def avro_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return avro_files.avro_scan(spark, folder)
 
 
-def avro_sink_declared(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reviews written as a fixed number of files under the declared schema, read back."""
+def avro_sink_declared(spark: SparkSession, tables_dir: str, files: int | None = None) -> DataFrame:
+    """Reviews written as ``files`` files under the declared schema, read back.
+
+    By default there are more files for larger tables, as one task writes each.
+    """
     declared = declared_review_schema(registry(spark, tables_dir))
     folder = run_dir(spark, "reviews_declared")
-    avro_files.avro_sink_declared(_reviews(spark, tables_dir), folder, declared, DEFAULT_FILES, mode="overwrite")
+    reviews = _reviews(spark, tables_dir)
+    files = files or file_count(spark, reviews, at_least=DEFAULT_FILES)
+    avro_files.avro_sink_declared(reviews, folder, declared, files, mode="overwrite")
     return avro_files.avro_scan(spark, folder, declared)
 
 

@@ -3,8 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from marketlane.plans import message_jobs, stream_jobs
+from marketlane.plans import avro_jobs, common, message_jobs, stream_jobs
 from marketlane.session import run_dir
 from marketlane.streaming import sinks
 
@@ -30,3 +31,13 @@ def test_topic_streams_take_small_files_together(spark, many_files, job):
     out = run_dir(spark, "test_batches")
     assert job(spark, many_files, out=out).count() > 0
     assert len(sinks.batch_folders(spark, f"{out}/rows")) == 1
+
+
+def test_declared_files_follow_the_rows_unless_their_number_is_given(spark, small, monkeypatch):
+    def files(**given):
+        return avro_jobs.avro_sink_declared(spark, small, **given).select(F.input_file_name()).distinct().count()
+
+    rows = spark.read.parquet(f"{small}/reviews.parquet").count()
+    assert (files(), files(files=3)) == (avro_jobs.DEFAULT_FILES, 3)
+    monkeypatch.setattr(common, "ROWS_PER_FILE", -(-rows // 9))
+    assert files() == 9
