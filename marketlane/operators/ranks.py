@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from marketlane.session import checkpoint
 
@@ -24,8 +25,6 @@ def product_rank(reviews: DataFrame, damping: float = 0.85) -> DataFrame:
     """
     links = reviews.where("customer_id is not null and product_id is not null").select("customer_id", "product_id").distinct()
     links = checkpoint(links)
-    per_customer = links.groupBy("customer_id").agg(F.count("*").alias("products"))
-    links = checkpoint(links.join(per_customer, "customer_id"))
     products = links.groupBy("product_id").agg(F.count("*").alias("customers"))
     n = products.count()
     # Start at x = 0, where the error that is left to correct (rest) is the constant part.
@@ -51,5 +50,6 @@ def product_rank(reviews: DataFrame, damping: float = 0.85) -> DataFrame:
 
 def _walk(links: DataFrame, shares: DataFrame) -> DataFrame:
     """Hand each product's share to its customers, and what they get on to their products."""
-    got = links.join(shares, "product_id").groupBy("customer_id").agg((F.sum("share") / F.first("products")).alias("passed"))
-    return links.join(got, "customer_id").groupBy("product_id").agg(F.sum("passed").alias("moved"))
+    # What a customer gets is the same for each of their products: the mean of the products' shares.
+    passed = F.avg("share").over(Window.partitionBy("customer_id"))
+    return links.join(shares, "product_id").select("product_id", passed.alias("passed")).groupBy("product_id").agg(F.sum("passed").alias("moved"))
