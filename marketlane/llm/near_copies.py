@@ -4,8 +4,9 @@ A sketch keeps the smallest few of a document's word k-mers, in text order, so t
 documents share one when they agree in wording and in its order: that is, when
 few edits lead from one to the other.  A document is first compared with the first and the
 last one that have the same sketch, which puts most copies into their groups.  Then all pairs
-that share a sketch and are still in different groups follow, but for those that have too few
-pairs of neighbouring words in common.  A banded alignment of the words decides.
+that share a sketch and are still in different groups are compared, each once, where the texts of
+the sketch meet; only links leave that place.  An alignment of the words decides, but for pairs
+that have too few words, or pairs of neighbouring words, in common.
 """
 
 from __future__ import annotations
@@ -29,16 +30,16 @@ SKETCH_KMERS = 2
 SKETCHES = 32
 # Orders in which sketches sort their texts to find the ends that all others are compared with.
 ORDERS = 4
-# Words to either side of the diagonal in the first alignment; pairs and words aligned at once.
-NARROW_BAND = 24
-# Numbers that stand for pairs of neighbouring words.
+# Numbers that stand for words and for pairs of neighbouring words.
 MARKS = 1 << 12
 # Texts of a sketch, about, that are compared with each other in one piece.
-BLOCK_TEXTS = 500
+BLOCK_TEXTS = 1_000
+# Pairs compared at once.
 ALIGNED_PAIRS = 2_000
-ALIGNED_WORDS = 1_000_000
-# Pairs, about, of one task.  Spark would size tasks by bytes, which say little here.
+# Pairs, or texts to compare with each other, about, of one task.  Spark would size tasks by
+# bytes, which say little here.
 TASK_PAIRS = 5_000
+TASK_TEXTS = 1_000
 
 
 def near_copy_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -60,13 +61,13 @@ def near_copy_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     sketched = saved(_sketch(known))
     # Equal word sequences are one text from here on, however many copies it has.
     texts = saved(
-        sketched.groupBy("key", "check").agg(F.min(F.struct("doc_id", "n_words", "marks", "sketches")).alias("t")).select("key", "check", "t.*")
+        sketched.groupBy("key", "check").agg(F.min(F.struct("doc_id", "n_words", "sketches")).alias("t")).select("key", "check", "t.*")
     )
     shared = saved(_shared_sketches(texts))
-    tried = saved(_pairs_with_ends(shared, similarity))
-    groups = saved(connected_components(_linked(known, tried, similarity)))
-    rest = saved(_pairs_apart(shared, texts, groups, similarity).join(tried, ["a", "b"], "left_anti"))
-    links = _linked(known, rest, similarity)
+    wanted = W.bit_table(saved(shared.select(F.xxhash64("member").alias("hash")).distinct()))
+    coded = saved(_word_codes(known, wanted))
+    groups = saved(connected_components(_linked(coded, saved(_pairs_with_ends(shared, similarity)), similarity)))
+    links = saved(_links_apart(shared, texts, coded, groups, similarity))
     groups = connected_components(links.union(groups.select("node", "component")))
 
     copies = sketched.select("doc_id", "key", "check").join(
@@ -95,8 +96,6 @@ def _sketch(docs: DataFrame) -> DataFrame:
                 sizes = np.diff(split.rows)
                 some = np.flatnonzero(sizes)
                 low, high = split.rows[some], split.rows[some + 1]
-                codes = (split.hashes >> np.uint64(32)).astype(np.uint32)
-                marks = [_marks(codes[a:b]) for a, b in zip(low.tolist(), high.tolist(), strict=True)]
                 sketches = [
                     _order_min_hash(split.hashes[a:b], seeds) for a, b in zip(low.tolist(), high.tolist(), strict=True)
                 ]
@@ -106,20 +105,20 @@ def _sketch(docs: DataFrame) -> DataFrame:
                         pa.array(sizes[some].astype(np.int32)),
                         pa.array(W.range_hashes(split.hashes, low, high).view(np.int64)),
                         pa.array(W.range_hashes(W.mix(split.hashes), low, high).view(np.int64)),
-                        pa.array(marks, pa.binary()),
                         pa.array(sketches, pa.list_(pa.int64())),
                     ],
-                    names=["doc_id", "n_words", "key", "check", "marks", "sketches"],
+                    names=["doc_id", "n_words", "key", "check", "sketches"],
                 )
 
-    return docs.mapInArrow(run, "doc_id long, n_words int, key long, check long, marks binary, sketches array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_words int, key long, check long, sketches array<long>")
 
 
-def _marks(codes: np.ndarray) -> bytes:
-    """Which of the numbers below ``MARKS`` stand for neighbouring words of a text, as bits."""
-    found = np.zeros(MARKS, dtype=bool)
-    found[_neighbours(codes) % MARKS] = True
-    return np.packbits(found).tobytes()
+def _marks(codes: list[np.ndarray]) -> np.ndarray:
+    """For each text which of the numbers below ``MARKS`` stand for neighbouring words, as 0 and 1."""
+    found = np.zeros((len(codes), MARKS), dtype=np.float32)
+    for row, words in zip(found, codes, strict=True):
+        row[_neighbours(words) % MARKS] = 1
+    return found
 
 
 def _neighbours(codes: np.ndarray) -> np.ndarray:
@@ -186,8 +185,8 @@ def _pairs_with_ends(shared: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def _pairs_apart(shared: DataFrame, texts: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of texts that share a sketch but no group, unless their marks rule a link out.
+def _links_apart(shared: DataFrame, texts: DataFrame, coded: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """All links between texts that share a sketch but no group.
 
     The texts of a frequent sketch are cut into blocks, and each two blocks are compared in a
     place of their own, so no task holds them all.
@@ -197,19 +196,26 @@ def _pairs_apart(shared: DataFrame, texts: DataFrame, groups: DataFrame, similar
     several = placed.groupBy("sketch").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     blocks = F.ceil(F.col("texts") / BLOCK_TEXTS)
     block = F.pmod(F.xxhash64("member"), blocks)
-    cells = (
+    # Half of each sketch is enough to tell in which place a pair is compared.
+    short = F.transform("sketches", lambda sketch: F.shiftright(sketch, 32).cast("int")).alias("sketches")
+    cells = saved(
         placed.join(several.select("sketch"), "sketch")
-        .select("sketch", "member", "component", block.alias("one"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-        .select("member", "component", F.xxhash64("sketch", F.least("one", "other"), F.greatest("one", "other")).alias("cell"))
-        .join(texts.select(F.col("doc_id").alias("member"), "n_words", "marks"), "member")
+        .select("sketch", "member", "component", block.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+        .withColumn("cell", F.xxhash64("sketch", F.least("block", "other"), F.greatest("block", "other")))
+        .select("cell", F.shiftright("sketch", 32).cast("int").alias("sketch"), "member", "component", "block")
     )
+    whole = cells.join(texts.select(F.col("doc_id").alias("member"), short), "member").join(coded.withColumnRenamed("id", "member"), "member")
+    tasks = max(cells.sparkSession.sparkContext.defaultParallelism, cells.count() // TASK_TEXTS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _runs(batches, "cell"):
-            a, b = _near_in_marks(cell, similarity)
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+            members = cell.column("member").to_numpy()
+            codes = [np.frombuffer(x, np.uint32) for x in cell.column("codes").to_pylist()]
+            for a, b in _pairs_of_cell(cell, codes, similarity):
+                near = near_in_edits([codes[i] for i in a], [codes[i] for i in b], similarity)
+                yield pa.RecordBatch.from_arrays([pa.array(members[a[near]]), pa.array(members[b[near]])], names=["a", "b"])
 
-    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long").distinct()
+    return whole.repartition(tasks, "cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long")
 
 
 def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
@@ -230,28 +236,45 @@ def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(begun)
 
 
-def _near_in_marks(texts: pa.Table, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of texts in different groups whose marks allow for few enough edits.
+def _pairs_of_cell(cell: pa.Table, codes: list[np.ndarray], similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of texts in different groups to compare in a cell, in pieces, as row numbers.
 
-    An edit takes at most two pairs of neighbouring words away and adds at most two.
+    Left out are those that have too little in common for a link: an edit changes at most one
+    word, and takes at most two pairs of neighbouring words away and adds at most two.  A pair that shares several sketches is
+    compared for one of them only, which its ids choose, so that the work is spread.
     """
-    members, groups, sizes = (texts.column(c).to_numpy() for c in ("member", "component", "n_words"))
-    packed = np.frombuffer(b"".join(texts.column("marks").to_pylist()), np.uint8).reshape(len(members), -1)
-    marks = np.unpackbits(packed, axis=1).astype(np.float32)
+    members, groups, blocks = (cell.column(c).to_numpy() for c in ("member", "component", "block"))
+    sizes = np.array([len(x) for x in codes])
+    marks = _marks(codes)
     found = marks.sum(axis=1)
     most = np.floor((1 - similarity) * np.maximum(sizes[:, None], sizes) + 1e-9)
     near = np.maximum(found[:, None], found) - marks @ marks.T <= 2 * most
     near &= np.abs(sizes[:, None] - sizes) <= most
-    a, b = np.nonzero(np.triu(near & (groups[:, None] != groups)))
-    return members[a], members[b]
-
-
-def _linked(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    near &= groups[:, None] != groups
+    if blocks.min() < blocks.max():
+        near &= blocks[:, None] != blocks
+    first, second = np.nonzero(np.triu(near))
+    if not len(first):
+        return
+    counts = np.array([np.bincount(x % MARKS, minlength=MARKS) for x in codes], dtype=np.int32)
+    sketches = np.array(cell.column("sketches").to_pylist(), dtype=np.int32)
+    places = np.arange(sketches.shape[1])
+    sketch = cell.column("sketch")[0].as_py()
+    for at in range(0, len(first), ALIGNED_PAIRS):
+        a, b = first[at : at + ALIGNED_PAIRS], second[at : at + ALIGNED_PAIRS]
+        turn = (places - (members[a] ^ members[b])[:, None]) % len(places)
+        chosen = np.where(sketches[a] == sketches[b], turn, len(places)).argmin(axis=1)
+        here = sketches[a, chosen] == sketch
+        a, b = a[here], b[here]
+        common = np.minimum(counts[a], counts[b]).sum(axis=1)
+        near = np.maximum(sizes[a], sizes[b]) - common <= most[a, b]
+        yield a[near], b[near]
+
+
+def _linked(coded: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """Those of the saved pairs whose words align well enough."""
-    ends = pairs.select(F.xxhash64("a").alias("hash")).union(pairs.select(F.xxhash64("b"))).distinct()
-    coded = saved(_word_codes(docs, W.bit_table(saved(ends))))
     both = pairs.join(coded.toDF("b", "b_codes"), "b").join(coded.toDF("a", "a_codes"), "a")
-    both = both.repartition(max(docs.sparkSession.sparkContext.defaultParallelism, pairs.count() // TASK_PAIRS), "a", "b")
+    both = both.repartition(max(coded.sparkSession.sparkContext.defaultParallelism, pairs.count() // TASK_PAIRS), "a", "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -283,22 +306,10 @@ def _word_codes(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
 
 def near_in_edits(a: list[np.ndarray], b: list[np.ndarray], similarity: float) -> np.ndarray:
     """For each pair of word sequences whether few enough edits lead from one to the other."""
-    longest = np.array([max(len(x), len(y)) for x, y in zip(a, b, strict=True)])
-    most = ((1 - similarity) * longest + 1e-9).astype(np.int64)
     near = np.zeros(len(a), dtype=bool)
-    left = np.array([i for i in range(len(a)) if _may_be_near(a[i], b[i], most[i])], dtype=np.int64)
-    for band in (NARROW_BAND, None):
-        # A path inside the narrow band proves nearness; only the full band can rule it out.
-        left = left[np.argsort(longest[left], kind="stable")]
-        at = 0
-        while at < len(left):
-            width = int(most[left[at:]].max(initial=1)) if band is None else band
-            size = max(1, ALIGNED_WORDS // int(longest[left[min(at + 255, len(left) - 1)]] + 2 * width))
-            some = left[at : at + min(size, 256)]
-            width = int(most[some].max()) if band is None else band
-            near[some] = _banded_distance([a[i] for i in some], [b[i] for i in some], width) <= most[some]
-            at += len(some)
-        left = left[~near[left]]
+    for i, (x, y) in enumerate(zip(a, b, strict=True)):
+        most = int((1 - similarity) * max(len(x), len(y)) + 1e-9)
+        near[i] = _may_be_near(x, y, most) and _edits(x.tolist(), y.tolist()) <= most
     return near
 
 
@@ -308,35 +319,29 @@ def _may_be_near(a: np.ndarray, b: np.ndarray, most: int) -> bool:
     Each edit changes at most one word, and two pairs of neighbouring words.
     """
     longest = max(len(a), len(b))
-    return longest - _common(a, b, 1024) <= most and longest - 1 - _common(_neighbours(a), _neighbours(b), MARKS) <= 2 * most
+    return longest - _common(a, b) <= most and longest - 1 - _common(_neighbours(a), _neighbours(b)) <= 2 * most
 
 
-def _common(a: np.ndarray, b: np.ndarray, numbers: int) -> int:
+def _common(a: np.ndarray, b: np.ndarray) -> int:
     """At least as many as the codes that two sequences share, counted with repeats."""
-    return int(np.minimum(np.bincount(a % numbers, minlength=numbers), np.bincount(b % numbers, minlength=numbers)).sum())
-
-
-def _banded_distance(a: list[np.ndarray], b: list[np.ndarray], band: int) -> np.ndarray:
-    """Fewest edits over alignments that stay within ``band`` of the diagonal, for all pairs at once."""
-    far = 1 << 28
-    a_size, b_size = (np.array([len(x) for x in side]) for side in (a, b))
-    rows = int(a_size.max())
-    width = 2 * band + 1
-    # Codes are below 2**32, so the fillers equal no word and not each other.
-    a_codes = np.full((len(a), rows + 1), -1, dtype=np.int64)
-    b_codes = np.full((len(b), max(rows, int(b_size.max())) + width + 1), -2, dtype=np.int64)
-    for i, (x, y) in enumerate(zip(a, b, strict=True)):
-        a_codes[i, 1 : len(x) + 1] = x
-        b_codes[i, band + 1 : band + 1 + len(y)] = y
-    steps = np.arange(width, dtype=np.int32)
-    row = np.broadcast_to(np.where(steps >= band, steps - band, far).astype(np.int32), (len(a), width))
-    result = np.full(len(a), far, dtype=np.int64)
-    end = b_size - a_size + band
-    for i in range(rows + 1):
-        if i:
-            new = row + (a_codes[:, i, None] != b_codes[:, i : i + width])
-            np.minimum(new[:, :-1], row[:, 1:] + 1, out=new[:, :-1])
-            row = (np.minimum.accumulate(new - steps, axis=1) + steps).astype(np.int32)
-        done = np.flatnonzero((a_size == i) & (end >= 0) & (end < width))
-        result[done] = row[done, end[done]]
-    return result
+    return int(np.minimum(np.bincount(a % MARKS, minlength=MARKS), np.bincount(b % MARKS, minlength=MARKS)).sum())
+
+
+def _edits(a: list[int], b: list[int]) -> int:
+    """Fewest words to insert, delete or replace to turn one sequence into the other.
+
+    Distances between beginnings of both differ by at most one from one word to the next, so
+    two bits for each word of ``a`` hold them all: where they go up, and where down.
+    """
+    places: dict[int, int] = {}
+    for i, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << i
+    full = (1 << len(a)) - 1
+    up, down = full, 0
+    for word in b:
+        same = places.get(word, 0)
+        level = same | down
+        kept = ((same & up) + up ^ up | same) & full
+        more = (down | full ^ (kept | up)) << 1 | 1
+        up, down = ((up & kept) << 1 | full & ~(level | more)) & full, more & level
+    return len(b) + up.bit_count() - down.bit_count()

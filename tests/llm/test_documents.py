@@ -14,6 +14,7 @@ from marketlane.llm.components import connected_components
 from marketlane.llm.near_copies import near_copy_groups, near_in_edits
 from marketlane.llm.near_vectors import link_near_vectors
 from marketlane.llm.repeated_passages import remove_repeated_passages
+from marketlane.llm.storage import saved
 
 DOCS = "doc_id long, text string, n_words string"
 
@@ -187,6 +188,24 @@ def test_near_copies_between_the_ends_of_a_frequent_sketch_are_found(spark, monk
     assert groups == {i: i - i % 2 for i in range(120)}
 
 
+def test_texts_with_a_long_common_passage_are_not_paired_up(spark, monkeypatch):
+    """Made up for the test: too much of each text is its own for a link, but most words are the same in all."""
+    frame = [f"v{i}" for i in range(155)]
+    rows = [(i, " ".join([*frame, *(f"w{i}x{j}" for j in range(45))])) for i in range(80)]
+    written = []
+
+    def count_rows(df):
+        rows = saved(df)
+        written.append(rows.count() if rows.columns == ["a", "b"] else 0)
+        return rows
+
+    monkeypatch.setattr(near_copies, "SKETCHES", 1)
+    monkeypatch.setattr(near_copies, "saved", count_rows)
+    groups = {r.doc_id: r.group_id for r in near_copy_groups(_frame(spark, rows)).collect()}
+    assert groups == {i: i for i in range(80)}
+    assert 0 < max(written) <= 2 * 80
+
+
 def test_the_pipeline_keeps_one_of_each_near_copy(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "SKETCHES", 1)
     kept = corpus_pipeline.drop_near_copies(spark, _frame(spark, _templates()), "")
