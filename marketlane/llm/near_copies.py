@@ -5,7 +5,8 @@ documents share one when they agree in wording and in its order: that is, when
 few edits lead from one to the other.  A document is first compared with the first and the
 last one that have the same sketch, which puts most copies into their groups.  Then all pairs
 that share a sketch and are still in different groups are compared, each once, where the texts of
-the sketch meet; only links leave that place.  An alignment of the words decides, but for pairs
+the sketch meet; only links leave that place.  Texts whose wording is mostly their own stay out
+of this.  An alignment of the words decides, but for pairs
 that have too few words, or pairs of neighbouring words, in common.
 """
 
@@ -166,7 +167,7 @@ def _shared_sketches(texts: DataFrame) -> DataFrame:
     member = F.struct(F.col("member").bitwiseXOR(flipped).alias("place"), "n_words")
     ends = (
         members.groupBy("sketch")
-        .agg(F.min(member).alias("first"), F.max(member).alias("last"), F.count("*").alias("texts"))
+        .agg(F.min(member).alias("first"), F.max(member).alias("last"))
         .where("first.place < last.place")
     )
     return members.join(saved(ends), "sketch").withColumn("flipped", flipped)
@@ -188,23 +189,23 @@ def _pairs_with_ends(shared: DataFrame, similarity: float) -> DataFrame:
 def _links_apart(shared: DataFrame, texts: DataFrame, coded: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
     """All links between texts that share a sketch but no group.
 
-    The texts of a frequent sketch are cut into blocks, and each two blocks are compared in a
-    place of their own, so no task holds them all.
+    Texts with too much wording of their own for such a link leave first.  What is left of a
+    frequent sketch is cut into blocks, and each two blocks are compared in a place of their own,
+    so no task holds them all.
     """
     component = F.coalesce("component", "member").alias("component")
-    placed = shared.join(groups.withColumnRenamed("node", "member"), "member", "left").select("sketch", "member", "texts", component)
-    several = placed.groupBy("sketch").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    blocks = F.ceil(F.col("texts") / BLOCK_TEXTS)
-    block = F.pmod(F.xxhash64("member"), blocks)
+    placed = saved(shared.join(groups.withColumnRenamed("node", "member"), "member", "left").select("sketch", "member", component))
+    apart = saved(placed.join(_largest_groups(placed).select("sketch"), "sketch"))
     # Half of each sketch is enough to tell in which place a pair is compared.
     short = F.transform("sketches", lambda sketch: F.shiftright(sketch, 32).cast("int")).alias("sketches")
-    cells = saved(
-        placed.join(several.select("sketch"), "sketch")
-        .select("sketch", "member", "component", block.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-        .withColumn("cell", F.xxhash64("sketch", F.least("block", "other"), F.greatest("block", "other")))
-        .select("cell", F.shiftright("sketch", 32).cast("int").alias("sketch"), "member", "component", "block")
+    whole = (
+        apart.select("member", "component").distinct()
+        .join(coded.withColumnRenamed("id", "member"), "member")
+        .join(texts.select(F.col("doc_id").alias("member"), short), "member")
     )
-    whole = cells.join(texts.select(F.col("doc_id").alias("member"), short), "member").join(coded.withColumnRenamed("id", "member"), "member")
+    whole = saved(_with_shared_wording(saved(whole), similarity))
+    cells = saved(_cells(apart.join(whole.select("member"), "member", "left_semi")))
+    whole = cells.join(whole, "member")
     tasks = max(cells.sparkSession.sparkContext.defaultParallelism, cells.count() // TASK_TEXTS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,6 +219,70 @@ def _links_apart(shared: DataFrame, texts: DataFrame, coded: DataFrame, groups:
     return whole.repartition(tasks, "cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long")
 
 
+def _largest_groups(placed: DataFrame) -> DataFrame:
+    """The sketches with texts of several groups: the largest group there, its texts and all others."""
+    return (
+        placed.groupBy("sketch", "component").agg(F.count("*").alias("texts"))
+        .groupBy("sketch").agg(F.max(F.struct("texts", "component")).alias("largest"), F.sum("texts").alias("texts"))
+        .select("sketch", F.col("largest.component").alias("largest"), F.col("largest.texts").alias("inside"), (F.col("texts") - F.col("largest.texts")).alias("outside"))
+        .where("outside > 0")
+    )
+
+
+def _cells(placed: DataFrame) -> DataFrame:
+    """The places where the texts of each sketch are compared, with a row for each text there.
+
+    The largest group of a frequent sketch has blocks of its own, which only meet those of the
+    other texts: its texts are linked already.
+    """
+    one = F.col("inside") + F.col("outside") <= BLOCK_TEXTS
+    rest = F.when(one, 1).otherwise(F.ceil(F.col("outside") / BLOCK_TEXTS))
+    most = F.when(one, 0).otherwise(F.ceil(F.col("inside") / BLOCK_TEXTS))
+    linked = ~one & (F.col("component") == F.col("largest"))
+    number = F.xxhash64("member")
+    block = F.when(linked, rest + F.pmod(number, most)).otherwise(F.pmod(number, rest))
+    others = F.sequence(F.lit(0).cast("long"), F.when(linked, rest).otherwise(rest + most) - 1)
+    return (
+        placed.join(_largest_groups(placed), "sketch")
+        .select("sketch", "member", block.alias("block"), "component", F.explode(others).alias("other"))
+        .withColumn("cell", F.xxhash64("sketch", F.least("block", "other"), F.greatest("block", "other")))
+        .select("cell", F.shiftright("sketch", 32).cast("int").alias("sketch"), "member", "block")
+    )
+
+
+def _with_shared_wording(texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of the saved texts that may link with a text of another group.
+
+    An edit takes at most two pairs of neighbouring words away, so a text links only if
+    most of its pairs are in other groups too.
+    """
+
+    def pairs(codes: pa.Array) -> list[np.ndarray]:
+        words = [np.frombuffer(x, np.uint32).astype(np.uint64) for x in codes.to_pylist()]
+        return [W.mix(x[:-1] << np.uint64(32) | x[1:]) for x in words]
+
+    def all_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for component, found in zip(batch.column("component"), pairs(batch.column("codes")), strict=True):
+                found = np.unique(found).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.repeat(component, len(found))], names=["hash", "component"])
+
+    several = (
+        texts.select("component", "codes").mapInArrow(all_pairs, "hash long, component long")
+        .groupBy("hash").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low < high").select("hash")
+    )
+    known = texts.sparkSession.sparkContext.broadcast(W.bit_table(saved(several)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pairs(batch.column("codes"))
+            enough = [W.in_bit_table(known.value, x).sum() >= (2 * similarity - 1) * (len(x) + 1) - 1 - 1e-6 for x in found]
+            yield batch.filter(pa.array(enough, pa.bool_()))
+
+    return texts.mapInArrow(run, texts.schema)
+
+
 def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
     """The rows of each value of a column by which they are sorted."""
     begun: list[pa.RecordBatch] = []

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -206,6 +207,60 @@ def test_texts_with_a_long_common_passage_are_not_paired_up(spark, monkeypatch):
     assert 0 < max(written) <= 2 * 80
 
 
+def test_texts_sent_for_comparison_grow_with_a_large_group_of_near_copies(spark, monkeypatch):
+    """Made up for the test: near-copies of one letter, and a few texts that share most of it but do not link."""
+    frame = [f"v{i}" for i in range(155)]
+    others = [(i, " ".join([*frame, *(f"w{i}x{j}" for j in range(45))])) for i in range(12)]
+    sent = []
+
+    def count_rows(df):
+        rows = saved(df)
+        if "cell" in rows.columns:
+            sent.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(near_copies, "SKETCHES", 1)
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 20)
+    monkeypatch.setattr(near_copies, "saved", count_rows)
+    for size in (60, 120):
+        copies = [(100 + i, " ".join([*frame, *(f"u{j}" for j in range(44)), f"own{i}"])) for i in range(size)]
+        groups = {r.doc_id: r.group_id for r in near_copy_groups(_frame(spark, others + copies)).collect()}
+        assert groups == {i: i for i in range(12)} | dict.fromkeys(range(100, 100 + size), 100)
+    assert 60 < sent[0] and sent[1] <= 2 * sent[0]
+
+
+def test_texts_with_their_own_wording_are_not_sent_for_comparison(spark, monkeypatch):
+    """Made up for the test: letters with the same opening, and most words their own."""
+    opening = [f"v{i}" for i in range(90)]
+    rows = [(i, " ".join([*opening, *(f"w{i}x{j}" for j in range(110))])) for i in range(60)]
+    sent = []
+
+    def count_rows(df):
+        rows = saved(df)
+        if "cell" in rows.columns:
+            sent.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(near_copies, "saved", count_rows)
+    groups = {r.doc_id: r.group_id for r in near_copy_groups(_frame(spark, rows)).collect()}
+    assert groups == {i: i for i in range(60)}
+    assert sent == [0]
+
+
+def test_each_two_texts_of_different_groups_meet_in_one_place(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 10)
+    group = {i: 0 if i < 45 else i - i % 2 for i in range(70)}
+    placed = spark.createDataFrame([(7, i, g) for i, g in group.items()], "sketch long, member long, component long")
+    places = {}
+    for row in near_copies._cells(placed).collect():
+        places.setdefault(row.cell, {})[row.member] = row.block
+    met = Counter()
+    for blocks in places.values():
+        single = len(set(blocks.values())) == 1
+        met.update((a, b) for a in blocks for b in blocks if a < b and group[a] != group[b] and (single or blocks[a] != blocks[b]))
+    assert met == {(a, b): 1 for a in group for b in group if a < b and group[a] != group[b]}
+
+
 def test_the_pipeline_keeps_one_of_each_near_copy(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "SKETCHES", 1)
     kept = corpus_pipeline.drop_near_copies(spark, _frame(spark, _templates()), "")
