@@ -8,6 +8,7 @@ import pytest
 
 from marketlane.operators.events import event_paths
 from marketlane.operators.feed_drift import schema_drift
+from marketlane.operators.prices import _frequent_products, price_history
 from marketlane.operators.ranks import product_rank
 from marketlane.plans import catalog_jobs, event_jobs, order_jobs, review_jobs
 from marketlane.session import run_dir
@@ -15,19 +16,19 @@ from marketlane.session import run_dir
 FOLDERS = ["sf0.001", "odd"]
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_price_periods(spark, data_root, folder):
-    tables = f"{data_root}/{folder}"
-    ordered_on = {o.o_orderkey: o.o_orderdate for o in spark.read.parquet(f"{tables}/orders.parquet").collect()}
-    prices, orders = defaultdict(dict), defaultdict(list)
-    for line in set(spark.read.parquet(f"{tables}/lineitem.parquet").collect()):
+def _price_periods(lines, orders):
+    """Product, price, first and last day, and lines ordered of each price period."""
+    ordered_on = defaultdict(list)
+    for order in orders:
+        ordered_on[order.o_orderkey].append(order.o_orderdate)
+    prices, ordered = defaultdict(dict), defaultdict(list)
+    for line in set(lines):
         own = prices[line.l_partkey]
         if line.l_shipdate and line.l_extendedprice is not None and (line.l_quantity or 0) > 0:
             day, price = line.l_shipdate.date(), line.l_extendedprice / line.l_quantity
             own[day] = min(price, own.get(day, price))
-        if ordered_on.get(line.l_orderkey):
-            orders[line.l_partkey].append(ordered_on[line.l_orderkey].date())
-    expected = set()
+        if line.l_orderkey is not None:
+            ordered[line.l_partkey] += [time.date() for time in ordered_on[line.l_orderkey] if time]
     for product, own in prices.items():
         starts = []
         for day in sorted(own):
@@ -35,14 +36,47 @@ def test_price_periods(spark, data_root, folder):
                 starts.append(day)
         for start, following in zip(starts, [*starts[1:], None]):
             last = following and following - dt.timedelta(days=1)
-            lines = sum(start <= day and (last is None or day <= last) for day in orders[product])
+            count = sum(start <= day and (last is None or day <= last) for day in ordered[product])
             if product is not None:
-                expected.add((product, own[start], start, last, lines))
+                yield product, own[start], start, last, count
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_price_periods(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    expected = _price_periods(*(spark.read.parquet(f"{tables}/{name}.parquet").collect() for name in ("lineitem", "orders")))
     result = order_jobs.price_history(spark, tables)
     assert [kind for _, kind in result.dtypes] == ["bigint", "double", "date", "date", "bigint"]
     assert sorted(map(tuple, result.collect()), key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("frequent", [False, True])
+def test_price_periods_of_odd_lines(spark, frequent):
+    """Null and repeated keys, days without a price or an order, several prices a day, and equal lines."""
+    own_product = "if(id % 4 > 0, 1, id % 50)" if frequent else "id % 50"
+    lines = spark.range(20_000).selectExpr(
+        "if(id % 11 = 0, null, id % 700) AS l_orderkey",
+        f"if(id % 13 = 0, null, {own_product}) AS l_partkey",
+        "cast(id % 3 AS double) AS l_quantity",
+        "if(id % 17 = 0, null, cast(id % 5 AS double)) AS l_extendedprice",
+        "if(id % 19 = 0, null, timestamp_ntz'2024-01-01 10:00:00' + make_dt_interval(cast(id * 7 % 90 AS int))) AS l_shipdate",
+    )
+    orders = spark.range(900).selectExpr(
+        "if(id % 23 = 0, null, id % 600) AS o_orderkey",
+        "if(id % 29 = 0, null, timestamp_ntz'2023-12-20 10:00:00' + make_dt_interval(cast(id % 80 AS int))) AS o_orderdate",
+    )
+    lines = lines.union(lines.where("l_orderkey < 100"))
+    assert _frequent_products(lines) == ([1] if frequent else [])
+    expected = _price_periods(lines.collect(), orders.collect())
+    assert sorted(map(tuple, price_history(lines, orders).collect()), key=str) == sorted(expected, key=str)
+    assert price_history(lines.limit(0), orders).collect() == []
+
+
+def test_lines_of_a_product_meet_after_one_shuffle(spark, small):
+    plan = order_jobs.price_history(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(product_id") == 1
+
+
 def _paths(events, steps, limit):
     """For each user all series of the first steps, kept as (first, last) times."""
     times = defaultdict(set)
